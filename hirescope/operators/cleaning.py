@@ -64,18 +64,19 @@ def _error_list(checks: list[tuple[str, Column]]) -> Column:
 
 
 def typed_postings(raw: DataFrame, rule_table=rules.JOB_FAMILY_RULES,
-                   level_rules=rules.JOB_LEVEL_RULES) -> DataFrame:
+                   level_rules=rules.JOB_LEVEL_RULES, salaried_only: bool = True) -> DataFrame:
     """Salaried raw rows with typed, classified columns and ``errors``.
 
     ``errors`` lists the typed columns whose text did not parse; it is empty
-    for rows that belong in the clean table.
+    for rows that belong in the clean table. With ``salaried_only=False`` rows
+    without salary text are kept too (their salary is null).
     """
     wfh_text = F.col("work_from_home")
     wfh = F.when(wfh_text.isNull(), F.lit(False)).otherwise(C.parse_flag(wfh_text))
     ts = C.parse_scrape_time(F.col("date_time"))
     sal_text = F.col("salary_standardized")
     salary = C.parse_salary(sal_text)
-    df = drop_missing_salary(raw).select(
+    df = (drop_missing_salary(raw) if salaried_only else raw).select(
         "posting_id", "title", "company_name",
         F.coalesce(F.col("location"), F.lit(rules.REMOTE_LOCATION)).alias("location"),
         C.strip_via(F.col("via")).alias("platform"),

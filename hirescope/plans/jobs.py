@@ -15,8 +15,18 @@ from ..functions import rules
 from ..operators import analysis as A
 from ..operators import cleaning as CL
 from ..operators import star as ST
+from ..operators import approx as AP
+from ..operators import dedup as DD
+from ..operators import integrity as IN
+from ..operators import merge as MG
+from ..operators import models as MD
 from ..operators import summaries as S
-from ..sources.tables import read_raw_postings
+from ..session import scratch_path
+from ..sources import delivered as DV
+from ..sources import snapshot as SN
+from ..sources.tables import read_raw_postings, read_scrape_files, read_takedowns, table_path
+from ..streaming import jobs as SJ
+from . import publish as PB
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,3 +330,119 @@ def state_volume_vs_pay(spark, data_dir):
 
 def level_state_matrix(spark, data_dir):
     return S.level_state_matrix(cohort(spark, data_dir))
+
+
+
+# --- deliveries, integrity and takedowns ---------------------------------------------------
+
+def ingest_scrape_files(spark, data_dir):
+    return DV.ingest_scrape_files(read_scrape_files(spark, data_dir))
+
+
+def merged_postings(spark, data_dir) -> DataFrame:
+    raw = read_raw_postings(spark, data_dir)
+    return MG.merge_scrape_deliveries(raw, DV.delivered_records(read_scrape_files(spark, data_dir)))
+
+
+def merge_scrape_deliveries(spark, data_dir):
+    return merged_postings(spark, data_dir)
+
+
+def apply_takedowns(spark, data_dir):
+    return IN.apply_takedowns(clean(spark, data_dir), read_takedowns(spark, data_dir))
+
+
+def check_primary_keys(spark, data_dir):
+    """Keys of a star built before merging: bulk rows plus every delivered record, appended."""
+    raw = read_raw_postings(spark, data_dir)
+    records = DV.ingest_scrape_files(read_scrape_files(spark, data_dir)).drop("file_name")
+    appended = raw.unionByName(records)
+    return IN.check_primary_keys(ST.build_star(CL.clean_postings(appended)))
+
+
+def check_foreign_keys(spark, data_dir):
+    return IN.check_foreign_keys(ST.build_star(clean(spark, data_dir)))
+
+
+def snapshot_postings(spark, data_dir):
+    return SN.snapshot_postings(read_raw_postings(spark, data_dir), scratch_path(spark, "snapshot"))
+
+
+def extend_company_keys(spark, data_dir):
+    existing = ST.dim_company(clean(spark, data_dir))
+    merged_clean = CL.clean_postings(merged_postings(spark, data_dir).drop("source_file"))
+    return MG.extend_company_keys(existing, merged_clean)
+
+
+def publish_analysis_tables(spark, data_dir):
+    star = ST.build_star(clean(spark, data_dir))
+    return PB.publish_analysis_tables(star, scratch_path(spark, "published"))
+
+
+# --- duplicates ----------------------------------------------------------------------------
+
+def latest_job_versions(spark, data_dir):
+    return DD.latest_job_versions(read_raw_postings(spark, data_dir))
+
+
+def cross_board_duplicates(spark, data_dir):
+    return DD.cross_board_duplicates(read_raw_postings(spark, data_dir))
+
+
+# --- approximate summaries -----------------------------------------------------------------
+
+def approx_salary_quantiles(spark, data_dir):
+    return AP.approx_salary_quantiles(cohort(spark, data_dir))
+
+
+def approx_distinct_companies(spark, data_dir):
+    return AP.approx_distinct_companies(clean(spark, data_dir))
+
+
+def approx_top_skills(spark, data_dir):
+    return AP.approx_top_skills(clean(spark, data_dir))
+
+
+# --- models --------------------------------------------------------------------------------
+
+def salary_regression(spark, data_dir):
+    return MD.salary_regression(A.data_analyst_cohort(clean(spark, data_dir)))
+
+
+def salary_prediction(spark, data_dir):
+    typed = CL.typed_postings(read_raw_postings(spark, data_dir), salaried_only=False)
+    return MD.salary_prediction(typed.where(F.size("errors") == 0))
+
+
+# --- streams -------------------------------------------------------------------------------
+
+def _stream_source(data_dir: str, name: str) -> str:
+    # Arriving files are matched by a glob, so the folder can keep receiving more.
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
+def stream_ingest_files(spark, data_dir):
+    run = scratch_path(spark, "stream-ingest")
+    return SJ.stream_ingest_files(spark, _stream_source(data_dir, "scrape_files"), f"{run}/landing",
+                                  f"{run}/checkpoint")
+
+
+def stream_merge_deliveries(spark, data_dir):
+    run = scratch_path(spark, "stream-merge")
+    table = SJ.stream_merge_deliveries(spark, read_raw_postings(spark, data_dir),
+                                       _stream_source(data_dir, "scrape_files"), f"{run}/postings",
+                                       f"{run}/checkpoint")
+    return table.select("posting_id", "date_time", "salary", "salary_standardized", "company_name", "title",
+                        "source_file")
+
+
+def stream_monthly_postings(spark, data_dir):
+    run = scratch_path(spark, "stream-monthly")
+    return SJ.stream_monthly_postings(spark, _stream_source(data_dir, "raw_postings"), f"{run}/result",
+                                      f"{run}/checkpoint")
+
+
+def stream_skill_counts(spark, data_dir):
+    run = scratch_path(spark, "stream-skills")
+    return SJ.stream_skill_counts(spark, _stream_source(data_dir, "raw_postings"), f"{run}/result",
+                                  f"{run}/checkpoint")
