@@ -114,11 +114,11 @@ def quarantined_postings(raw: DataFrame) -> DataFrame:
 def write_clean_tables(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
     """Write the clean table and the quarantine from one pass over the raw rows.
 
-    The typed rows are written once, partitioned by whether they parsed, and
-    the two tables are read back from that single write.
+    The typed rows are written once, with a flag saying whether they parsed,
+    and the two tables are split from that single write.
     """
     typed = typed_postings(raw).withColumn("valid", F.size("errors") == 0)
-    typed.write.mode("overwrite").partitionBy("valid").parquet(clean_path + "/_typed")
+    typed.write.mode("overwrite").parquet(clean_path + "/_typed")
     spark = raw.sparkSession
     stored = spark.read.parquet(clean_path + "/_typed")
     stored.where("valid").select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(clean_path + "/postings")

@@ -8,7 +8,7 @@ vals AS (SELECT * FROM samples WHERE v IS NOT NULL),
 rng AS (SELECT sample, min(v) AS lo, (max(v) - min(v)) / 7 AS w FROM vals GROUP BY sample),
 b0 AS (
     SELECT vals.sample, v, lo, w,
-           least(greatest(CAST(floor((v - lo) / w) AS INTEGER) + 1, 1), 7) AS b
+           CASE WHEN w = 0 THEN 1 ELSE least(greatest(CAST(floor((v - lo) / w) AS INTEGER) + 1, 1), 7) END AS b
     FROM vals JOIN rng USING (sample)
 ),
 binned AS (

@@ -125,7 +125,7 @@ def land_scrape_files(files: DataFrame, landing_root: str) -> DataFrame:
         return spark.read.parquet(f"{root}/records").drop("batch")
     batch = f"{digest['n']:x}-{digest['x'] & 0xFFFFFFFFFFFFFFFF:016x}"
     parsed = parse_delivered_files(new).withColumn("batch", F.lit(batch))
-    parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch", "well_formed").parquet(f"{root}/_parsed")
+    parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/_parsed")
     stored = spark.read.parquet(f"{root}/_parsed").where(F.col("batch") == batch)
     stored.where("well_formed").select("file_name", "delivered_at", "record_no", *RAW_COLUMNS, "batch") \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/records")
