@@ -145,14 +145,15 @@ def build_star(clean: DataFrame) -> Star:
     """Build all seven tables from the clean postings.
 
     The clean frame is stored once in the shared checkpoint folder, so the
-    seven tables do not re-read and re-clean the raw input.
+    seven tables do not re-read and re-clean the raw input; each numbered
+    dimension is stored once by its numbering step.
     """
     clean = reliable(clean)
     job = dim_job(clean)
-    company = reliable(dim_company(clean))
-    location = reliable(dim_location(clean))
-    platform = reliable(dim_platform(clean))
-    skill = reliable(dim_skill(clean))
+    company = dim_company(clean)
+    location = dim_location(clean)
+    platform = dim_platform(clean)
+    skill = dim_skill(clean)
     bridge = bridge_posting_skill(clean, skill)
     fact = fact_job_postings(clean, job, company, location, platform)
     return Star(fact, job, company, location, platform, skill, bridge)

@@ -143,27 +143,23 @@ def _sample_names(spark, names: Sequence[str]) -> DataFrame:
 def salary_moments(cohort: Cohort) -> DataFrame:
     """n, mean, sample variance, skewness G1 and excess kurtosis G2 per sample.
 
-    The mean is found first and the deviations summed in a second pass, which
-    stays exact where raw power sums would cancel.
+    Spark's ``skewness`` and ``kurtosis`` aggregates keep running central
+    moments (numerically stable, mergeable across tasks) and return the
+    population ratios g1 and g2; the sample-corrected forms follow from n.
     """
     vals = salary_samples(cohort)
-    means = vals.groupBy("sample").agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
-    dev = vals.join(means, "sample").select("sample", (F.col("value") - F.col("mean")).alias("d"))
-    sums = dev.groupBy("sample").agg(
-        F.sum(F.col("d") * F.col("d")).alias("s2"),
-        F.sum(F.pow(F.col("d"), 3)).alias("s3"),
-        F.sum(F.pow(F.col("d"), 4)).alias("s4"))
+    agg = vals.groupBy("sample").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"),
+        F.var_samp("value").alias("_var"), F.var_pop("value").alias("_m2"),
+        F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
     names = _sample_names(cohort.postings.sparkSession, SAMPLES)
-    df = names.join(means, "sample", "left").join(sums, "sample", "left")
+    df = names.join(agg, "sample", "left")
     n = F.col("n").cast("double")
-    m2, m3, m4 = F.col("s2") / n, F.col("s3") / n, F.col("s4") / n
-    ok_var = (F.col("n") >= 2)
-    variance = F.when(ok_var, F.col("s2") / (n - 1))
-    g1 = m3 / F.pow(m2, 1.5)
-    g2 = m4 / (m2 * m2) - 3.0
-    skew = F.when((F.col("n") >= 3) & (m2 > 0), g1 * F.sqrt(n * (n - 1)) / (n - 2))
-    kurt = F.when((F.col("n") >= 4) & (m2 > 0),
-                  ((n + 1) * g2 + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    spread = F.col("_m2") > 0
+    variance = F.when(F.col("n") >= 2, F.col("_var"))
+    skew = F.when((F.col("n") >= 3) & spread, F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
+    kurt = F.when((F.col("n") >= 4) & spread,
+                  ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
     return df.select("sample", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean",
                      variance.alias("variance"), skew.alias("skewness"), kurt.alias("kurtosis"))
 

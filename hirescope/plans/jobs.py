@@ -27,6 +27,7 @@ from ..sources import snapshot as SN
 from ..sources.tables import read_raw_postings, read_scrape_files, read_takedowns, table_path
 from ..streaming import jobs as SJ
 from . import publish as PB
+from . import refresh as RF
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,3 +447,38 @@ def stream_skill_counts(spark, data_dir):
     run = scratch_path(spark, "stream-skills")
     return SJ.stream_skill_counts(spark, _stream_source(data_dir, "raw_postings"), f"{run}/result",
                                   f"{run}/checkpoint")
+
+
+# --- added reports -------------------------------------------------------------------------
+
+def quarantined_postings(spark, data_dir):
+    return CL.quarantined_postings(read_raw_postings(spark, data_dir))
+
+
+def malformed_scrape_records(spark, data_dir):
+    return DV.malformed_records(read_scrape_files(spark, data_dir))
+
+
+def takedown_log(spark, data_dir):
+    return IN.takedown_log(clean(spark, data_dir), read_takedowns(spark, data_dir))
+
+
+def salary_regression_fit(spark, data_dir):
+    rows = A.data_analyst_cohort(clean(spark, data_dir))
+    train = rows.where(F.col("salary_standardized").isNotNull())
+    top = MD.top_skills_by_group(rows, (), 10)
+    feats = MD.posting_features(train, top)
+    target = train.select("posting_id", F.col("salary_standardized").cast("double").alias("y"))
+    coef = MD.fit_linear_model(feats, target)
+    return MD.fit_quality(feats, target, coef)
+
+
+def incremental_analysis_refresh(spark, data_dir):
+    """Build monthly tables from the bulk scrape, then refresh them with the delivered files."""
+    run = scratch_path(spark, "refresh")
+    raw = read_raw_postings(spark, data_dir)
+    takedowns = read_takedowns(spark, data_dir)
+    RF.build_monthly_tables(IN.apply_takedowns(CL.clean_postings(raw), takedowns), f"{run}/tables")
+    MG.write_posting_table(MG.as_posting_table(raw), f"{run}/postings")
+    records = DV.delivered_records(read_scrape_files(spark, data_dir))
+    return RF.refresh_after_merge(f"{run}/tables", f"{run}/postings", records, takedowns)

@@ -102,3 +102,22 @@ def test_extend_company_keys_keeps_ids(spark, sf001):
     new = sorted((i, n) for i, n in extended if (i, n) not in set(existing))
     assert [i for i, _ in new] == list(range(top + 1, top + 1 + len(new)))
     assert [n for _, n in new] == sorted(n for _, n in new)
+
+
+def test_incremental_refresh_matches_full_rebuild(spark, sf001, scratch):
+    from hirescope.operators import analysis as A
+    from hirescope.operators import cleaning as CL
+    from hirescope.operators import integrity as IN
+    from hirescope.plans import refresh as RF
+    raw = read_raw_postings(spark, sf001)
+    take = spark.read.parquet(f"{sf001}/takedowns.parquet")
+    RF.build_monthly_tables(IN.apply_takedowns(CL.clean_postings(raw), take), f"{scratch}/tables")
+    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings", buckets=8)
+    records = DV.delivered_records(read_scrape_files(spark, sf001))
+    log = RF.refresh_after_merge(f"{scratch}/tables", f"{scratch}/postings", records, take, buckets=8)
+    assert log.count() > 0
+    merged = jobs.merge_scrape_deliveries(spark, sf001).drop("source_file")
+    full = A.cohort_from_clean(IN.apply_takedowns(CL.clean_postings(merged), take))
+    for name, fn in RF.MONTHLY_ANALYSES.items():
+        stored = RF.monthly_table(spark, f"{scratch}/tables", name).select(*fn(full).columns)
+        assert sorted(rows_of(stored), key=repr) == sorted(rows_of(fn(full)), key=repr), name
