@@ -68,7 +68,8 @@ def typed_postings(raw: DataFrame, rule_table=rules.JOB_FAMILY_RULES,
     """Salaried raw rows with typed, classified columns and ``errors``.
 
     ``errors`` lists the typed columns whose text did not parse; it is empty
-    for rows that belong in the clean table. With ``salaried_only=False`` rows
+    for rows that belong in the clean table. The raw text of the typed columns
+    is kept beside them (``*_text``) for the quarantine. With ``salaried_only=False`` rows
     without salary text are kept too (their salary is null).
     """
     wfh_text = F.col("work_from_home")
@@ -92,6 +93,9 @@ def typed_postings(raw: DataFrame, rule_table=rules.JOB_FAMILY_RULES,
             ("date_time", ts.isNull()),
             ("salary_standardized", sal_text.isNotNull() & salary.isNull()),
         ]).alias("errors"),
+        F.col("work_from_home").alias("work_from_home_text"),
+        F.col("date_time").alias("date_time_text"),
+        F.col("salary_standardized").alias("salary_standardized_text"),
     )
     return df
 
@@ -105,10 +109,11 @@ def clean_postings(raw: DataFrame, rule_table=rules.JOB_FAMILY_RULES,
 
 def quarantined_postings(raw: DataFrame) -> DataFrame:
     """Salaried rows held back because a typed field did not parse, with the raw text."""
-    typed = typed_postings(raw).where(F.size("errors") > 0).select("posting_id", "errors")
-    return typed.join(raw, "posting_id", "left").select(
+    return typed_postings(raw).where(F.size("errors") > 0).select(
         "posting_id", F.array_join("errors", ",").alias("failing_columns"),
-        "work_from_home", "date_time", "salary_standardized")
+        F.col("work_from_home_text").alias("work_from_home"),
+        F.col("date_time_text").alias("date_time"),
+        F.col("salary_standardized_text").alias("salary_standardized"))
 
 
 def write_clean_tables(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:

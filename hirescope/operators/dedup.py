@@ -46,8 +46,9 @@ def connected_groups(links: DataFrame, max_rounds: int = 64, checkpoint_every: i
     (min per posting). It stops when no label changes; the number of rounds
     grows with the longest chain of links, not with the number of rows.
     """
-    labels = links.select("posting_id").distinct().withColumn("label", F.col("posting_id"))
-    labels = reliable(labels)
+    # The links are hashed once and stored; every round reads them again.
+    links = reliable(links)
+    labels = reliable(links.select("posting_id").distinct().withColumn("label", F.col("posting_id")))
     for i in range(max_rounds):
         key_label = links.join(labels, "posting_id").groupBy("key").agg(F.min("label").alias("kl"))
         new = (links.join(key_label, "key").groupBy("posting_id").agg(F.min("kl").alias("kl"))
@@ -55,6 +56,7 @@ def connected_groups(links: DataFrame, max_rounds: int = 64, checkpoint_every: i
                .select("posting_id", F.least("label", "kl").alias("label")))
         new = reliable(new) if (i + 1) % checkpoint_every == 0 else new.persist()
         changed = new.join(labels, ["posting_id", "label"], "left_anti").limit(1).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             break

@@ -61,6 +61,16 @@ def check_foreign_keys(star: Star) -> DataFrame:
     return _union(parts)
 
 
+def validate_star(star: Star) -> None:
+    """Raise if any primary key is null or repeated, or any foreign key has no parent."""
+    problems = check_primary_keys(star).where("null_keys > 0 OR duplicate_keys > 0") \
+        .select(F.concat_ws(" ", "table_name", F.lit("primary key")).alias("p")) \
+        .unionByName(check_foreign_keys(star).where("orphan_count > 0").select(F.col("constraint_name").alias("p")))
+    found = [r[0] for r in problems.collect()]
+    if found:
+        raise ValueError("star keys violated: " + ", ".join(found))
+
+
 def cascade_delete(star: Star, table: str, condition) -> Star:
     """Delete rows of ``table`` matching ``condition`` and cascade along the foreign keys.
 

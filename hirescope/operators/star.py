@@ -56,6 +56,40 @@ def number_values(values: DataFrame, key: str, id_col: str, partitions: int | No
         (F.col("_offset") + F.col("_pos") + 1).cast("bigint").alias(id_col), key)
 
 
+def number_many(values: dict[str, DataFrame], partitions: int | None = None) -> dict[str, DataFrame]:
+    """Number several dimensions in one pass: name -> DataFrame(id, value).
+
+    Each input holds the distinct values of one dimension in a single string
+    column. The values are tagged with their dimension, range-partitioned and
+    sorted together, and stored once; ranks restart at 1 for each dimension,
+    a null value taking the last id.
+    """
+    first = next(iter(values.values()))
+    spark = first.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = None
+    for name, df in values.items():
+        part = df.select(F.lit(name).alias("_dim"), F.col(df.columns[0]).cast("string").alias("_value"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    order = [F.col("_dim").asc(), F.col("_value").asc_nulls_last()]
+    ranged = (tagged.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = reliable(ranged.select(
+        "_dim", "_value",
+        F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
+        F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1).alias("_pos")))
+    # One row per (dimension, partition): small by construction, so it is broadcast.
+    sizes = ranged.groupBy("_dim", "_part").agg(F.count(F.lit(1)).alias("_size"), F.min("_pos").alias("_start"))
+    offsets = sizes.select(
+        "_dim", "_part", "_start",
+        F.coalesce(F.sum("_size").over(
+            Window.partitionBy("_dim").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        .alias("_offset"))
+    numbered = ranged.join(F.broadcast(offsets), ["_dim", "_part"]).select(
+        "_dim", (F.col("_offset") + F.col("_pos") - F.col("_start") + 1).cast("bigint").alias("_id"), "_value")
+    return {name: numbered.where(F.col("_dim") == name).select("_id", "_value") for name in values}
+
+
 def dim_job(clean: DataFrame) -> DataFrame:
     """Role families numbered in code-point order: job_id, job_title."""
     families = clean.select(F.col("job_main").alias("job_title")).distinct()
@@ -145,15 +179,23 @@ def build_star(clean: DataFrame) -> Star:
     """Build all seven tables from the clean postings.
 
     The clean frame is stored once in the shared checkpoint folder, so the
-    seven tables do not re-read and re-clean the raw input; each numbered
-    dimension is stored once by its numbering step.
+    seven tables do not re-read and re-clean the raw input. The four
+    dimensions that grow with the data are numbered together in one pass.
     """
     clean = reliable(clean)
     job = dim_job(clean)
-    company = dim_company(clean)
-    location = dim_location(clean)
-    platform = dim_platform(clean)
-    skill = dim_skill(clean)
+    ids = number_many({
+        "company": clean.select("company_name").distinct(),
+        "location": clean.select("location").distinct(),
+        "platform": clean.select("platform").distinct(),
+        "skill": skill_mentions(clean).select("skill_name").distinct(),
+    })
+    company = ids["company"].select(F.col("_id").alias("company_id"), F.col("_value").alias("company_name"))
+    location = ids["location"].select(F.col("_id").alias("location_id"), F.col("_value").alias("location"),
+                                      C.state_name(F.col("_value")).alias("state"))
+    platform = ids["platform"].select(F.col("_id").cast("int").alias("platform_id"),
+                                      F.col("_value").alias("platform_name"))
+    skill = ids["skill"].select(F.col("_id").cast("int").alias("skill_id"), F.col("_value").alias("skill_name"))
     bridge = bridge_posting_skill(clean, skill)
     fact = fact_job_postings(clean, job, company, location, platform)
     return Star(fact, job, company, location, platform, skill, bridge)

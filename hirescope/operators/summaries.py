@@ -122,17 +122,23 @@ SAMPLES = ("remote", "onsite", "company_medians")
 
 
 def salary_samples(cohort: Cohort, names: Sequence[str] = SAMPLES) -> DataFrame:
-    """sample, value: remote and on-site salaries (to cents) and company medians."""
-    parts = {
-        "remote": A.remote_salaries(cohort).select(F.lit("remote").alias("sample"), F.col("salary").alias("value")),
-        "onsite": A.onsite_salaries(cohort).select(F.lit("onsite").alias("sample"), F.col("salary").alias("value")),
-        "company_medians": A.salary_by_company(cohort).select(
-            F.lit("company_medians").alias("sample"), F.col("median_sal").alias("value")),
-    }
+    """sample, value: remote and on-site salaries (to cents) and company medians.
+
+    Remote and on-site values come from one pass over the postings; company
+    medians from one aggregation.
+    """
     out = None
-    for name in names:
-        p = parts[name]
-        out = p if out is None else out.unionByName(p)
+    if "remote" in names or "onsite" in names:
+        kinds = [k for k in ("remote", "onsite") if k in names]
+        label = F.when(F.col("remote"), F.lit("remote")).otherwise(F.lit("onsite"))
+        out = cohort.postings.select(
+            label.alias("sample"),
+            F.round(F.col("salary_standardized"), 2).cast("double").alias("value")) \
+            .where(F.col("sample").isin(kinds))
+    if "company_medians" in names:
+        med = A.salary_by_company(cohort).select(
+            F.lit("company_medians").alias("sample"), F.col("median_sal").alias("value"))
+        out = med if out is None else out.unionByName(med)
     return out.where(F.col("value").isNotNull())
 
 

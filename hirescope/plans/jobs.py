@@ -116,7 +116,10 @@ def fact_job_postings(spark, data_dir):
 
 
 def build_star_schema(spark, data_dir):
-    return ST.star_row_counts(ST.build_star(clean(spark, data_dir)))
+    """Build the star, write its seven tables, validate keys, and count rows of the written tables."""
+    written = ST.write_star(ST.build_star(clean(spark, data_dir)), scratch_path(spark, "star"))
+    IN.validate_star(written)
+    return ST.star_row_counts(written)
 
 
 # --- cohort analyses -----------------------------------------------------------------------

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..operators import analysis as A
 from ..operators.star import Star
+from ..session import reliable
 
 
 def _read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -38,8 +39,10 @@ def publish_analysis_tables(star: Star, root: str, family: str = rules.DEFAULT_F
     spark = star.job.sparkSession
     run_id = run_id or uuid.uuid4().hex[:12]
     base = root.rstrip("/")
+    # The star-to-cohort joins run once; every analysis reads the stored result.
     cohort = A.cohort_from_star(star, family, years)
-    family_rows = A.cohort_from_star(star, family, None).postings
+    cohort = A.Cohort(reliable(cohort.postings), reliable(cohort.mentions))
+    family_rows = reliable(A.cohort_from_star(star, family, None).postings)
     results = {name: fn(family_rows) for name, fn in A.FAMILY_ANALYSES.items()}
     results.update({name: fn(cohort) for name, fn in A.COHORT_ANALYSES.items()})
     written = []
