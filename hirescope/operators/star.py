@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..session import reliable
+from ..session import reliable, run_concurrently
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -204,12 +204,10 @@ def build_star(clean: DataFrame) -> Star:
 def write_star(star: Star, root: str) -> Star:
     """Write the seven tables as Parquet under ``root`` and return them read back."""
     spark = star.job.sparkSession
-    out = {}
-    for name, df in star.tables().items():
-        path = f"{root.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return Star(**out)
+    paths = {name: f"{root.rstrip('/')}/{name}" for name in star.tables()}
+    run_concurrently({name: (lambda df=df, p=paths[name]: df.write.mode("overwrite").parquet(p))
+                      for name, df in star.tables().items()})
+    return Star(**{name: spark.read.parquet(p) for name, p in paths.items()})
 
 
 def star_row_counts(star: Star) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..operators import analysis as A
 from ..operators.star import Star
-from ..session import reliable
+from ..session import reliable, run_concurrently
 
 
 def _read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -45,11 +45,9 @@ def publish_analysis_tables(star: Star, root: str, family: str = rules.DEFAULT_F
     family_rows = reliable(A.cohort_from_star(star, family, None).postings)
     results = {name: fn(family_rows) for name, fn in A.FAMILY_ANALYSES.items()}
     results.update({name: fn(cohort) for name, fn in A.COHORT_ANALYSES.items()})
-    written = []
-    for name, df in results.items():
-        path = f"{base}/{name}/run={run_id}"
-        df.write.mode("overwrite").parquet(path)
-        written.append((name, path))
+    written = [(name, f"{base}/{name}/run={run_id}") for name in results]
+    run_concurrently({name: (lambda df=results[name], p=path: df.write.mode("overwrite").parquet(p))
+                      for name, path in written})
     manifest = spark.createDataFrame(
         [(n, p, run_id) for n, p in written], "table_name string, path string, run_id string"
     ).withColumn("published_at", F.current_timestamp())
