@@ -39,25 +39,34 @@ def posting_links(raw: DataFrame) -> DataFrame:
     return raw.select("posting_id", F.explode(keys).alias("key")).where(F.col("key").isNotNull())
 
 
-def connected_groups(links: DataFrame, max_rounds: int = 64, checkpoint_every: int = 4) -> DataFrame:
+def connected_groups(links: DataFrame, checkpoint_every: int = 4) -> DataFrame:
     """posting_id, group_id: the smallest posting_id reachable through shared keys.
 
     Each round sends every posting's label to its keys (min per key) and back
-    (min per posting). It stops when no label changes; the number of rounds
-    grows with the longest chain of links, not with the number of rows.
+    (min per posting). It runs until no label changes, so every group is
+    closed however long its chain. Each round also jumps every label to its
+    own posting's label, so a chain of n links closes in about log2(n)
+    rounds rather than n.
     """
     # The links are hashed once and stored; every round reads them again.
     links = reliable(links)
     labels = reliable(links.select("posting_id").distinct().withColumn("label", F.col("posting_id")))
-    for i in range(max_rounds):
+    i = 0
+    while True:
         key_label = links.join(labels, "posting_id").groupBy("key").agg(F.min("label").alias("kl"))
-        new = (links.join(key_label, "key").groupBy("posting_id").agg(F.min("kl").alias("kl"))
-               .join(labels, "posting_id")
-               .select("posting_id", F.least("label", "kl").alias("label")))
+        step = (links.join(key_label, "key").groupBy("posting_id").agg(F.min("kl").alias("kl"))
+                .join(labels, "posting_id")
+                .select("posting_id", F.least("label", "kl").alias("label")))
+        # Pointer jumping: a label names a posting of the same group, so that
+        # posting's label is also reachable. This halves long chains each round.
+        hop = step.select(F.col("posting_id").alias("label"), F.col("label").alias("_hop"))
+        new = step.join(hop, "label", "left").select(
+            "posting_id", F.least("label", F.coalesce("_hop", "label")).alias("label"))
         new = reliable(new) if (i + 1) % checkpoint_every == 0 else new.persist()
         changed = new.join(labels, ["posting_id", "label"], "left_anti").limit(1).count()
         labels.unpersist()
         labels = new
+        i += 1
         if changed == 0:
             break
     return labels.withColumnRenamed("label", "group_id")

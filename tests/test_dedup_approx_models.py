@@ -65,6 +65,19 @@ def test_chain_links_transitively(spark):
     assert got == {"1": ("1", 4), "2": ("1", 4), "3": ("1", 4), "4": ("1", 4), "5": ("5", 1)}
 
 
+def test_long_chain_closes(spark):
+    # Made-up rows: a chain of 40 postings where neighbours alternately share a
+    # job key and content; the smallest id sits at the far end.
+    rows = []
+    for i in range(40):
+        pid = f"p{39 - i:02d}"
+        rows.append(dict(posting_id=pid, job_id=f"j{(i + 1) // 2}", title="t", company_name="c",
+                         description=f"d{i // 2}"))
+    got = dict((p, (g, n)) for p, g, n in rows_of(DD.cross_board_duplicates(raw_frame(spark, rows))))
+    assert got == {r["posting_id"]: ("p00", 40) for r in rows}
+    assert got == {p: v for p, v in _union_find(rows).items()}
+
+
 def test_latest_job_versions(spark, sf001):
     raw = read_raw_postings(spark, sf001)
     pdf = raw.select("job_id", "posting_id", "via", "date_time").toPandas()
