@@ -28,8 +28,13 @@ def read_postings_csv(spark: SparkSession, path: str) -> DataFrame:
           .option("nullValue", "\u0000").option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", _BAD).option("recursiveFileLookup", True)
           .csv(path))
+    # Spark refuses a CSV scan that needs the corrupt-record column alone, as a
+    # count of malformed records would. Tying the column to posting_id with a
+    # test that holds for every record keeps one data column in every scan.
+    pid = F.col(RAW_COLUMNS[0])
+    malformed = F.when(pid.isNull() | pid.isNotNull(), F.col(_BAD))
     return df.select(F.col("_metadata.file_path").alias("file_name"), *RAW_COLUMNS,
-                     F.col(_BAD).alias("malformed_record"))
+                     malformed.alias("malformed_record"))
 
 
 def load_postings_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from hirescope.schemas import RAW_COLUMNS, SCRAPE_FILE_SCHEMA
 from hirescope.sources import delivered as DV
-from hirescope.sources.csv_files import read_postings_csv
+from hirescope.sources.csv_files import load_postings_csv, read_postings_csv
 
 TEXT = st.text(alphabet=list('ab ,"\r\né-'), max_size=8)
 FIELD = st.one_of(st.none(), TEXT)
@@ -46,3 +46,20 @@ def test_spark_csv_reader_round_trip(spark, tmp_path_factory, rows):
     df = read_postings_csv(spark, str(folder))
     got = sorted((tuple(r[c] for c in RAW_COLUMNS) for r in df.collect()), key=repr)
     assert got == sorted((tuple(r) for r in rows), key=repr)
+
+
+def test_counts_match_collected_rows(spark, tmp_path_factory):
+    # Made-up file: two good records, one with a missing field, one with an extra field.
+    folder = tmp_path_factory.mktemp("csv-bad")
+    good = [["a"] * len(RAW_COLUMNS), ["b"] * len(RAW_COLUMNS)]
+    text = _content(good) + ",".join(["c"] * (len(RAW_COLUMNS) - 1)) + "\n" \
+        + ",".join(["d"] * (len(RAW_COLUMNS) + 1)) + "\n"
+    with open(os.path.join(folder, "part.csv"), "w", newline="") as fh:
+        fh.write(text)
+    df = read_postings_csv(spark, str(folder))
+    rows = df.collect()
+    bad = [r for r in rows if r["malformed_record"] is not None]
+    assert len(rows) == 4 and len(bad) == 2
+    assert df.count() == 4
+    assert load_postings_csv(spark, str(folder)).count() == 2
+    assert df.where(df.malformed_record.isNotNull()).count() == 2
