@@ -209,6 +209,36 @@ def skill_tokens(raw: DataFrame) -> DataFrame:
     return raw.select("posting_id", C.parse_token_list(F.col("description_tokens")).alias("skill_required"))
 
 
+def work_from_home_fills(raw: DataFrame) -> DataFrame:
+    """posting_id, the raw flag text and the text after filling a missing flag."""
+    filled = fill_work_from_home(raw.select("posting_id", F.col("work_from_home").alias("raw_work_from_home"),
+                                            F.col("work_from_home")))
+    return filled.select("posting_id", "raw_work_from_home", "work_from_home")
+
+
+def location_fills(raw: DataFrame, value: str = rules.REMOTE_LOCATION) -> DataFrame:
+    """posting_id, the raw location and the location after filling a missing one."""
+    filled = fill_location(raw.select("posting_id", F.col("location").alias("raw_location"), "location"), value)
+    return filled.select("posting_id", "raw_location", "location")
+
+
+def salaried_postings(raw: DataFrame) -> DataFrame:
+    """posting_id and salary text of the raw postings that carry a salary."""
+    return drop_missing_salary(raw.select("posting_id", "salary"))
+
+
+def posting_types(raw: DataFrame) -> DataFrame:
+    """Every raw posting with its three typed columns and the names of those that did not parse.
+
+    work_from_home becomes a boolean (a missing flag is false), date_time a
+    timestamp and salary_standardized a decimal(18,4). ``failing_columns`` is
+    empty when all three parse.
+    """
+    typed = typed_postings(raw, salaried_only=False)
+    return typed.select("posting_id", "work_from_home", "date_time", "salary_standardized",
+                        F.array_join("errors", ",").alias("failing_columns"))
+
+
 def preview_postings(clean: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` clean postings by posting_id, as a sample."""
     return clean.orderBy("posting_id").limit(n)

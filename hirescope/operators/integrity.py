@@ -12,7 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .star import Star
+from .star import Star, star_row_counts
 
 PRIMARY_KEYS = (
     ("job_postings", "posting_id"), ("job", "job_id"), ("company", "company_id"),
@@ -132,3 +132,19 @@ def apply_takedowns_to_star(star: Star, clean: DataFrame, takedowns: DataFrame)
     fact = star.job_postings.join(remaining, "posting_id", "left_semi")
     bridge = star.posting_skill.join(remaining, "posting_id", "left_semi")
     return replace(star, job_postings=fact, posting_skill=bridge)
+
+
+def delete_busiest_company(star: Star) -> DataFrame:
+    """Cascade the deletion of the company with the most postings through the star.
+
+    table_name, rows_before, rows_after for each of the seven tables. The
+    busiest company (ties go to the smaller id) is found by one aggregation;
+    only its id reaches the driver.
+    """
+    busiest = (star.job_postings.where(F.col("company_id").isNotNull())
+               .groupBy("company_id").agg(F.count(F.lit(1)).alias("_n"))
+               .orderBy(F.col("_n").desc(), F.col("company_id").asc()).first())
+    cond = F.col("company_id") == F.lit(busiest["company_id"] if busiest else None)
+    after = cascade_delete(star, "company", cond)
+    before = star_row_counts(star).withColumnRenamed("row_count", "rows_before")
+    return before.join(star_row_counts(after).withColumnRenamed("row_count", "rows_after"), "table_name")

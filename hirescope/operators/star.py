@@ -116,6 +116,18 @@ def dim_platform(clean: DataFrame) -> DataFrame:
     return out.select(F.col("platform_id").cast("int").alias("platform_id"), "platform_name")
 
 
+def location_state_codes(location: DataFrame) -> DataFrame:
+    """location_id, location and the two-character code ending it, for locations that have one."""
+    code = C.state_code(F.col("location"))
+    return location.select("location_id", "location", code.alias("code")).where(F.col("code").isNotNull())
+
+
+def location_states(location: DataFrame) -> DataFrame:
+    """location_id, location, code and the US state it names; unknown codes give a null state."""
+    return location.select("location_id", "location", C.state_code(F.col("location")).alias("code"),
+                           C.state_name(F.col("location")).alias("state"))
+
+
 def skill_mentions(clean: DataFrame) -> DataFrame:
     """One row per element of each skill list: posting_id, skill_name (repeats kept)."""
     return clean.select("posting_id", F.explode("skill_required").alias("skill_name"))

@@ -72,6 +72,22 @@ def parse_skill_tokens(spark, data_dir):
     return CL.skill_tokens(read_raw_postings(spark, data_dir))
 
 
+def fill_work_from_home(spark, data_dir):
+    return CL.work_from_home_fills(read_raw_postings(spark, data_dir))
+
+
+def fill_location(spark, data_dir):
+    return CL.location_fills(read_raw_postings(spark, data_dir))
+
+
+def drop_missing_salary(spark, data_dir):
+    return CL.salaried_postings(read_raw_postings(spark, data_dir))
+
+
+def cast_posting_types(spark, data_dir):
+    return CL.posting_types(read_raw_postings(spark, data_dir))
+
+
 def clean_postings(spark, data_dir):
     return clean(spark, data_dir)
 
@@ -94,6 +110,14 @@ def dim_location(spark, data_dir):
     return ST.dim_location(clean(spark, data_dir))
 
 
+def extract_state_code(spark, data_dir):
+    return ST.location_state_codes(ST.dim_location(clean(spark, data_dir)))
+
+
+def map_state_name(spark, data_dir):
+    return ST.location_states(ST.dim_location(clean(spark, data_dir)))
+
+
 def dim_company(spark, data_dir):
     return ST.dim_company(clean(spark, data_dir))
 
@@ -368,6 +392,11 @@ def check_foreign_keys(spark, data_dir):
     return IN.check_foreign_keys(ST.build_star(clean(spark, data_dir)))
 
 
+def cascade_delete(spark, data_dir):
+    """Row counts of the star before and after deleting its busiest company with cascades."""
+    return IN.delete_busiest_company(ST.build_star(clean(spark, data_dir)))
+
+
 def snapshot_postings(spark, data_dir):
     return SN.snapshot_postings(read_raw_postings(spark, data_dir), scratch_path(spark, "snapshot"))
 
