@@ -9,6 +9,8 @@ over an ordering struct, which combines map-side; no window sort is needed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,7 +104,9 @@ def merge_into_posting_table(records: DataFrame, path: str, buckets: int = 64) -
     flagged = merged.join(old, "posting_id", "left").withColumn(
         "_changed", F.col("_old").isNull() | (F.col("_old") != digest)).drop("_old")
     # Stage first: the table cannot be read and overwritten by the same job.
-    staging = path.rstrip("/") + "_staging"
+    # Each merge stages into its own folder, so the changed rows it returns stay
+    # readable after later merges.
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     flagged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     (staged.drop("_changed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -6,10 +6,17 @@ holding their old or new rows are rebuilt: their clean partitions are
 recomputed from the unchanged rows plus the changed postings, and each
 monthly table is recomputed from those partitions alone and overwritten
 partition by partition. Months the merge did not touch are never read.
+
+A month can also lose all its rows (its only posting was re-scraped into a
+later month). Overwriting writes no partition for it, so a small manifest,
+``_live_months`` (one row per table and month), names the months that hold
+current rows; every read goes through it and ignores the rest.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,64 +38,112 @@ def _month_key(ts):
     return F.date_format(ts, "yyyy-MM")
 
 
-def _overwrite_months(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_months(df: DataFrame, path: str, whole: bool = False) -> None:
+    """Replace the month partitions ``df`` has rows for, or with ``whole`` the entire table."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
      .partitionBy("month_key").parquet(path))
 
 
-def _write_monthly(clean: DataFrame, root: str) -> None:
+_LIVE = "_live_months"
+
+
+def _months_of(df: DataFrame) -> set[str]:
+    # One key per calendar month: a bounded set.
+    return {r[0] for r in df.select("month_key").distinct().collect() if r[0] is not None}
+
+
+def _read_live(spark: SparkSession, base: str) -> dict[str, set[str]]:
+    live: dict[str, set[str]] = {}
+    for t, m in spark.read.parquet(f"{base}/{_LIVE}").collect():
+        live.setdefault(t, set()).add(m)
+    return live
+
+
+def _write_live(spark: SparkSession, base: str, live: dict[str, set[str]]) -> None:
+    rows = [(t, m) for t in sorted(live) for m in sorted(live[t])]
+    (spark.createDataFrame(rows, "table_name string, month_key string")
+     .coalesce(1).write.mode("overwrite").parquet(f"{base}/{_LIVE}"))
+
+
+def _live_rows(spark: SparkSession, base: str, name: str, live: dict[str, set[str]]) -> DataFrame:
+    months = sorted(live.get(name, ()))
+    return spark.read.parquet(f"{base}/{name}").where(F.col("month_key").isin(months) if months else F.lit(False))
+
+
+def _write_monthly(clean: DataFrame, root: str, whole: bool = False) -> dict[str, set[str]]:
+    """Write every monthly analysis of ``clean``; returns the months each table got rows for.
+
+    With ``whole`` each table is replaced entirely, so its months are read from
+    the partition listing; otherwise they are taken from the output.
+    """
+    spark = clean.sparkSession
     cohort = A.cohort_from_clean(clean)
+    written = {}
     for name, fn in MONTHLY_ANALYSES.items():
         out = fn(cohort).withColumn("month_key", F.format_string("%04d-%02d", "year", "month"))
-        _overwrite_months(out, f"{root}/{name}")
+        _overwrite_months(out, f"{root}/{name}", whole)
+        written[name] = _months_of(spark.read.parquet(f"{root}/{name}") if whole else out)
+    return written
 
 
 def build_monthly_tables(clean: DataFrame, root: str) -> None:
     """Store clean postings and the monthly analyses, partitioned by month."""
+    spark = clean.sparkSession
     base = root.rstrip("/")
-    _overwrite_months(clean.withColumn("month_key", _month_key("date_time")), f"{base}/clean")
-    stored = clean.sparkSession.read.parquet(f"{base}/clean")
-    _write_monthly(stored.drop("month_key"), base)
+    _overwrite_months(clean.withColumn("month_key", _month_key("date_time")), f"{base}/clean", whole=True)
+    stored = spark.read.parquet(f"{base}/clean")
+    live = _write_monthly(stored.drop("month_key"), base, whole=True)
+    live["clean"] = _months_of(stored)
+    _write_live(spark, base, live)
 
 
 def monthly_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored monthly analysis table, without its partition column."""
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}").drop("month_key")
+    """A stored monthly analysis table, current months only, without its partition column."""
+    base = root.rstrip("/")
+    return _live_rows(spark, base, name, _read_live(spark, base)).drop("month_key")
 
 
 def refresh_after_merge(root: str, posting_table: str, records: DataFrame, takedowns: DataFrame,
                         buckets: int = 64) -> DataFrame:
     """Merge ``records`` into the posting table and rebuild only the affected months.
 
-    Returns table_name, month_key, rows for every rebuilt (table, month).
+    Returns table_name, month_key, rows for every rebuilt (table, month); a
+    month left without rows reports 0.
     """
     spark = records.sparkSession
     base = root.rstrip("/")
+    live = _read_live(spark, base)
     changed_raw = M.merge_into_posting_table(records, posting_table, buckets)
     changed_ids = changed_raw.select("posting_id")
     new_clean = IN.apply_takedowns(CL.clean_postings(changed_raw.drop("source_file", "source_delivered_at",
                                                                       "source_record")), takedowns) \
         .withColumn("month_key", _month_key("date_time"))
-    stored = spark.read.parquet(f"{base}/clean")
+    stored = _live_rows(spark, base, "clean", live)
     old_rows = stored.join(changed_ids, "posting_id", "left_semi")
-    # One key per calendar month: a bounded list, used as a literal so the
-    # stored tables are pruned to those partitions.
-    months = sorted(r[0] for r in old_rows.select("month_key").union(new_clean.select("month_key"))
-                    .distinct().collect() if r[0] is not None)
+    # The affected months are used as literals so the stored tables are pruned to them.
+    months = sorted(_months_of(old_rows.select("month_key").union(new_clean.select("month_key"))))
     if not months:
         return spark.createDataFrame([], "table_name string, month_key string, rows bigint")
     kept = stored.where(F.col("month_key").isin(months)).join(changed_ids, "posting_id", "left_anti")
     rebuilt = kept.unionByName(new_clean.where(F.col("month_key").isin(months)))
-    staging = f"{base}/_clean_staging"
+    staging = f"{base}/_clean_staging/{uuid.uuid4().hex}"
     rebuilt.write.mode("overwrite").parquet(staging)
-    _overwrite_months(spark.read.parquet(staging), f"{base}/clean")
-    fresh = spark.read.parquet(f"{base}/clean").where(F.col("month_key").isin(months)).drop("month_key")
-    _write_monthly(fresh, base)
+    fresh = spark.read.parquet(staging)
+    _overwrite_months(fresh, f"{base}/clean")
+    written = _write_monthly(fresh.drop("month_key"), base)
+    written["clean"] = _months_of(fresh)
+    for name, got in written.items():
+        live[name] = (live.get(name, set()) - set(months)) | got
+    _write_live(spark, base, live)
     parts = []
     for name in MONTHLY_ANALYSES:
-        t = spark.read.parquet(f"{base}/{name}").where(F.col("month_key").isin(months))
+        current = sorted(written[name])
+        t = spark.read.parquet(f"{base}/{name}").where(F.col("month_key").isin(current) if current else F.lit(False))
         parts.append(t.groupBy("month_key").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table_name"), "month_key", "rows"))
+    emptied = [(name, m, 0) for name in MONTHLY_ANALYSES for m in months if m not in written[name]]
+    if emptied:
+        parts.append(spark.createDataFrame(emptied, "table_name string, month_key string, rows bigint"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -121,3 +121,31 @@ def test_incremental_refresh_matches_full_rebuild(spark, sf001, scratch):
     for name, fn in RF.MONTHLY_ANALYSES.items():
         stored = RF.monthly_table(spark, f"{scratch}/tables", name).select(*fn(full).columns)
         assert sorted(rows_of(stored), key=repr) == sorted(rows_of(fn(full)), key=repr), name
+
+
+def test_refresh_drops_a_month_left_empty(spark, scratch):
+    from hirescope.operators import analysis as A
+    from hirescope.operators import cleaning as CL
+    from hirescope.plans import refresh as RF
+    from hirescope.schemas import TAKEDOWN_SCHEMA
+    from .helpers import sample_rows
+    # Made-up rows: posting 1 is January's only posting until a re-scrape moves it to September.
+    rows = sample_rows()
+    rows[0]["date_time"] = "2023-01-15 09:00:00"
+    raw = raw_frame(spark, rows)
+    moved = dict(rows[0], date_time="2023-09-01 09:00:00")
+    records = raw_frame(spark, [moved]).select(
+        F.lit("late.csv").alias("file_name"), F.lit(dt.datetime(2023, 9, 2)).cast("timestamp_ntz")
+        .alias("delivered_at"), F.lit(1).cast("bigint").alias("record_no"), *RAW_COLUMNS)
+    take = spark.createDataFrame([], TAKEDOWN_SCHEMA)
+    RF.build_monthly_tables(CL.clean_postings(raw), f"{scratch}/tables")
+    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings", buckets=4)
+    before = rows_of(RF.monthly_table(spark, f"{scratch}/tables", "hiring_trend"))
+    assert sorted(r[:2] for r in before) == [(2023, 1), (2023, 8)]
+    log = {(t, m): n for t, m, n in RF.refresh_after_merge(
+        f"{scratch}/tables", f"{scratch}/postings", records, take, buckets=4).collect()}
+    assert log[("hiring_trend", "2023-01")] == 0 and log[("hiring_trend", "2023-09")] == 1
+    full = A.cohort_from_clean(CL.clean_postings(M.merge_scrape_deliveries(raw, records).drop("source_file")))
+    for name, fn in RF.MONTHLY_ANALYSES.items():
+        stored = RF.monthly_table(spark, f"{scratch}/tables", name).select(*fn(full).columns)
+        assert sorted(rows_of(stored), key=repr) == sorted(rows_of(fn(full)), key=repr), name
