@@ -89,12 +89,26 @@ def _clean_stream(spark: SparkSession, source: str, max_files: int | None) -> Da
     return CL.typed_postings(raw).where(F.size("errors") == 0).select(*CLEAN_COLUMNS)
 
 
-def _overwrite(path: str):
+def _versioned(path: str):
+    """Write each micro-batch's complete result under its own batch id.
+
+    A batch that runs again after a failure replaces only its own folder, and
+    a reader keeps seeing the previous complete result until the new one is
+    written.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        (batch.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
     return write
 
 
+def _latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete result written by ``_versioned``."""
+    stored = spark.read.parquet(path)
+    newest = stored.agg(F.max("batch")).first()[0]
+    return stored.where(F.col("batch") == F.lit(newest)).drop("batch")
+
+
 def stream_monthly_postings(spark: SparkSession, source: str, result_path: str, checkpoint: str,
                             max_files: int | None = None) -> DataFrame:
     """Running monthly cohort postings and work-from-home counts from streamed raw rows."""
@@ -102,8 +116,8 @@ def stream_monthly_postings(spark: SparkSession, source: str, result_path: str,
     wfh = F.col("work_from_home")
     counts = cohort.groupBy(F.year("date_time").alias("year"), F.month("date_time").alias("month")).agg(
         F.count(F.lit(1)).alias("posting_count"), F.count_if(wfh).alias("wfh"), F.count_if(~wfh).alias("non_wfh"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(result_path)), checkpoint)
-    return spark.read.parquet(result_path)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_versioned(result_path)), checkpoint)
+    return _latest(spark, result_path)
 
 
 def stream_skill_counts(spark: SparkSession, source: str, result_path: str, checkpoint: str,
@@ -113,5 +127,5 @@ def stream_skill_counts(spark: SparkSession, source: str, result_path: str, chec
     cohort = A.data_analyst_cohort(_clean_stream(spark, source, max_files), family, years)
     counts = cohort.select(F.explode("skill_required").alias("skill_name")) \
         .groupBy("skill_name").agg(F.count(F.lit(1)).alias("count"))
-    _run(counts.writeStream.outputMode("complete").foreachBatch(_overwrite(result_path)), checkpoint)
-    return spark.read.parquet(result_path)
+    _run(counts.writeStream.outputMode("complete").foreachBatch(_versioned(result_path)), checkpoint)
+    return _latest(spark, result_path)
