@@ -12,6 +12,7 @@ months or skills, so the state stays small).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +72,8 @@ def stream_merge_deliveries(spark: SparkSession, raw: DataFrame, source: str, ta
     records touch. Merging the same batch twice gives the same table.
     """
     try:
-        spark.read.parquet(table_path).limit(1).count()
-    except Exception:
+        spark.read.parquet(table_path).schema
+    except AnalysisException:
         M.write_posting_table(M.as_posting_table(raw), table_path, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
