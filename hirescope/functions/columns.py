@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import rules
@@ -117,6 +117,23 @@ def exact_median(value: Column) -> Column:
     return F.percentile(value.cast("double"), F.lit(0.5))
 
 
+def salary_counts(df: DataFrame, *keys, value: str = "salary_standardized") -> DataFrame:
+    """keys, _v, _n: the number of rows per distinct value of each group, null values included.
+
+    Counting (group, value) pairs is a plain partially combined aggregation, so
+    a group holding a third of all rows is spread over many tasks. A median
+    taken from these counts (``counted_quantile``) then merges one entry per
+    distinct value, not one buffer per input partition.
+    """
+    return df.groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def counted_quantile(p) -> Column:
+    """Exact interpolated quantile(s) of ``_v`` weighted by ``_n`` (see ``salary_counts``)."""
+    ps = F.array(*[F.lit(x) for x in p]) if isinstance(p, (list, tuple)) else F.lit(p)
+    return F.percentile(F.col("_v"), ps, F.col("_n"))
+
+
 def round_half_up(value: Column, digits: int = 0) -> Column:
     """Round halves away from zero through a decimal, giving a double."""
     return F.round(value.cast("decimal(24,6)"), digits).cast("double")

@@ -137,15 +137,15 @@ def salary_distribution(family_postings: DataFrame, bands=rules.SALARY_BANDS) ->
 
 def salary_trend(cohort: Cohort) -> DataFrame:
     """Monthly median salary, rounded to cents half away from zero."""
-    return cohort.postings.groupBy("year", "month").agg(
-        C.round_half_up(C.exact_median(F.col("salary_standardized")), 2).alias("median_sal"))
+    return C.salary_counts(cohort.postings, "year", "month").groupBy("year", "month").agg(
+        C.round_half_up(C.counted_quantile(0.5), 2).alias("median_sal"))
 
 
 def hiring_trend(cohort: Cohort) -> DataFrame:
     """Monthly posting volume and median salary rounded half to even."""
-    return cohort.postings.groupBy("year", "month").agg(
-        F.count(F.lit(1)).alias("posting_count"),
-        C.round_half_even(C.exact_median(F.col("salary_standardized")), 0).alias("median_sal"))
+    return C.salary_counts(cohort.postings, "year", "month").groupBy("year", "month").agg(
+        F.sum("_n").alias("posting_count"),
+        C.round_half_even(C.counted_quantile(0.5), 0).alias("median_sal"))
 
 
 def wfh_trend(cohort: Cohort) -> DataFrame:
@@ -189,8 +189,8 @@ def entry_level_skills(cohort: Cohort, levels: Sequence[str] = rules.JUNIOR_LEVE
 
 def salary_by_skill(cohort: Cohort, n: int = 10) -> DataFrame:
     """The n skills with the highest median salary of their mentions, null medians first."""
-    med = cohort.mentions.groupBy("skill_name").agg(
-        C.as_double(C.exact_median(F.col("salary_standardized"))).alias("median_sal"))
+    med = C.salary_counts(cohort.mentions, "skill_name").groupBy("skill_name").agg(
+        C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
     return med.orderBy(F.col("median_sal").desc_nulls_first(), F.col("skill_name").asc()).limit(n)
 
 
@@ -232,8 +232,9 @@ def level_distribution(cohort: Cohort) -> DataFrame:
 
 def salary_by_level(cohort: Cohort) -> DataFrame:
     """Median salary per non-null level, rounded half to even."""
-    return cohort.postings.where(F.col("job_level").isNotNull()).groupBy("job_level").agg(
-        C.round_half_even(C.exact_median(F.col("salary_standardized")), 0).alias("median_sal"))
+    leveled = cohort.postings.where(F.col("job_level").isNotNull())
+    return C.salary_counts(leveled, "job_level").groupBy("job_level").agg(
+        C.round_half_even(C.counted_quantile(0.5), 0).alias("median_sal"))
 
 
 # --- remote and on-site --------------------------------------------------------------------
@@ -268,8 +269,8 @@ def top_companies(cohort: Cohort, n: int = 10) -> DataFrame:
 
 def salary_by_company(cohort: Cohort) -> DataFrame:
     """Exact median salary of every company."""
-    return _named(cohort, "company_name").groupBy("company_name").agg(
-        C.as_double(C.exact_median(F.col("salary_standardized"))).alias("median_sal"))
+    return C.salary_counts(_named(cohort, "company_name"), "company_name").groupBy("company_name").agg(
+        C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
 
 
 def company_top_platforms(cohort: Cohort, companies: Sequence[str] = rules.FOCUS_COMPANIES,
@@ -331,8 +332,8 @@ def postings_by_state(cohort: Cohort) -> DataFrame:
 
 def salary_by_state(cohort: Cohort) -> DataFrame:
     """Exact median salary per non-null state."""
-    return _named(cohort, "state").groupBy("state").agg(
-        C.as_double(C.exact_median(F.col("salary_standardized"))).alias("median_sal"))
+    return C.salary_counts(_named(cohort, "state"), "state").groupBy("state").agg(
+        C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
 
 
 def level_by_state(cohort: Cohort) -> DataFrame:

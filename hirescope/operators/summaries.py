@@ -201,7 +201,8 @@ def normal_probability_points(cohort: Cohort, points: int = 99) -> DataFrame:
     ps = [i / (points + 1) for i in range(1, points + 1)]
     zs = [statistics.NormalDist().inv_cdf(p) for p in ps]
     vals = salary_samples(cohort, ("remote", "onsite"))
-    q = vals.groupBy("sample").agg(F.percentile("value", F.array(*[F.lit(p) for p in ps])).alias("_q"))
+    q = C.salary_counts(vals, "sample", value="value").where(F.col("_v").isNotNull()) \
+        .groupBy("sample").agg(C.counted_quantile(ps).alias("_q"))
     pz = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.array(*[F.lit(z) for z in zs]).alias("z"),
                       F.col("_q").alias("salary"))
     return q.select("sample", F.inline(pz))
@@ -301,10 +302,10 @@ def remote_pay_gap_tests(cohort: Cohort, alpha: float = 0.05) -> DataFrame:
 def platform_salary_quartiles(cohort: Cohort, platforms: Sequence[str] = rules.FOCUS_PLATFORMS) -> DataFrame:
     """min, quartiles, max and IQR of salaries on each named board."""
     s = A.platform_salaries(cohort, platforms).where(F.col("salary_standardized").isNotNull())
-    q = s.groupBy("platform_name").agg(
-        F.min("salary_standardized").alias("min"),
-        F.percentile("salary_standardized", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-        F.max("salary_standardized").alias("max"))
+    q = C.salary_counts(s, "platform_name").groupBy("platform_name").agg(
+        F.min("_v").alias("min"),
+        C.counted_quantile([0.25, 0.5, 0.75]).alias("_q"),
+        F.max("_v").alias("max"))
     return q.select("platform_name", "min", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                     F.col("_q")[2].alias("q3"), "max", (F.col("_q")[2] - F.col("_q")[0]).alias("iqr"))
 
