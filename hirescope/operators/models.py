@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 
 
+# Weight of the L2 penalty of the prediction model, in postings.
+RIDGE = 10.0
+
+
 def posting_features(postings: DataFrame, top_skills: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """posting_id, group columns, feature: the active 0/1 features of each posting.
 
@@ -56,7 +60,7 @@ def normal_equations(features: DataFrame, target: DataFrame, group_cols: Sequenc
         F.sum(F.when(F.col("fi") == F.col("fj"), F.col("y"))).alias("xy"))
 
 
-def _solver(group_cols: Sequence[str]):
+def _solver(group_cols: Sequence[str], ridge: float = 0.0):
     g = list(group_cols)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -70,8 +74,11 @@ def _solver(group_cols: Sequence[str]):
             if fi == fj:
                 xty[idx[fi]] = xy
         # X'X of 0/1 features holds counts, so it is well scaled; lstsq gives the
-        # minimum-norm solution when features are collinear.
-        beta = np.linalg.lstsq(xtx, xty, rcond=1e-10)[0]
+        # minimum-norm solution when features are collinear. A ridge penalty acts
+        # like ``ridge`` extra postings with no effect for every feature but the
+        # intercept, pulling rarely seen features toward the group mean.
+        penalty = np.array([0.0 if n == "intercept" else ridge for n in names])
+        beta = np.linalg.lstsq(xtx + np.diag(penalty), xty, rcond=1e-10)[0]
         n = float(xtx[idx["intercept"], idx["intercept"]]) if "intercept" in idx else 0.0
         out = pd.DataFrame({"feature": names, "coefficient": beta, "n": int(n)})
         for c in g:
@@ -81,15 +88,20 @@ def _solver(group_cols: Sequence[str]):
     return solve
 
 
-def fit_linear_model(features: DataFrame, target: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Group columns, feature, coefficient, n: least-squares coefficients per model group."""
+def fit_linear_model(features: DataFrame, target: DataFrame, group_cols: Sequence[str] = (),
+                     ridge: float = 0.0) -> DataFrame:
+    """Group columns, feature, coefficient, n: least-squares coefficients per model group.
+
+    With ``ridge`` > 0 every coefficient but the intercept is shrunk by an L2
+    penalty of that weight; 0 gives ordinary least squares.
+    """
     g = list(group_cols)
     ne = normal_equations(features, target, g)
     schema = ", ".join([f"`{c}` string" for c in g] + ["feature string", "coefficient double", "n bigint"])
     if g:
-        return ne.groupBy(*g).applyInPandas(_solver(g), schema)
+        return ne.groupBy(*g).applyInPandas(_solver(g, ridge), schema)
     return ne.withColumn("_model", F.lit(0)).groupBy("_model").applyInPandas(
-        lambda pdf: _solver([])(pdf.drop(columns=["_model"])), schema)
+        lambda pdf: _solver([], ridge)(pdf.drop(columns=["_model"])), schema)
 
 
 def predict(features: DataFrame, coefficients: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
@@ -104,8 +116,11 @@ def top_skills_by_group(postings: DataFrame, group_cols: Sequence[str] = (), n:
     g = list(group_cols)
     counts = postings.select(*g, F.explode("skill_required").alias("skill_name")) \
         .groupBy(*g, "skill_name").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy(*g).orderBy(F.col("count").desc(), F.col("skill_name").asc()) if g else \
-        Window.orderBy(F.col("count").desc(), F.col("skill_name").asc())
+    order = [F.col("count").desc(), F.col("skill_name").asc()]
+    if not g:
+        # A distributed top-n: each task keeps its n best, then one merge.
+        return counts.orderBy(*order).limit(n).drop("count")
+    w = Window.partitionBy(*g).orderBy(*order)
     return counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn", "count")
 
 
@@ -135,7 +150,7 @@ def fit_quality(features: DataFrame, target: DataFrame, coefficients: DataFrame,
                         F.sqrt(F.col("sse") / F.col("n")).alias("rmse"))
 
 
-def salary_prediction(candidates: DataFrame, n_skills: int = 10) -> DataFrame:
+def salary_prediction(candidates: DataFrame, n_skills: int = 10, ridge: float = RIDGE) -> DataFrame:
     """Predicted salary for postings lacking one, from a model per role family.
 
     ``candidates`` are typed postings (posting_id, job_main, job_level,
@@ -147,7 +162,8 @@ def salary_prediction(candidates: DataFrame, n_skills: int = 10) -> DataFrame:
     train = candidates.where(F.col("salary_standardized").isNotNull())
     top = top_skills_by_group(train, g, n_skills)
     coef = fit_linear_model(posting_features(train, top, g),
-                            train.select("posting_id", F.col("salary_standardized").cast("double").alias("y")), g)
+                            train.select("posting_id", F.col("salary_standardized").cast("double").alias("y")), g,
+                            ridge)
     todo = candidates.where(F.col("salary_standardized").isNull())
     pred = predict(posting_features(todo, top, g), coef, g)
     return pred.select("posting_id", "job_main", F.col("prediction").alias("predicted_salary"))

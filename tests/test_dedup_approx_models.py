@@ -151,3 +151,30 @@ def test_prediction_covers_unsalaried(spark, sf001):
     pred = jobs.salary_prediction(spark, sf001)
     assert pred.where(F.col("predicted_salary").isNull()).count() == 0
     assert pred.select("posting_id").distinct().count() == pred.count()
+
+
+def test_prediction_held_out_accuracy(spark, sf001):
+    # A fixed fifth of the salaried postings is held out: its salaries are hidden
+    # from the fit and compared with the predictions.
+    from hirescope.operators import cleaning as CL
+    typed = CL.typed_postings(read_raw_postings(spark, sf001), salaried_only=False).where(F.size("errors") == 0)
+    salaried = typed.where(F.col("salary_standardized").isNotNull())
+    held = F.pmod(F.xxhash64("posting_id"), F.lit(5)) == 0
+    truth = salaried.where(held).select("posting_id", "job_main",
+                                        F.col("salary_standardized").cast("double").alias("y"))
+    hidden = salaried.withColumn("salary_standardized",
+                                 F.when(held, F.lit(None)).otherwise(F.col("salary_standardized")))
+    pred = MD.salary_prediction(hidden)
+    means = salaried.where(~held).groupBy("job_main").agg(
+        F.avg(F.col("salary_standardized").cast("double")).alias("m"))
+    joined = truth.join(pred, ["posting_id", "job_main"]).join(means, "job_main")
+    n, model, baseline = joined.agg(
+        F.count(F.lit(1)), F.sqrt(F.avg((F.col("y") - F.col("predicted_salary")) ** 2)),
+        F.sqrt(F.avg((F.col("y") - F.col("m")) ** 2))).first()
+    assert n == truth.join(means, "job_main").count() > 0
+    # The penalised model must not fall far behind the family mean on unseen rows.
+    assert model <= 1.05 * baseline
+    unpenalised = MD.salary_prediction(hidden, ridge=0.0)
+    n0, model0 = truth.join(unpenalised, ["posting_id", "job_main"]).agg(
+        F.count(F.lit(1)), F.sqrt(F.avg((F.col("y") - F.col("predicted_salary")) ** 2))).first()
+    assert n0 == n and model <= model0
