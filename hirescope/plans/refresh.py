@@ -11,6 +11,15 @@ A month can also lose all its rows (its only posting was re-scraped into a
 later month). Overwriting writes no partition for it, so a small manifest,
 ``_live_months`` (one row per table and month), names the months that hold
 current rows; every read goes through it and ignores the rest.
+
+Tables keyed by company, state, level and skill (postings and exact median
+salary per group) are refreshed the same way by group: each keeps a table of
+row counts per (group, salary), bucketed by a hash of the group. A merge
+turns the changed postings into count changes (-1 for the old row, +1 for
+the new one); only the buckets those touch are rewritten, and only their
+groups' counts and medians are recomputed. Every written bucket carries one
+marker row with a null group, so a bucket whose groups all vanish is still
+overwritten; reads skip the marker.
 """
 
 from __future__ import annotations
@@ -24,6 +33,7 @@ from ..operators import analysis as A
 from ..operators import cleaning as CL
 from ..operators import integrity as IN
 from ..operators import merge as M
+from ..functions import columns as C
 
 MONTHLY_ANALYSES = {
     "hiring_trend": A.hiring_trend,
@@ -46,6 +56,88 @@ def _overwrite_months(df: DataFrame, path: str, whole: bool = False) -> None:
 
 _LIVE = "_live_months"
 
+# Group tables: grouping column and whether it is counted over postings or skill mentions.
+GROUP_KEYS = {"company_name": "postings", "state": "postings", "job_level": "postings",
+              "skill_name": "mentions"}
+GROUP_BUCKETS = 16
+
+
+def _group_bucket(col: str):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(GROUP_BUCKETS)).cast("int")
+
+
+def _group_counts(cohort: A.Cohort, key: str, sign: int = 1) -> DataFrame:
+    """key, _v, _n: signed row counts per (group, salary) of the cohort's rows with a group."""
+    rows = (cohort.mentions if GROUP_KEYS[key] == "mentions" else cohort.postings).where(F.col(key).isNotNull())
+    return C.salary_counts(rows, key).withColumn("_n", F.col("_n") * F.lit(sign))
+
+
+def _with_markers(df: DataFrame, key: str, buckets) -> DataFrame:
+    """Add one marker row (null group) per bucket so every listed bucket is written."""
+    spark = df.sparkSession
+    marks = spark.createDataFrame([(int(b),) for b in sorted(buckets)], "bucket int")
+    filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "bucket"]
+    return df.unionByName(marks.select(*filler, "bucket"))
+
+
+def _group_summary(counts: DataFrame, key: str) -> DataFrame:
+    """key, postings, median_sal, bucket: rows and exact median salary per group."""
+    return counts.where(F.col(key).isNotNull()).groupBy(key, "bucket").agg(
+        F.sum("_n").alias("postings"), C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
+
+
+def _overwrite_buckets(df: DataFrame, path: str, whole: bool = False) -> None:
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
+     .partitionBy("bucket").parquet(path))
+
+
+def _write_groups(cohort: A.Cohort, base: str) -> None:
+    """Store the count and summary table of every group key, replacing them whole."""
+    every = range(GROUP_BUCKETS)
+    for key in GROUP_KEYS:
+        counts = _group_counts(cohort, key).withColumn("bucket", _group_bucket(key))
+        _overwrite_buckets(_with_markers(counts, key, every), f"{base}/groups/{key}", whole=True)
+        stored = cohort.postings.sparkSession.read.parquet(f"{base}/groups/{key}")
+        _overwrite_buckets(_with_markers(_group_summary(stored, key), key, every), f"{base}/by_{key}", whole=True)
+
+
+def _refresh_groups(old: A.Cohort, new: A.Cohort, base: str) -> dict[str, list[int]]:
+    """Apply the count changes of a merge; returns the rewritten buckets per group key."""
+    spark = new.postings.sparkSession
+    done = {}
+    for key in GROUP_KEYS:
+        delta = (_group_counts(old, key, -1).unionByName(_group_counts(new, key, 1))
+                 .groupBy(key, "_v").agg(F.sum("_n").alias("_n"))
+                 .withColumn("bucket", _group_bucket(key)))
+        # At most GROUP_BUCKETS values.
+        touched = sorted(r[0] for r in delta.select("bucket").distinct().collect())
+        if not touched:
+            continue
+        path = f"{base}/groups/{key}"
+        current = spark.read.parquet(path).where(F.col("bucket").isin(touched) & F.col(key).isNotNull())
+        merged = (current.unionByName(delta).groupBy(key, "_v", "bucket").agg(F.sum("_n").alias("_n"))
+                  .where(F.col("_n") != 0))
+        staging = f"{base}/_group_staging/{uuid.uuid4().hex}"
+        _with_markers(merged, key, touched).write.parquet(staging)
+        fresh = spark.read.parquet(staging)
+        _overwrite_buckets(fresh, path)
+        _overwrite_buckets(_with_markers(_group_summary(fresh, key), key, touched), f"{base}/by_{key}")
+        done[key] = touched
+    return done
+
+
+def group_table(spark: SparkSession, root: str, key: str) -> DataFrame:
+    """key, postings, median_sal: a stored group summary, without markers or buckets."""
+    return (spark.read.parquet(f"{root.rstrip('/')}/by_{key}").where(F.col(key).isNotNull())
+            .select(key, F.col("postings").cast("bigint").alias("postings"), "median_sal"))
+
+
+def group_summary(cohort: A.Cohort, key: str) -> DataFrame:
+    """key, postings, median_sal computed directly from a cohort (what the stored tables hold)."""
+    counts = _group_counts(cohort, key).withColumn("bucket", F.lit(0))
+    return _group_summary(counts, key).select(key, F.col("postings").cast("bigint").alias("postings"),
+                                              "median_sal")
+
 
 def _months_of(df: DataFrame) -> set[str]:
     # One key per calendar month: a bounded set.
@@ -95,6 +187,7 @@ def build_monthly_tables(clean: DataFrame, root: str) -> None:
     live = _write_monthly(stored.drop("month_key"), base, whole=True)
     live["clean"] = _months_of(stored)
     _write_live(spark, base, live)
+    _write_groups(A.cohort_from_clean(stored.drop("month_key")), base)
 
 
 def monthly_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -107,8 +200,9 @@ def refresh_after_merge(root: str, posting_table: str, records: DataFrame, taked
                         buckets: int = 64) -> DataFrame:
     """Merge ``records`` into the posting table and rebuild only the affected months.
 
-    Returns table_name, month_key, rows for every rebuilt (table, month); a
-    month left without rows reports 0.
+    Returns table_name, part, rows for every rebuilt part: a month key
+    (``yyyy-MM``) of a monthly table, where a month left without rows reports
+    0, or ``bucket=<n>`` of a group table with its number of groups.
     """
     spark = records.sparkSession
     base = root.rstrip("/")
@@ -123,7 +217,9 @@ def refresh_after_merge(root: str, posting_table: str, records: DataFrame, taked
     # The affected months are used as literals so the stored tables are pruned to them.
     months = sorted(_months_of(old_rows.select("month_key").union(new_clean.select("month_key"))))
     if not months:
-        return spark.createDataFrame([], "table_name string, month_key string, rows bigint")
+        return spark.createDataFrame([], "table_name string, part string, rows bigint")
+    groups = _refresh_groups(A.cohort_from_clean(old_rows.drop("month_key")),
+                             A.cohort_from_clean(new_clean.drop("month_key")), base)
     kept = stored.where(F.col("month_key").isin(months)).join(changed_ids, "posting_id", "left_anti")
     rebuilt = kept.unionByName(new_clean.where(F.col("month_key").isin(months)))
     staging = f"{base}/_clean_staging/{uuid.uuid4().hex}"
@@ -144,7 +240,12 @@ def refresh_after_merge(root: str, posting_table: str, records: DataFrame, taked
     emptied = [(name, m, 0) for name in MONTHLY_ANALYSES for m in months if m not in written[name]]
     if emptied:
         parts.append(spark.createDataFrame(emptied, "table_name string, month_key string, rows bigint"))
+    for key, touched in groups.items():
+        t = spark.read.parquet(f"{base}/by_{key}").where(F.col("bucket").isin(touched) & F.col(key).isNotNull())
+        parts.append(t.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(f"by_{key}").alias("table_name"),
+            F.concat(F.lit("bucket="), F.col("bucket").cast("string")).alias("month_key"), "rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.withColumnRenamed("month_key", "part")

@@ -149,3 +149,29 @@ def test_refresh_drops_a_month_left_empty(spark, scratch):
     for name, fn in RF.MONTHLY_ANALYSES.items():
         stored = RF.monthly_table(spark, f"{scratch}/tables", name).select(*fn(full).columns)
         assert sorted(rows_of(stored), key=repr) == sorted(rows_of(fn(full)), key=repr), name
+
+
+def test_refresh_group_tables_match_full_rebuild(spark, sf001, scratch):
+    from hirescope.operators import analysis as A
+    from hirescope.operators import cleaning as CL
+    from hirescope.operators import integrity as IN
+    from hirescope.plans import refresh as RF
+    raw = read_raw_postings(spark, sf001)
+    take = spark.read.parquet(f"{sf001}/takedowns.parquet")
+    RF.build_monthly_tables(IN.apply_takedowns(CL.clean_postings(raw), take), f"{scratch}/tables")
+    first = A.cohort_from_clean(IN.apply_takedowns(CL.clean_postings(raw), take))
+    for key in RF.GROUP_KEYS:
+        got = RF.group_table(spark, f"{scratch}/tables", key)
+        assert sorted(rows_of(got), key=repr) == sorted(rows_of(RF.group_summary(first, key)), key=repr), key
+    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings", buckets=8)
+    records = DV.delivered_records(read_scrape_files(spark, sf001))
+    log = RF.refresh_after_merge(f"{scratch}/tables", f"{scratch}/postings", records, take, buckets=8)
+    assert log.where(F.col("table_name").startswith("by_")).count() > 0
+    merged = jobs.merge_scrape_deliveries(spark, sf001).drop("source_file")
+    full = A.cohort_from_clean(IN.apply_takedowns(CL.clean_postings(merged), take))
+    for key in RF.GROUP_KEYS:
+        got = RF.group_table(spark, f"{scratch}/tables", key)
+        assert sorted(rows_of(got), key=repr) == sorted(rows_of(RF.group_summary(full, key)), key=repr), key
+    companies = {r[0]: r[1] for r in rows_of(A.salary_by_company(full))}
+    stored = {r[0]: r[2] for r in rows_of(RF.group_table(spark, f"{scratch}/tables", "company_name"))}
+    assert stored == companies
