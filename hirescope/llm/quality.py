@@ -106,9 +106,11 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = TRA
     docs: doc_id, text. labels: doc_id, quality (1 good, 0 bad; null rows are left out).
     Only the fixed-width feature vectors of the sample reach the driver.
     """
+    # Bounded by per_class, so the texts need no shuffle.
     drawn = balanced_sample(labels.select("doc_id", "quality").where("quality in (0, 1)"),
                             "doc_id", "quality", per_class)
-    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")).join(drawn, "doc_id")
+    rows = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")) \
+        .join(F.broadcast(drawn), "doc_id")
     rows = rows.select("text", "quality", (unit_hash("doc_id", seed=7) < 0.2).alias("held_out"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
