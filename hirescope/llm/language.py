@@ -67,25 +67,29 @@ class LanguageModel:
         return (x @ self.weights) / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
 
 
-def fit(x: np.ndarray, names: np.ndarray, landmarks: int = LANDMARKS, ridge: float = 1e-3) -> LanguageModel:
-    """x: one presence row per text, shuffled; names: their languages."""
+def _unit(bits: np.ndarray) -> np.ndarray:
+    """Presence vectors of length 1 from packed bits."""
+    x = np.unpackbits(bits, axis=1).astype(np.float32)
+    return x / np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))
+
+
+def fit(bits: np.ndarray, names: np.ndarray, landmarks: int = LANDMARKS, ridge: float = 1e-3) -> LanguageModel:
+    """bits: one packed presence row per text, shuffled; names: their languages."""
     classes = sorted(set(names))
-    unit = x.astype(np.float32)
-    unit /= np.sqrt(np.maximum(unit.sum(1, keepdims=True), 1))
     # Landmarks take turns over the languages, so that a rare language has some.
     turn = np.empty(len(names), dtype=np.int64)
     for c in classes:
         own = np.flatnonzero(names == c)
         turn[own] = np.arange(len(own))
-    marks = unit[np.argsort(turn, kind="stable")[:landmarks]]
+    marks = _unit(bits[np.argsort(turn, kind="stable")[:landmarks]])
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     root = vectors / np.sqrt(np.maximum(values, 1e-6))
-    z = (unit @ marks.T) @ root
+    z = np.concatenate([_unit(bits[i:i + BATCH]) @ marks.T for i in range(0, len(bits), BATCH)]) @ root
     y = np.where(names[:, None] == np.array(classes), 1.0, -1.0)
     # Languages weigh the same however many texts were drawn.
     share = 1 / np.array([np.count_nonzero(names == n) for n in names])[:, None]
     beta = np.linalg.solve((z * share).T @ z + ridge * np.eye(z.shape[1]), (z * share).T @ y)
-    return LanguageModel(classes, (marks.T @ (root @ beta)).astype(np.float32))
+    return LanguageModel(classes, (marks.T @ (root @ beta).astype(np.float32)))
 
 
 def train_language_model(docs: DataFrame, per_language: int = TRAIN_PER_LANGUAGE) -> LanguageModel | None:
@@ -106,8 +110,7 @@ def train_language_model(docs: DataFrame, per_language: int = TRAIN_PER_LANGUAGE
     if not len(got):
         return None
     got = got.sort_values("doc_id")
-    x = np.stack([np.unpackbits(np.frombuffer(b, dtype=np.uint8)) for b in got.bits])
-    return fit(x, got.lang.to_numpy())
+    return fit(np.stack([np.frombuffer(b, dtype=np.uint8) for b in got.bits]), got.lang.to_numpy())
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
