@@ -9,8 +9,8 @@ last pieces of one group.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
+import json
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,40 +20,39 @@ from pyspark.sql import functions as F
 #: Documents in one group on average, and at most that many last pieces are placed together.
 GROUP_DOCUMENTS = 2000
 GROUP_MOST = 4 * GROUP_DOCUMENTS
-CACHED_WORDS = 400_000
 TEXTS_AT_ONCE = 32
 
-# Byte-level vocabularies never join characters across these borders: a word takes one
-# space before it, and of a run of white space only the last space belongs to the next word.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+#: How byte-level vocabularies split a text before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 _NAMES = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
 
-class WordTokenizer:
-    """Token ids of whole texts; each distinct word goes through the tokenizer once.
+def byte_ranks(definition: str) -> dict[bytes, int]:
+    """The ids of a byte-level vocabulary file (JSON) by their bytes, without special tokens.
 
-    definition: the JSON text of a byte-level vocabulary file of the ``tokenizers`` library.
+    Such files write a byte as the character of its number if that is printable
+    and no space, and the others in order as the characters from number 256 on.
     """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [i for i in range(256) if i not in set(printable)]
+    byte = {chr(i): i for i in printable} | {chr(256 + n): i for n, i in enumerate(others)}
+    parsed = json.loads(definition)
+    special = {t["content"] for t in parsed.get("added_tokens", ())}
+    return {bytes(byte[c] for c in token): i for token, i in parsed["model"]["vocab"].items() if token not in special}
 
-    def __init__(self, definition: str):
-        from tokenizers import Tokenizer
 
-        self._encoder = Tokenizer.from_str(definition)
-        self._encoder.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
+def text_encoder(definition: str) -> Callable[[str | None], bytes]:
+    """From a text to its token ids, as little-endian unsigned 32-bit numbers.
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        """Per text, its ids as little-endian unsigned 32-bit numbers."""
-        words = [_WORDS.findall(t) for t in texts]
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        new = list(set().union(*words).difference(self._known))
-        for word, code in zip(new, self._encoder.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(code.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self._known.__getitem__, w)) for w in words]
+    definition: the JSON text of a byte-level vocabulary file whose ids follow
+    the order of its merges. The names of special tokens are ordinary text.
+    """
+    import tiktoken
+
+    encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=byte_ranks(definition), special_tokens={})
+    return lambda text: np.array(encoding.encode_ordinary(text or ""), dtype="<u4").tobytes()
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +90,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, length: int = 1024, end
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, group, sequences, rest = WordTokenizer(tokenizer_json), None, 0, []
+        encode, group, sequences, rest = text_encoder(tokenizer_json), None, 0, []
 
         def placed() -> Iterator[pa.RecordBatch]:
             nonlocal sequences
@@ -108,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, length: int = 1024, end
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 keys, groups, texts = (c.to_pylist() for c in part.columns)
                 rows = []
-                for doc_id, own, ids in zip(keys, groups, tokenizer.encode(t or "" for t in texts)):
+                for doc_id, own, ids in zip(keys, groups, map(encode, texts)):
                     if rest and (own != group or len(rest) >= GROUP_MOST):
                         yield from placed()
                     if own != group:
