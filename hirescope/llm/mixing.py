@@ -123,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     ahead = F.sum("slots").over(Window.orderBy("source_no").rowsBetween(Window.unboundedPreceding, 0)) - F.col("slots")
     every = F.sum("slots").over(Window.partitionBy())
     lots = targets.select("source_no", "blocks", "slots", ahead.alias("ahead"), every.alias("every")).where("slots > 0") \
-        .withColumn("lot", F.explode(F.expr(f"sequence(0L, (slots - 1) div {SHARD_BLOCKS})"))).repartition("source_no", "lot")
+        .withColumn("lot", F.explode(F.expr(f"sequence(0L, (slots - 1) div {SHARD_BLOCKS})"))).repartition(buckets, "source_no", "lot")
     slots = lots.withColumn("i", F.explode(F.expr(
         f"sequence(lot * {SHARD_BLOCKS}, least(slots, (lot + 1) * {SHARD_BLOCKS}) - 1)")))
     place = permuted(F.col("ahead") + F.col("i"), F.col("every"), F.lit("slots"))
@@ -140,7 +140,8 @@ def mix_sources(docs: DataFrame, weights: tuple = WEIGHTS, share: float = SHARE,
     start = F.greatest(F.col("block") * size - F.col("first"), F.lit(0))
     end = F.least((F.col("block") + 1) * size - F.col("first"), F.col("size"))
     parts = parts.select("source_no", "block", "first", start.alias("start"), (end - start).alias("length"))
-    return Mix(documents, slots.join(parts, ["source_no", "block"]))
+    # Both sides grow with the input, whatever their estimated sizes are.
+    return Mix(documents, slots.hint("merge").join(parts, ["source_no", "block"]))
 
 
 def taken_words(mix: Mix) -> DataFrame:
