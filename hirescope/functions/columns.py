@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from . import rules
 
 # A timestamp as the scraper writes it: date, one space, time, optional fraction.
-TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
+TIMESTAMP_TEXT = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?\z"
 # A decimal number: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # A list of quoted tokens: '[' then quoted elements separated by commas, then ']'.
-_ELEMENT = r"""('[^']*'|"[^"]*")"""
-TOKEN_LIST_TEXT = r"^\[(" + _ELEMENT + r"( *, *" + _ELEMENT + r")*)?\]$"
+# Possessive repeats keep the matcher's stack flat, however long the list is.
+_ELEMENT = r"""(?:'[^']*+'|"[^"]*+")"""
+TOKEN_LIST_TEXT = r"\A\[(?:" + _ELEMENT + r"(?: *, *" + _ELEMENT + r")*+)?\]\z"
 
 
 def _keyword_match(lowered: Column, keywords: Iterable[str]) -> Column:
@@ -81,7 +82,8 @@ def parse_token_list(text: Column) -> Column:
 
 def parse_scrape_time(text: Column) -> Column:
     """Scrape time text to timestamp_ntz; null when it is not in the scraper's format."""
-    return F.when(text.rlike(TIMESTAMP_TEXT), text.try_cast("timestamp_ntz"))
+    # Microseconds are kept; further digits are cut off.
+    return F.when(text.rlike(TIMESTAMP_TEXT), F.substring(text, 1, 26).try_cast("timestamp_ntz"))
 
 
 def parse_flag(text: Column) -> Column:

@@ -65,6 +65,13 @@ def f_cdf(f: float, df1: float, df2: float) -> float:
     return incomplete_beta(df1 / 2.0, df2 / 2.0, df1 * f / (df1 * f + df2))
 
 
+def f_upper_tail(f: float, df1: float, df2: float) -> float:
+    """P(F > f), exact also where it is far smaller than the rounding of 1 - P(F <= f)."""
+    if f <= 0:
+        return 1.0
+    return incomplete_beta(df2 / 2.0, df1 / 2.0, df2 / (df1 * f + df2))
+
+
 def _bisect(cdf, target: float, lo: float, hi: float) -> float:
     while cdf(hi) < target:
         hi *= 2.0

@@ -104,7 +104,10 @@ def clean_postings(raw: DataFrame, rule_table=rules.JOB_FAMILY_RULES,
                    level_rules=rules.JOB_LEVEL_RULES) -> DataFrame:
     """The clean analysis table: salaried postings whose typed fields all parse."""
     typed = typed_postings(raw, rule_table, level_rules)
-    return typed.where(F.size("errors") == 0).select(*CLEAN_COLUMNS)
+    # The same rows as those without errors, as plain conditions inside generated code.
+    parsed = F.col("work_from_home").isNotNull() & F.col("date_time").isNotNull() \
+        & (F.col("salary_standardized").isNotNull() | F.col("salary_standardized_text").isNull())
+    return typed.where(parsed).select(*CLEAN_COLUMNS)
 
 
 def quarantined_postings(raw: DataFrame) -> DataFrame:

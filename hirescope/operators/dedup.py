@@ -27,7 +27,7 @@ def latest_job_versions(raw: DataFrame) -> DataFrame:
         .alias("posting_id"),
         F.count(F.lit(1)).alias("times_seen"),
         F.min("_ts").alias("first_seen"), F.max("_ts").alias("last_seen"),
-        F.count_distinct("via").alias("boards"))
+        F.count_distinct(F.when(F.col("_ts").isNotNull(), F.col("via"))).alias("boards"))
 
 
 def posting_links(raw: DataFrame) -> DataFrame:

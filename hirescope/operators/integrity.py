@@ -113,15 +113,19 @@ def apply_takedowns(clean: DataFrame, takedowns: DataFrame) -> DataFrame:
 
 def takedown_log(clean: DataFrame, takedowns: DataFrame) -> DataFrame:
     """Each request with the number of clean postings it names."""
-    by_post = (takedowns.where(F.col("posting_id").isNotNull()).select("takedown_id", "posting_id")
-               .join(clean.select("posting_id", F.lit(1).alias("_hit")), "posting_id", "left")
-               .groupBy("takedown_id").agg(F.count("_hit").alias("postings_removed")))
+    requests = takedowns.select("takedown_id", "posting_id", "company_name").distinct()
+    # A posting of the company that the same request names is counted with the company.
+    own = clean.select("posting_id", F.col("company_name").alias("_company"))
+    by_post = (requests.where(F.col("posting_id").isNotNull()).join(own, "posting_id")
+               .where(F.col("company_name").isNull() | ~F.col("_company").eqNullSafe(F.col("company_name")))
+               .groupBy("takedown_id").agg(F.count(F.lit(1)).alias("postings_removed")))
     company_counts = clean.where(F.col("company_name").isNotNull()).groupBy("company_name") \
         .agg(F.count(F.lit(1)).alias("_n"))
-    by_company = (takedowns.where(F.col("company_name").isNotNull()).select("takedown_id", "company_name")
+    by_company = (requests.where(F.col("company_name").isNotNull()).select("takedown_id", "company_name")
                   .join(company_counts, "company_name", "left")
                   .select("takedown_id", F.coalesce("_n", F.lit(0)).alias("postings_removed")))
-    return takedowns.join(by_post.unionByName(by_company), "takedown_id", "left").select(
+    removed = by_post.unionByName(by_company).groupBy("takedown_id").agg(F.sum("postings_removed").alias("postings_removed"))
+    return takedowns.join(removed, "takedown_id", "left").select(
         "takedown_id", "posting_id", "company_name", "requested_at", "reason",
         F.coalesce("postings_removed", F.lit(0)).cast("bigint").alias("postings_removed"))
 

@@ -63,8 +63,11 @@ def posting_bucket(buckets: int):
 
 
 def as_posting_table(raw: DataFrame) -> DataFrame:
-    """Bulk rows in the stored layout: 27 columns plus their delivery position."""
-    return raw.select(*RAW_COLUMNS, F.lit(None).cast("string").alias("source_file"),
+    """Bulk rows in the stored layout: 27 columns plus their delivery position.
+
+    Rows whose scrape time does not parse cannot compete and are left out, as in a merge.
+    """
+    return raw.where(C.parse_scrape_time(F.col("date_time")).isNotNull()).select(*RAW_COLUMNS, F.lit(None).cast("string").alias("source_file"),
                       F.lit(None).cast("timestamp_ntz").alias("source_delivered_at"),
                       F.lit(None).cast("bigint").alias("source_record"))
 

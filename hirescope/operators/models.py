@@ -134,7 +134,13 @@ def salary_regression(cohort_postings: DataFrame, n_skills: int = 10) -> DataFra
     top = top_skills_by_group(cohort_postings, (), n_skills)
     feats = posting_features(rows, top)
     target = rows.select("posting_id", F.col("salary_standardized").cast("double").alias("y"))
-    return fit_linear_model(feats, target)
+    fitted = fit_linear_model(feats, target)
+    # A top skill or remote status that no salaried posting has is listed too, without effect.
+    remote = rows.agg(F.count(F.lit(1))).select(F.lit("remote").alias("feature"))
+    listed = remote.unionByName(top.select(F.concat(F.lit("skill:"), F.col("skill_name")).alias("feature")))
+    unused = listed.join(fitted, "feature", "left_anti").select(
+        "feature", F.lit(0.0).alias("coefficient"), F.coalesce(rows.select(F.count(F.lit(1))).scalar(), F.lit(0)).alias("n"))
+    return fitted.unionByName(unused)
 
 
 def fit_quality(features: DataFrame, target: DataFrame, coefficients: DataFrame,
@@ -146,7 +152,7 @@ def fit_quality(features: DataFrame, target: DataFrame, coefficients: DataFrame,
     stats = pred.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"), F.sum(resid * resid).alias("sse"),
         F.var_pop("y").alias("_vy"))
-    return stats.select(*g, "n", (1 - F.col("sse") / (F.col("n") * F.col("_vy"))).alias("r2"),
+    return stats.select(*g, "n", (1 - F.try_divide(F.col("sse"), F.col("n") * F.col("_vy"))).alias("r2"),
                         F.sqrt(F.col("sse") / F.col("n")).alias("rmse"))
 
 

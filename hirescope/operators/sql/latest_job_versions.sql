@@ -12,6 +12,6 @@ latest AS (
 )
 SELECT g.job_id, l.posting_id, g.times_seen, g.first_seen, g.last_seen, g.boards
 FROM (SELECT job_id, CAST(count(*) AS BIGINT) AS times_seen, min(ts) AS first_seen, max(ts) AS last_seen,
-             CAST(count(DISTINCT via) AS BIGINT) AS boards
+             CAST(count(DISTINCT CASE WHEN ts IS NOT NULL THEN via END) AS BIGINT) AS boards
       FROM p GROUP BY job_id) g
 LEFT JOIN latest l USING (job_id)

@@ -23,8 +23,8 @@ from .analysis import Cohort
 
 
 def share_of_total(counts: DataFrame, count_col: str = "count") -> DataFrame:
-    """Add share: each row's count over the sum of all rows (a small result)."""
-    return counts.withColumn("share", F.col(count_col) / F.sum(count_col).over(Window.partitionBy()))
+    """Add share: each row's count over the sum of all rows, which is added up by all tasks."""
+    return counts.withColumn("share", F.col(count_col) / counts.select(F.sum(count_col)).scalar())
 
 
 def share_within_group(counts: DataFrame, by: Sequence[str], count_col: str = "count") -> DataFrame:
@@ -264,8 +264,7 @@ def _test_rows(batches, alpha: float):
         for r in pdf.itertuples(index=False):
             f, d1, d2 = r.f_stat, r.n_remote - 1, r.n_onsite - 1
             if f is not None and not pd.isna(f) and d1 > 0 and d2 > 0:
-                cdf = D.f_cdf(f, d1, d2)
-                p = min(cdf, 1.0 - cdf)
+                p = min(D.f_cdf(f, d1, d2), D.f_upper_tail(f, d1, d2))
                 rows.append(("f", 1, f, d1, d2, p, D.f_quantile(1 - alpha, d1, d2), p < alpha))
             else:
                 rows.append(("f", 1, None, d1, d2, None, None, None))

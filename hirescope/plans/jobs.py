@@ -21,6 +21,7 @@ from ..operators import integrity as IN
 from ..operators import merge as MG
 from ..operators import models as MD
 from ..operators import summaries as S
+from ..schemas import RAW_COLUMNS
 from ..session import scratch_path
 from ..sources import delivered as DV
 from ..sources import snapshot as SN
@@ -34,6 +35,12 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.clean_postings(read_raw_postings(spark, data_dir))
 
 
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Write a table and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cohort(spark: SparkSession, data_dir: str) -> A.Cohort:
     return A.cohort_from_clean(clean(spark, data_dir))
 
@@ -89,7 +96,9 @@ def cast_posting_types(spark, data_dir):
 
 
 def clean_postings(spark, data_dir):
-    return clean(spark, data_dir)
+    """Store the clean table and the quarantine; returns the clean table."""
+    run = scratch_path(spark, "clean")
+    return CL.write_clean_tables(read_raw_postings(spark, data_dir), f"{run}/clean", f"{run}/quarantine")
 
 
 def clean_quality_report(spark, data_dir):
@@ -364,7 +373,9 @@ def level_state_matrix(spark, data_dir):
 # --- deliveries, integrity and takedowns ---------------------------------------------------
 
 def ingest_scrape_files(spark, data_dir):
-    return DV.ingest_scrape_files(read_scrape_files(spark, data_dir))
+    """Land the delivered files, then return all landed records."""
+    landed = DV.land_scrape_files(read_scrape_files(spark, data_dir), scratch_path(spark, "landing"))
+    return landed.select("file_name", *RAW_COLUMNS)
 
 
 def merged_postings(spark, data_dir) -> DataFrame:
@@ -377,7 +388,13 @@ def merge_scrape_deliveries(spark, data_dir):
 
 
 def apply_takedowns(spark, data_dir):
-    return IN.apply_takedowns(clean(spark, data_dir), read_takedowns(spark, data_dir))
+    """Postings left after takedowns; the request log and the remaining skill links are stored beside them."""
+    run, requests = scratch_path(spark, "takedowns"), read_takedowns(spark, data_dir)
+    before = clean(spark, data_dir)
+    stored(IN.takedown_log(before, requests), f"{run}/log")
+    left = IN.apply_takedowns(before, requests)
+    stored(ST.bridge_posting_skill(left, ST.dim_skill(before)), f"{run}/posting_skill")
+    return left
 
 
 def check_primary_keys(spark, data_dir):
@@ -404,7 +421,7 @@ def snapshot_postings(spark, data_dir):
 def extend_company_keys(spark, data_dir):
     existing = ST.dim_company(clean(spark, data_dir))
     merged_clean = CL.clean_postings(merged_postings(spark, data_dir).drop("source_file"))
-    return MG.extend_company_keys(existing, merged_clean)
+    return stored(MG.extend_company_keys(existing, merged_clean), scratch_path(spark, "companies"))
 
 
 def publish_analysis_tables(spark, data_dir):
@@ -439,7 +456,9 @@ def approx_top_skills(spark, data_dir):
 # --- models --------------------------------------------------------------------------------
 
 def salary_regression(spark, data_dir):
-    return MD.salary_regression(A.data_analyst_cohort(clean(spark, data_dir)))
+    """Fit the model and store its coefficients."""
+    fitted = MD.salary_regression(A.data_analyst_cohort(clean(spark, data_dir)))
+    return stored(fitted, scratch_path(spark, "salary-model"))
 
 
 def salary_prediction(spark, data_dir):

@@ -11,7 +11,7 @@ them. Parsing runs in ``mapInPandas`` with Python's ``csv`` module, whose
 from __future__ import annotations
 
 import csv
-import io
+import itertools
 import re
 
 import pandas as pd
@@ -25,6 +25,7 @@ PARSED_SCHEMA = (
     "field_count int, record_text string, "
     + ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
 )
+ROWS_AT_ONCE = 2000
 _LINE = re.compile(r"[^\n]*\n|[^\n]+$")
 
 
@@ -44,44 +45,45 @@ def _records(content: str):
         except StopIteration:
             return
         except csv.Error:
+            # The reader starts afresh with the next line, so only this record is lost to it.
             yield None, "".join(consumed)
             consumed.clear()
-            return
+            continue
         yield fields, "".join(consumed)
         consumed.clear()
 
 
-def _parse_file(name: str, delivered, content: str | None) -> list[tuple]:
-    out: list[tuple] = []
+def _parse_file(name: str, delivered, content: str | None):
+    """Yield one row per record; only malformed ones carry their text."""
     if content is None:
-        return out
+        return
     header = None
     order = None
     n = len(RAW_COLUMNS)
     for i, (fields, text) in enumerate(_records(content)):
         if header is None:
             header = fields or []
-            if sorted(header) == sorted(RAW_COLUMNS):
+            if len(header) == n and set(header) == set(RAW_COLUMNS):
                 order = [header.index(c) for c in RAW_COLUMNS]
             continue
         ok = fields is not None and order is not None and len(fields) == n
         values = [fields[j] for j in order] if ok else [None] * n
-        out.append((name, delivered, i, ok, -1 if fields is None else len(fields), text, *values))
-    return out
+        yield (name, delivered, i, ok, -1 if fields is None else len(fields), None if ok else text, *values)
 
 
 def _parse_batches(batches):
     cols = ["file_name", "delivered_at", "record_no", "well_formed", "field_count", "record_text",
             *RAW_COLUMNS]
+    csv.field_size_limit(2**31 - 1)  # as long as a column value can be
     for pdf in batches:
         for name, delivered, content in zip(pdf["file_name"], pdf["delivered_at"], pdf["content"]):
-            rows = _parse_file(name, delivered, content)
-            if rows:
+            records = _parse_file(name, delivered, content)
+            while rows := list(itertools.islice(records, ROWS_AT_ONCE)):
                 yield pd.DataFrame(rows, columns=cols)
 
 
 def parse_delivered_files(files: DataFrame) -> DataFrame:
-    """Every record of every file, flagged well-formed or not, with its raw text."""
+    """Every record of every file, flagged well-formed or not; malformed ones keep their raw text."""
     return files.select("file_name", "delivered_at", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 

@@ -87,7 +87,7 @@ def test_latest_job_versions(spark, sf001):
         ok = g.dropna(subset=["ts"]).sort_values(["ts", "posting_id"])
         row = got[job]
         assert row[1] == (ok["posting_id"].iloc[-1] if len(ok) else None)
-        assert row[2] == len(g) and row[5] == g["via"].dropna().nunique()
+        assert row[2] == len(g) and row[5] == ok["via"].dropna().nunique()
 
 
 def test_approx_quantiles_rank_error(spark, sf001):
