@@ -109,8 +109,10 @@ def set_keys(items: np.ndarray, percent: int) -> np.ndarray:
         first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
         sizes = np.diff(np.append(first, len(place)))
         total, named = np.add.reduceat(spread, first), mix(place[first] + np.uint64(band << 32))
-        solid = sizes > 1
-        if count - np.count_nonzero(solid) <= spare:
+        # Sets that are similar to a smaller one than the band's largest differ less, so fewer segments do.
+        needed = count if band < own else allowed_difference(len(items) + 100 * len(items) // percent, percent) + 1 + spare
+        solid = (sizes > 1) & (place[first] < needed)
+        if needed - np.count_nonzero(solid) <= spare:
             out.append(mix(total[solid] ^ named[solid]))
             continue
         out.append(mix(total ^ named))
@@ -119,7 +121,8 @@ def set_keys(items: np.ndarray, percent: int) -> np.ndarray:
         if 4 * (count - len(first)) >= count + 1:  # a short text, most of whose segments are empty
             empty = np.setdiff1d(np.arange(count, dtype=np.uint64), place)
             out.append(mix(mix(empty + np.uint64(band << 32))))
-    return np.unique(np.concatenate(out)) if out else np.empty(0, dtype=np.uint64)
+    # 48 bits: a rare clash of keys only adds a comparison, and shorter keys are cheaper to shuffle.
+    return np.unique(np.concatenate(out)) >> np.uint64(16) if out else np.empty(0, dtype=np.uint64)
 
 
 # --- comparisons -------------------------------------------------------------------------
@@ -269,8 +272,7 @@ def drop_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFram
 
     Of repeated rows with the same doc_id and text, one stays.
     """
-    kept = similar_groups(docs, words, percent).where("doc_id <=> component_id") \
-        .select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_text"))
-    return rows.join(kept, F.col("_id").eqNullSafe(F.col("_doc")) & (F.col("_text") == F.col("_hash"))) \
-        .dropDuplicates(["_id", "_text"]).select("row.*")
+    kept = similar_groups(docs, words, percent).where("doc_id <=> component_id").select(F.xxhash64("doc_id", "text_hash").alias("_key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("doc_id", F.xxhash64("text")).alias("_key"))
+    # One key for both steps, so the texts are shuffled once.
+    return rows.join(kept, "_key").dropDuplicates(["_key"]).select("row.*")
