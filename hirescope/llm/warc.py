@@ -197,7 +197,9 @@ def read_archives(archives: DataFrame, root: str, range_bytes: int = RANGE_BYTES
                     yield batch_of(rows)
 
     ranges = archives.select("path", "size", F.explode(F.expr(f"sequence(0L, size - 1, {range_bytes}L)")).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(read, RECORDS)
+    # A stated number of tasks, as ranges look too small to be worth one each.
+    count = archives.agg(F.sum(F.ceil(F.col("size") / F.lit(range_bytes)))).first()[0] or 1
+    return ranges.repartition(int(count), "path", "start").mapInArrow(read, RECORDS)
 
 
 def archive_folder(spark: SparkSession, root: str) -> str:
