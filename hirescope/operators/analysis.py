@@ -35,11 +35,13 @@ class Cohort:
 
     ``postings`` has :data:`POSTING_COLUMNS`; ``mentions`` has one row per skill
     mention with posting_id, skill_name, salary_standardized, job_level, year
-    and month.
+    and month. ``skill_counts`` has posting_id, skill_count and salary of the
+    postings with any mention, where these are known without counting.
     """
 
     postings: DataFrame
     mentions: DataFrame
+    skill_counts: DataFrame | None = None
 
 
 def _year_filter(ts, years: Sequence[int] | None):
@@ -86,7 +88,9 @@ def cohort_from_clean(clean: DataFrame, family: str = rules.DEFAULT_FAMILY,
     postings = _decorate(base)
     mentions = _mention_rows(base.withColumn("year", F.year("date_time"))
                              .withColumn("month", F.month("date_time")))
-    return Cohort(postings, mentions)
+    counts = base.select("posting_id", F.size("skill_required").cast("bigint").alias("skill_count"),
+                         F.col("salary_standardized").alias("salary")).where(F.col("skill_count") > 0)
+    return Cohort(postings, mentions, counts)
 
 
 def cohort_from_star(star: Star, family: str = rules.DEFAULT_FAMILY,
@@ -196,6 +200,8 @@ def salary_by_skill(cohort: Cohort, n: int = 10) -> DataFrame:
 
 def postings_skill_counts(cohort: Cohort) -> DataFrame:
     """Per posting with any mention: its number of mentions and its salary."""
+    if cohort.skill_counts is not None:
+        return cohort.skill_counts
     return cohort.mentions.groupBy("posting_id").agg(
         F.count(F.lit(1)).alias("skill_count"), F.max("salary_standardized").alias("salary"))
 

@@ -9,13 +9,12 @@ over an ordering struct, which combines map-side; no window sort is needed.
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..schemas import RAW_COLUMNS
+from ..sources.versions import VersionedTables
 from .star import number_values
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
@@ -25,96 +24,87 @@ def _micros(ts_col: str):
     return F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, {ts_col})")
 
 
-def merge_candidates(raw: DataFrame, records: DataFrame) -> DataFrame:
-    """Bulk rows and delivered records with their delivery order and parsed time.
+def as_posting_table(raw: DataFrame) -> DataFrame:
+    """Bulk rows in the stored layout: 27 columns, delivery position, and the commit that last changed the row.
 
-    ``records`` has file_name, delivered_at, record_no and the 27 text columns.
+    Rows whose scrape time does not parse cannot compete and are left out, as in a merge.
     """
-    bulk = raw.select(*RAW_COLUMNS, F.lit(None).cast("string").alias("source_file"),
-                      F.lit(0).alias("_from_file"), F.lit(None).cast("timestamp_ntz").alias("_delivered"),
-                      F.lit(None).cast("bigint").alias("_record"))
-    files = records.select(*RAW_COLUMNS, F.col("file_name").alias("source_file"),
-                           F.lit(1).alias("_from_file"), F.col("delivered_at").alias("_delivered"),
-                           F.col("record_no").alias("_record"))
-    return bulk.unionByName(files).withColumn("_ts", C.parse_scrape_time(F.col("date_time"))) \
-        .where(F.col("_ts").isNotNull())
+    return _dated(raw.select(
+        *RAW_COLUMNS, F.lit(None).cast("string").alias("source_file"),
+        F.lit(None).cast("timestamp_ntz").alias("source_delivered_at"),
+        F.lit(None).cast("bigint").alias("source_record"), F.lit(0).cast("bigint").alias("changed_in")))
+
+
+def _delivered_rows(records: DataFrame, changed_in: int = 0) -> DataFrame:
+    """Delivered records (file_name, delivered_at, record_no and the 27 text columns) in the stored layout."""
+    return _dated(records.select(
+        *RAW_COLUMNS, F.col("file_name").alias("source_file"), F.col("delivered_at").alias("source_delivered_at"),
+        F.col("record_no").cast("bigint").alias("source_record"), F.lit(changed_in).cast("bigint").alias("changed_in")))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.where(C.parse_scrape_time(F.col("date_time")).isNotNull())
 
 
 def newest_per_posting(candidates: DataFrame) -> DataFrame:
-    """One row per posting_id: the newest scrape, ties to the earliest delivery."""
+    """One row per posting_id: the newest scrape, ties to the earliest delivery, then to the stored row."""
     order = F.struct(
-        (-_micros("_ts")).alias("a"), F.col("_from_file").alias("b"),
-        _micros("_delivered").alias("c"), F.col("source_file").alias("d"), F.col("_record").alias("e"))
-    row = F.struct(*[F.col(c) for c in RAW_COLUMNS if c != "posting_id"], F.col("source_file"),
-                   F.col("_delivered").alias("source_delivered_at"), F.col("_record").alias("source_record"))
-    won = candidates.groupBy("posting_id").agg(F.min_by(row, order).alias("w"))
-    return won.select("posting_id", "w.*").select(*RAW_COLUMNS, "source_file", "source_delivered_at",
-                                                  "source_record")
+        (-_micros("_ts")).alias("a"), F.col("source_record").isNotNull().alias("b"),
+        _micros("source_delivered_at").alias("c"), F.col("source_file").alias("d"),
+        F.col("source_record").alias("e"), F.col("changed_in").alias("f"))
+    row = F.struct(*[c for c in candidates.columns if c != "posting_id"])
+    won = candidates.withColumn("_ts", C.parse_scrape_time(F.col("date_time"))) \
+        .groupBy("posting_id").agg(F.min_by(row, order).alias("w"))
+    return won.select("posting_id", "w.*").select(*candidates.columns)
 
 
 def merge_scrape_deliveries(raw: DataFrame, records: DataFrame) -> DataFrame:
     """The posting table after upserting delivered records into the bulk scrape."""
-    return newest_per_posting(merge_candidates(raw, records)).select(*RAW_COLUMNS, "source_file")
-
+    return newest_per_posting(as_posting_table(raw).unionByName(_delivered_rows(records))) \
+        .select(*RAW_COLUMNS, "source_file")
 
-def posting_bucket(buckets: int):
-    """Bucket of a posting_id in the stored posting table."""
-    return F.pmod(F.xxhash64("posting_id"), F.lit(buckets)).cast("int")
 
+def _bucket(buckets: int):
+    """Part of the stored posting table that holds a posting_id."""
+    return F.pmod(F.xxhash64("posting_id"), F.lit(buckets)).cast("string")
 
-def as_posting_table(raw: DataFrame) -> DataFrame:
-    """Bulk rows in the stored layout: 27 columns plus their delivery position.
 
-    Rows whose scrape time does not parse cannot compete and are left out, as in a merge.
-    """
-    return raw.where(C.parse_scrape_time(F.col("date_time")).isNotNull()).select(*RAW_COLUMNS, F.lit(None).cast("string").alias("source_file"),
-                      F.lit(None).cast("timestamp_ntz").alias("source_delivered_at"),
-                      F.lit(None).cast("bigint").alias("source_record"))
+def write_posting_table(postings: DataFrame, path: str, rows_per_bucket: int = 200_000) -> None:
+    """Store a posting table in buckets of posting_ids, as many as its size asks for."""
+    buckets = 1 + postings.count() // rows_per_bucket
+    tables = VersionedTables(postings.sparkSession, path)
+    tables.write("postings", newest_per_posting(postings).withColumn("part", _bucket(buckets)),
+                 [str(b) for b in range(buckets)])
+    tables.commit()
 
 
-def write_posting_table(postings: DataFrame, path: str, buckets: int = 64) -> None:
-    """Store a posting table partitioned by posting_id bucket."""
-    (postings.withColumn("bucket", posting_bucket(buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+def posting_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored posting table as of its last merge."""
+    return VersionedTables(spark, path).read("postings").drop("part")
 
 
-def merge_into_posting_table(records: DataFrame, path: str, buckets: int = 64) -> DataFrame:
+def merge_into_posting_table(records: DataFrame, path: str) -> DataFrame:
     """Upsert delivered records into the stored table, rewriting only touched buckets.
 
-    Only the buckets holding a posting_id of the new records are read and
-    rewritten (dynamic partition overwrite). Running it again with the same
-    records leaves the table as it is, because the merge picks the same winners.
-    Returns the changed postings: those whose winning row differs from before.
+    Only postings that were delivered again compete; the others of a bucket
+    are copied. A merge that stops midway leaves the table as it was. Merging
+    the same records again changes nothing, as stored rows win ties. Returns
+    the changed postings, which carry this merge's commit in ``changed_in``.
     """
-    spark = records.sparkSession
-    current = spark.read.parquet(path)
-    incoming = records.withColumn("bucket", posting_bucket(buckets))
-    touched = incoming.select("bucket").distinct()
-    before = current.join(F.broadcast(touched), "bucket", "left_semi")
-    # Current rows compete with the delivery position they were stored with.
-    prior = before.select(*RAW_COLUMNS, "source_file",
-                          F.when(F.col("source_file").isNull(), 0).otherwise(1).alias("_from_file"),
-                          F.col("source_delivered_at").alias("_delivered"),
-                          F.col("source_record").alias("_record"))
-    fresh = incoming.select(*RAW_COLUMNS, F.col("file_name").alias("source_file"),
-                            F.lit(1).alias("_from_file"), F.col("delivered_at").alias("_delivered"),
-                            F.col("record_no").alias("_record"))
-    cands = prior.unionByName(fresh).withColumn("_ts", C.parse_scrape_time(F.col("date_time"))) \
-        .where(F.col("_ts").isNotNull())
-    merged = newest_per_posting(cands).withColumn("bucket", posting_bucket(buckets))
-    digest = F.sha2(F.to_json(F.array(*[F.col(c) for c in (*RAW_COLUMNS, "source_file")])), 256)
-    old = before.select("posting_id", digest.alias("_old"))
-    flagged = merged.join(old, "posting_id", "left").withColumn(
-        "_changed", F.col("_old").isNull() | (F.col("_old") != digest)).drop("_old")
-    # Stage first: the table cannot be read and overwritten by the same job.
-    # Each merge stages into its own folder, so the changed rows it returns stay
-    # readable after later merges.
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    flagged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    (staged.drop("_changed").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
-    return staged.where("_changed").drop("bucket", "_changed")
+    tables = VersionedTables(records.sparkSession, path)
+    change = tables.commit_no + 1
+    buckets = len(tables.parts("postings"))
+    fresh = _delivered_rows(records, change)
+    # At most one value per bucket.
+    touched = [r.part for r in fresh.select(_bucket(buckets).alias("part")).distinct().collect()]
+    current = tables.read("postings", touched).drop("part")
+    delivered = fresh.select(F.col("posting_id").alias("_delivered")).distinct()
+    again = F.col("posting_id").eqNullSafe(F.col("_delivered"))
+    merged = newest_per_posting(current.join(delivered, again, "left_semi").unionByName(fresh)) \
+        .unionByName(current.join(delivered, again, "left_anti"))
+    stored = tables.write("postings", merged.withColumn("part", _bucket(buckets)), touched)
+    tables.commit()
+    return stored.where(F.col("changed_in") == change).drop("part")
 
 
 def extend_company_keys(existing: DataFrame, new_names: DataFrame) -> DataFrame:

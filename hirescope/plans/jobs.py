@@ -525,11 +525,12 @@ def salary_regression_fit(spark, data_dir):
 
 
 def incremental_analysis_refresh(spark, data_dir):
-    """Build monthly tables from the bulk scrape, then refresh them with the delivered files."""
+    """Build all analysis tables from the bulk scrape, merge the delivered files, and refresh what they changed."""
     run = scratch_path(spark, "refresh")
     raw = read_raw_postings(spark, data_dir)
     takedowns = read_takedowns(spark, data_dir)
-    RF.build_monthly_tables(IN.apply_takedowns(CL.clean_postings(raw), takedowns), f"{run}/tables")
     MG.write_posting_table(MG.as_posting_table(raw), f"{run}/postings")
-    records = DV.delivered_records(read_scrape_files(spark, data_dir))
-    return RF.refresh_after_merge(f"{run}/tables", f"{run}/postings", records, takedowns)
+    bulk = MG.posting_table(spark, f"{run}/postings").select(*RAW_COLUMNS)
+    RF.build_analysis_tables(IN.apply_takedowns(CL.clean_postings(bulk), takedowns), f"{run}/tables")
+    MG.merge_into_posting_table(DV.delivered_records(read_scrape_files(spark, data_dir)), f"{run}/postings")
+    return RF.refresh_analysis_tables(spark, f"{run}/tables", f"{run}/postings", takedowns)

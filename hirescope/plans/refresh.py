@@ -1,69 +1,50 @@
-"""Refreshing monthly analysis tables after a delivery merge.
-
-The clean postings and every monthly analysis table are stored partitioned
-by scrape month. A merge reports which postings changed; only the months
-holding their old or new rows are rebuilt: their clean partitions are
-recomputed from the unchanged rows plus the changed postings, and each
-monthly table is recomputed from those partitions alone and overwritten
-partition by partition. Months the merge did not touch are never read.
-
-A month can also lose all its rows (its only posting was re-scraped into a
-later month). Overwriting writes no partition for it, so a small manifest,
-``_live_months`` (one row per table and month), names the months that hold
-current rows; every read goes through it and ignores the rest.
-
-Tables keyed by company, state, level and skill (postings and exact median
-salary per group) are refreshed the same way by group: each keeps a table of
-row counts per (group, salary), bucketed by a hash of the group. A merge
-turns the changed postings into count changes (-1 for the old row, +1 for
-the new one); only the buckets those touch are rewritten, and only their
-groups' counts and medians are recomputed. Every written bucket carries one
-marker row with a null group, so a bucket whose groups all vanish is still
-overwritten; reads skip the marker.
+"""Analysis tables that follow the posting table without a full rebuild.
+
+A store holds the clean postings by scrape month and everything computed
+from them:
+
+- monthly analyses, by month;
+- postings and exact median salary per company, state, level and skill, in
+  buckets of groups, with the row counts per (group, salary) behind them;
+- every other analysis as one small table.
+
+A refresh asks the posting table which postings changed since the last one.
+It rebuilds the months that hold their old or new rows from the stored clean
+rows, turns the changes into count changes (-1 for an old row, +1 for a new
+one) for the groups they touch, and computes the small tables anew from the
+stored clean rows. One commit then shows all of it and notes how far the
+store has followed the posting table. A run that stops anywhere before that
+is made up for by the next one.
 """
 
 from __future__ import annotations
 
-import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
+from ..functions import rules
 from ..operators import analysis as A
 from ..operators import cleaning as CL
 from ..operators import integrity as IN
 from ..operators import merge as M
-
-MONTHLY_ANALYSES = {
-    "hiring_trend": A.hiring_trend,
-    "salary_trend": A.salary_trend,
-    "wfh_trend": A.wfh_trend,
-    "skill_trend": A.skill_trend,
-    "platform_trend": A.platform_trend,
-}
-
-
-def _month_key(ts):
-    return F.date_format(ts, "yyyy-MM")
-
-
-def _overwrite_months(df: DataFrame, path: str, whole: bool = False) -> None:
-    """Replace the month partitions ``df`` has rows for, or with ``whole`` the entire table."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
-     .partitionBy("month_key").parquet(path))
-
-
-_LIVE = "_live_months"
-
+from ..schemas import RAW_COLUMNS
+from ..session import reliable, run_concurrently
+from ..sources.versions import VersionedTables
+
+MONTHLY_ANALYSES = {name: A.COHORT_ANALYSES[name] for name in (
+    "hiring_trend", "salary_trend", "wfh_trend", "skill_trend", "platform_trend")}
+WHOLE_ANALYSES = {name: fn for name, fn in (A.COHORT_ANALYSES | A.FAMILY_ANALYSES).items()
+                  if name not in MONTHLY_ANALYSES}
 # Group tables: grouping column and whether it is counted over postings or skill mentions.
 GROUP_KEYS = {"company_name": "postings", "state": "postings", "job_level": "postings",
               "skill_name": "mentions"}
-GROUP_BUCKETS = 16
 
 
-def _group_bucket(col: str):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(GROUP_BUCKETS)).cast("int")
+def _by_month(clean: DataFrame) -> DataFrame:
+    return clean.withColumn("part", F.coalesce(F.date_format("date_time", "yyyy-MM"), F.lit("undated")))
 
 
 def _group_counts(cohort: A.Cohort, key: str, sign: int = 1) -> DataFrame:
@@ -72,180 +53,112 @@ def _group_counts(cohort: A.Cohort, key: str, sign: int = 1) -> DataFrame:
     return C.salary_counts(rows, key).withColumn("_n", F.col("_n") * F.lit(sign))
 
 
-def _with_markers(df: DataFrame, key: str, buckets) -> DataFrame:
-    """Add one marker row (null group) per bucket so every listed bucket is written."""
-    spark = df.sparkSession
-    marks = spark.createDataFrame([(int(b),) for b in sorted(buckets)], "bucket int")
-    filler = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields if f.name != "bucket"]
-    return df.unionByName(marks.select(*filler, "bucket"))
+def _bucketed(counts: DataFrame, key: str, buckets: int) -> DataFrame:
+    return counts.withColumn("part", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string"))
 
 
 def _group_summary(counts: DataFrame, key: str) -> DataFrame:
-    """key, postings, median_sal, bucket: rows and exact median salary per group."""
-    return counts.where(F.col(key).isNotNull()).groupBy(key, "bucket").agg(
-        F.sum("_n").alias("postings"), C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
-
-
-def _overwrite_buckets(df: DataFrame, path: str, whole: bool = False) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static" if whole else "dynamic")
-     .partitionBy("bucket").parquet(path))
-
-
-def _write_groups(cohort: A.Cohort, base: str) -> None:
-    """Store the count and summary table of every group key, replacing them whole."""
-    every = range(GROUP_BUCKETS)
-    for key in GROUP_KEYS:
-        counts = _group_counts(cohort, key).withColumn("bucket", _group_bucket(key))
-        _overwrite_buckets(_with_markers(counts, key, every), f"{base}/groups/{key}", whole=True)
-        stored = cohort.postings.sparkSession.read.parquet(f"{base}/groups/{key}")
-        _overwrite_buckets(_with_markers(_group_summary(stored, key), key, every), f"{base}/by_{key}", whole=True)
-
-
-def _refresh_groups(old: A.Cohort, new: A.Cohort, base: str) -> dict[str, list[int]]:
-    """Apply the count changes of a merge; returns the rewritten buckets per group key."""
-    spark = new.postings.sparkSession
-    done = {}
-    for key in GROUP_KEYS:
-        delta = (_group_counts(old, key, -1).unionByName(_group_counts(new, key, 1))
-                 .groupBy(key, "_v").agg(F.sum("_n").alias("_n"))
-                 .withColumn("bucket", _group_bucket(key)))
-        # At most GROUP_BUCKETS values.
-        touched = sorted(r[0] for r in delta.select("bucket").distinct().collect())
-        if not touched:
-            continue
-        path = f"{base}/groups/{key}"
-        current = spark.read.parquet(path).where(F.col("bucket").isin(touched) & F.col(key).isNotNull())
-        merged = (current.unionByName(delta).groupBy(key, "_v", "bucket").agg(F.sum("_n").alias("_n"))
-                  .where(F.col("_n") != 0))
-        staging = f"{base}/_group_staging/{uuid.uuid4().hex}"
-        _with_markers(merged, key, touched).write.parquet(staging)
-        fresh = spark.read.parquet(staging)
-        _overwrite_buckets(fresh, path)
-        _overwrite_buckets(_with_markers(_group_summary(fresh, key), key, touched), f"{base}/by_{key}")
-        done[key] = touched
-    return done
-
-
-def group_table(spark: SparkSession, root: str, key: str) -> DataFrame:
-    """key, postings, median_sal: a stored group summary, without markers or buckets."""
-    return (spark.read.parquet(f"{root.rstrip('/')}/by_{key}").where(F.col(key).isNotNull())
-            .select(key, F.col("postings").cast("bigint").alias("postings"), "median_sal"))
+    """key, part, postings, median_sal: rows and exact median salary per group."""
+    return counts.groupBy(key, "part").agg(
+        F.sum("_n").cast("bigint").alias("postings"), C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
 
 
 def group_summary(cohort: A.Cohort, key: str) -> DataFrame:
     """key, postings, median_sal computed directly from a cohort (what the stored tables hold)."""
-    counts = _group_counts(cohort, key).withColumn("bucket", F.lit(0))
-    return _group_summary(counts, key).select(key, F.col("postings").cast("bigint").alias("postings"),
-                                              "median_sal")
+    return _group_summary(_bucketed(_group_counts(cohort, key), key, 1), key).drop("part")
+
+
+def _write_monthly(tables: VersionedTables, clean: DataFrame, months: list[str] | None) -> dict:
+    """Writes of every monthly analysis of ``clean``, which holds all rows of ``months``."""
+    cohort = A.cohort_from_clean(clean)
 
+    def write(name: str) -> None:
+        rows = MONTHLY_ANALYSES[name](cohort).withColumn("part", F.format_string("%04d-%02d", "year", "month"))
+        tables.write(name, rows, months)
 
-def _months_of(df: DataFrame) -> set[str]:
-    # One key per calendar month: a bounded set.
-    return {r[0] for r in df.select("month_key").distinct().collect() if r[0] is not None}
+    return {name: lambda name=name: write(name) for name in MONTHLY_ANALYSES}
 
 
-def _read_live(spark: SparkSession, base: str) -> dict[str, set[str]]:
-    live: dict[str, set[str]] = {}
-    for t, m in spark.read.parquet(f"{base}/{_LIVE}").collect():
-        live.setdefault(t, set()).add(m)
-    return live
+def _write_whole(tables: VersionedTables, clean: DataFrame) -> dict:
+    """Writes of the analyses that have no months or stored groups."""
+    cohort = A.cohort_from_clean(clean)
+    family = A.data_analyst_cohort(clean, rules.DEFAULT_FAMILY, years=None)
 
+    def write(name: str) -> None:
+        rows = WHOLE_ANALYSES[name](family if name in A.FAMILY_ANALYSES else cohort)
+        tables.write(name, rows.withColumn("part", F.lit("all")), ["all"])
 
-def _write_live(spark: SparkSession, base: str, live: dict[str, set[str]]) -> None:
-    rows = [(t, m) for t in sorted(live) for m in sorted(live[t])]
-    (spark.createDataFrame(rows, "table_name string, month_key string")
-     .coalesce(1).write.mode("overwrite").parquet(f"{base}/{_LIVE}"))
+    return {name: lambda name=name: write(name) for name in WHOLE_ANALYSES}
 
 
-def _live_rows(spark: SparkSession, base: str, name: str, live: dict[str, set[str]]) -> DataFrame:
-    months = sorted(live.get(name, ()))
-    return spark.read.parquet(f"{base}/{name}").where(F.col("month_key").isin(months) if months else F.lit(False))
+def build_analysis_tables(clean: DataFrame, root: str, rows_per_bucket: int = 200_000) -> None:
+    """Store clean postings and all their analyses below ``root``."""
+    tables = VersionedTables(clean.sparkSession, root)
+    stored = tables.write("clean", _by_month(clean)).drop("part")
+    cohort = A.cohort_from_clean(stored)
+    buckets = 1 + stored.count() // rows_per_bucket
 
+    def write_groups(key: str) -> None:
+        every = [str(b) for b in range(buckets)]
+        counts = tables.write(f"counts_{key}", _bucketed(_group_counts(cohort, key), key, buckets), every)
+        tables.write(f"by_{key}", _group_summary(counts, key), every)
 
-def _write_monthly(clean: DataFrame, root: str, whole: bool = False) -> dict[str, set[str]]:
-    """Write every monthly analysis of ``clean``; returns the months each table got rows for.
+    run_concurrently({key: lambda key=key: write_groups(key) for key in GROUP_KEYS}
+                     | _write_monthly(tables, stored, None) | _write_whole(tables, stored))
+    tables.commit()
 
-    With ``whole`` each table is replaced entirely, so its months are read from
-    the partition listing; otherwise they are taken from the output.
-    """
-    spark = clean.sparkSession
-    cohort = A.cohort_from_clean(clean)
-    written = {}
-    for name, fn in MONTHLY_ANALYSES.items():
-        out = fn(cohort).withColumn("month_key", F.format_string("%04d-%02d", "year", "month"))
-        _overwrite_months(out, f"{root}/{name}", whole)
-        written[name] = _months_of(spark.read.parquet(f"{root}/{name}") if whole else out)
-    return written
-
-
-def build_monthly_tables(clean: DataFrame, root: str) -> None:
-    """Store clean postings and the monthly analyses, partitioned by month."""
-    spark = clean.sparkSession
-    base = root.rstrip("/")
-    _overwrite_months(clean.withColumn("month_key", _month_key("date_time")), f"{base}/clean", whole=True)
-    stored = spark.read.parquet(f"{base}/clean")
-    live = _write_monthly(stored.drop("month_key"), base, whole=True)
-    live["clean"] = _months_of(stored)
-    _write_live(spark, base, live)
-    _write_groups(A.cohort_from_clean(stored.drop("month_key")), base)
-
-
-def monthly_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A stored monthly analysis table, current months only, without its partition column."""
-    base = root.rstrip("/")
-    return _live_rows(spark, base, name, _read_live(spark, base)).drop("month_key")
-
-
-def refresh_after_merge(root: str, posting_table: str, records: DataFrame, takedowns: DataFrame,
-                        buckets: int = 64) -> DataFrame:
-    """Merge ``records`` into the posting table and rebuild only the affected months.
-
-    Returns table_name, part, rows for every rebuilt part: a month key
-    (``yyyy-MM``) of a monthly table, where a month left without rows reports
-    0, or ``bucket=<n>`` of a group table with its number of groups.
+
+def analysis_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A stored analysis (by its name) or group table (``by_`` and its column) as of the last commit."""
+    return VersionedTables(spark, root).read(name).drop("part")
+
+
+def _refresh_groups(tables: VersionedTables, old: A.Cohort, new: A.Cohort, key: str) -> list[str]:
+    """Apply count changes to the groups they touch; returns the rewritten parts."""
+    changes = _group_counts(old, key, -1).unionByName(_group_counts(new, key)) \
+        .groupBy(key, "_v").agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+    changes = _bucketed(changes, key, len(tables.parts(f"counts_{key}")))
+    # At most one value per bucket.
+    touched = sorted(r.part for r in changes.select("part").distinct().collect())
+    if touched:
+        merged = tables.read(f"counts_{key}", touched).unionByName(changes) \
+            .groupBy(key, "_v", "part").agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+        tables.write(f"by_{key}", _group_summary(tables.write(f"counts_{key}", merged, touched), key), touched)
+    return touched
+
+
+def refresh_analysis_tables(spark: SparkSession, root: str, posting_path: str, takedowns: DataFrame) -> DataFrame:
+    """Bring the analysis tables up to date with the posting table.
+
+    Returns table_name, part, rows for every rebuilt part: a month
+    (``yyyy-MM``), a bucket of groups, or ``all``. A month left without rows
+    reports 0. Without changes since the last refresh nothing is returned.
     """
-    spark = records.sparkSession
-    base = root.rstrip("/")
-    live = _read_live(spark, base)
-    changed_raw = M.merge_into_posting_table(records, posting_table, buckets)
-    changed_ids = changed_raw.select("posting_id")
-    new_clean = IN.apply_takedowns(CL.clean_postings(changed_raw.drop("source_file", "source_delivered_at",
-                                                                      "source_record")), takedowns) \
-        .withColumn("month_key", _month_key("date_time"))
-    stored = _live_rows(spark, base, "clean", live)
-    old_rows = stored.join(changed_ids, "posting_id", "left_semi")
-    # The affected months are used as literals so the stored tables are pruned to them.
-    months = sorted(_months_of(old_rows.select("month_key").union(new_clean.select("month_key"))))
+    postings, tables = VersionedTables(spark, posting_path), VersionedTables(spark, root)
+    nothing = spark.createDataFrame([], "table_name string, part string, rows bigint")
+    if postings.commit_no == tables.upto:
+        return nothing
+    changed = postings.read("postings").where(F.col("changed_in") > tables.upto)
+    ids = changed.select("posting_id")
+    new = reliable(_by_month(IN.apply_takedowns(CL.clean_postings(changed.select(*RAW_COLUMNS)), takedowns)))
+    old = reliable(tables.read("clean").join(ids, "posting_id", "left_semi"))
+    # One value per calendar month.
+    months = sorted(r.part for r in old.select("part").union(new.select("part")).distinct().collect())
     if not months:
-        return spark.createDataFrame([], "table_name string, part string, rows bigint")
-    groups = _refresh_groups(A.cohort_from_clean(old_rows.drop("month_key")),
-                             A.cohort_from_clean(new_clean.drop("month_key")), base)
-    kept = stored.where(F.col("month_key").isin(months)).join(changed_ids, "posting_id", "left_anti")
-    rebuilt = kept.unionByName(new_clean.where(F.col("month_key").isin(months)))
-    staging = f"{base}/_clean_staging/{uuid.uuid4().hex}"
-    rebuilt.write.mode("overwrite").parquet(staging)
-    fresh = spark.read.parquet(staging)
-    _overwrite_months(fresh, f"{base}/clean")
-    written = _write_monthly(fresh.drop("month_key"), base)
-    written["clean"] = _months_of(fresh)
-    for name, got in written.items():
-        live[name] = (live.get(name, set()) - set(months)) | got
-    _write_live(spark, base, live)
-    parts = []
-    for name in MONTHLY_ANALYSES:
-        current = sorted(written[name])
-        t = spark.read.parquet(f"{base}/{name}").where(F.col("month_key").isin(current) if current else F.lit(False))
-        parts.append(t.groupBy("month_key").agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(name).alias("table_name"), "month_key", "rows"))
-    emptied = [(name, m, 0) for name in MONTHLY_ANALYSES for m in months if m not in written[name]]
-    if emptied:
-        parts.append(spark.createDataFrame(emptied, "table_name string, month_key string, rows bigint"))
-    for key, touched in groups.items():
-        t = spark.read.parquet(f"{base}/by_{key}").where(F.col("bucket").isin(touched) & F.col(key).isNotNull())
-        parts.append(t.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(f"by_{key}").alias("table_name"),
-            F.concat(F.lit("bucket="), F.col("bucket").cast("string")).alias("month_key"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumnRenamed("month_key", "part")
+        tables.commit(postings.commit_no)
+        return nothing
+    kept = tables.read("clean", months).join(ids, "posting_id", "left_anti")
+    rebuilt = tables.write("clean", kept.unionByName(new), months).drop("part")
+    before, after = A.cohort_from_clean(old.drop("part")), A.cohort_from_clean(new.drop("part"))
+    groups = {key: lambda key=key: _refresh_groups(tables, before, after, key) for key in GROUP_KEYS}
+    done = run_concurrently(groups | _write_monthly(tables, rebuilt, months)
+                            | _write_whole(tables, tables.read("clean").drop("part")))
+    tables.commit(postings.commit_no)
+
+    parts = {name: months for name in MONTHLY_ANALYSES} | {name: ["all"] for name in WHOLE_ANALYSES} \
+        | {f"by_{key}": done[key] for key in GROUP_KEYS}
+    listed = spark.createDataFrame([(n, p) for n, ps in parts.items() for p in ps], "table_name string, part string")
+    counts = reduce(DataFrame.unionByName, (
+        tables.read(name, ps).groupBy("part").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("table_name"), "part", "rows") for name, ps in parts.items()))
+    return listed.join(counts, ["table_name", "part"], "left").withColumn("rows", F.coalesce("rows", F.lit(0).cast("bigint")))

@@ -12,7 +12,6 @@ months or skills, so the state stays small).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from ..operators import cleaning as CL
 from ..operators import merge as M
 from ..schemas import CLEAN_COLUMNS, RAW_COLUMNS, RAW_SCHEMA, SCRAPE_FILE_SCHEMA
 from ..sources.delivered import parse_delivered_files
+from ..sources.versions import VersionedTables
 
 
 def _run(writer, checkpoint: str, max_files: int | None = None):
@@ -64,25 +64,23 @@ def stream_ingest_files(spark: SparkSession, source: str, landing_root: str, che
 
 
 def stream_merge_deliveries(spark: SparkSession, raw: DataFrame, source: str, table_path: str,
-                            checkpoint: str, max_files: int | None = None, buckets: int = 64) -> DataFrame:
+                            checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Upsert each arriving file into the posting table; returns the table.
 
     The table starts as ``raw`` (if it does not exist yet) and is partitioned
     by posting_id bucket; each micro-batch rewrites only the buckets its
     records touch. Merging the same batch twice gives the same table.
     """
-    try:
-        spark.read.parquet(table_path).schema
-    except AnalysisException:
-        M.write_posting_table(M.as_posting_table(raw), table_path, buckets)
+    if not VersionedTables(spark, table_path).parts("postings"):
+        M.write_posting_table(M.as_posting_table(raw), table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         records = parse_delivered_files(batch).where("well_formed")
-        M.merge_into_posting_table(records, table_path, buckets)
+        M.merge_into_posting_table(records, table_path)
 
     stream = _file_stream(spark, source, SCRAPE_FILE_SCHEMA, max_files)
     _run(stream.writeStream.foreachBatch(merge), checkpoint)
-    return spark.read.parquet(table_path).drop("bucket")
+    return M.posting_table(spark, table_path)
 
 
 def _clean_stream(spark: SparkSession, source: str, max_files: int | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirescope.operators import merge as M
@@ -10,7 +11,7 @@ from hirescope.schemas import RAW_COLUMNS, SCRAPE_FILE_SCHEMA
 from hirescope.sources import delivered as DV
 from hirescope.sources.tables import read_raw_postings, read_scrape_files
 
-from .helpers import raw_frame, rows_of
+from .helpers import raw_frame, rows_of, same_rows
 
 HEADER = ",".join(RAW_COLUMNS)
 
@@ -85,13 +86,13 @@ def test_incremental_merge_equals_batch(spark, sf001, scratch):
     raw = read_raw_postings(spark, sf001)
     records = DV.delivered_records(read_scrape_files(spark, sf001))
     table = f"{scratch}/postings"
-    M.write_posting_table(M.as_posting_table(raw), table, buckets=8)
-    changed = M.merge_into_posting_table(records, table, buckets=8).count()
+    M.write_posting_table(M.as_posting_table(raw), table, rows_per_bucket=100)
+    changed = M.merge_into_posting_table(records, table).count()
     assert changed > 0
-    stored = spark.read.parquet(table).select(*RAW_COLUMNS, "source_file")
+    stored = M.posting_table(spark, table).select(*RAW_COLUMNS, "source_file")
     batch = jobs.merge_scrape_deliveries(spark, sf001)
     assert sorted(rows_of(stored), key=repr) == sorted(rows_of(batch), key=repr)
-    assert M.merge_into_posting_table(records, table, buckets=8).count() == 0
+    assert M.merge_into_posting_table(records, table).count() == 0
 
 
 def test_extend_company_keys_keeps_ids(spark, sf001):
@@ -111,16 +112,64 @@ def test_incremental_refresh_matches_full_rebuild(spark, sf001, scratch):
     from hirescope.plans import refresh as RF
     raw = read_raw_postings(spark, sf001)
     take = spark.read.parquet(f"{sf001}/takedowns.parquet")
-    RF.build_monthly_tables(IN.apply_takedowns(CL.clean_postings(raw), take), f"{scratch}/tables")
-    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings", buckets=8)
+    RF.build_analysis_tables(IN.apply_takedowns(CL.clean_postings(raw), take), f"{scratch}/tables")
+    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings", rows_per_bucket=100)
     records = DV.delivered_records(read_scrape_files(spark, sf001))
-    log = RF.refresh_after_merge(f"{scratch}/tables", f"{scratch}/postings", records, take, buckets=8)
+    M.merge_into_posting_table(records, f"{scratch}/postings")
+    log = RF.refresh_analysis_tables(spark, f"{scratch}/tables", f"{scratch}/postings", take)
     assert log.count() > 0
     merged = jobs.merge_scrape_deliveries(spark, sf001).drop("source_file")
     full = A.cohort_from_clean(IN.apply_takedowns(CL.clean_postings(merged), take))
-    for name, fn in RF.MONTHLY_ANALYSES.items():
-        stored = RF.monthly_table(spark, f"{scratch}/tables", name).select(*fn(full).columns)
-        assert sorted(rows_of(stored), key=repr) == sorted(rows_of(fn(full)), key=repr), name
+    family = A.data_analyst_cohort(IN.apply_takedowns(CL.clean_postings(merged), take), years=None)
+    for name, fn in (A.COHORT_ANALYSES | A.FAMILY_ANALYSES).items():
+        expected = fn(family if name in A.FAMILY_ANALYSES else full)
+        stored = RF.analysis_table(spark, f"{scratch}/tables", name).select(*expected.columns)
+        assert same_rows(rows_of(stored), rows_of(expected), rel=1e-9), name
+    assert RF.refresh_analysis_tables(spark, f"{scratch}/tables", f"{scratch}/postings", take).count() == 0
+
+
+def test_stopped_merge_and_refresh_can_run_again(spark, scratch, monkeypatch):
+    from hirescope.operators import analysis as A
+    from hirescope.operators import cleaning as CL
+    from hirescope.plans import refresh as RF
+    from hirescope.schemas import TAKEDOWN_SCHEMA
+    from hirescope.sources.versions import VersionedTables
+    from .helpers import sample_rows
+    # Made-up rows: one posting is scraped again with other pay.
+    rows = sample_rows()
+    raw = raw_frame(spark, rows)
+    records = raw_frame(spark, [dict(rows[0], date_time="2023-09-01 09:00:00", salary_standardized="90000")]).select(
+        F.lit("late.csv").alias("file_name"), F.lit(dt.datetime(2023, 9, 2)).cast("timestamp_ntz")
+        .alias("delivered_at"), F.lit(1).cast("bigint").alias("record_no"), *RAW_COLUMNS)
+    take = spark.createDataFrame([], TAKEDOWN_SCHEMA)
+    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings")
+    RF.build_analysis_tables(CL.clean_postings(raw), f"{scratch}/tables")
+
+    def merge_and_refresh():
+        M.merge_into_posting_table(records, f"{scratch}/postings")
+        RF.refresh_analysis_tables(spark, f"{scratch}/tables", f"{scratch}/postings", take)
+
+    write = VersionedTables.write
+    for allowed in (0, 1, 2, 9):
+        left = iter(range(allowed))
+
+        def stopping(self, *args):
+            if next(left, None) is None:
+                raise InterruptedError
+            return write(self, *args)
+
+        with monkeypatch.context() as patch:
+            patch.setattr(VersionedTables, "write", stopping)
+            with pytest.raises(InterruptedError):
+                merge_and_refresh()
+    merge_and_refresh()
+    full = A.cohort_from_clean(CL.clean_postings(M.merge_scrape_deliveries(raw, records).drop("source_file")))
+    for name in ("hiring_trend", "salary_trend", "salary_by_company"):
+        expected = A.COHORT_ANALYSES[name](full)
+        stored = RF.analysis_table(spark, f"{scratch}/tables", name).select(*expected.columns)
+        assert same_rows(rows_of(stored), rows_of(expected)), name
+    stored = RF.analysis_table(spark, f"{scratch}/tables", "by_company_name").select("company_name", "postings", "median_sal")
+    assert same_rows(rows_of(stored), rows_of(RF.group_summary(full, "company_name")))
 
 
 def test_refresh_drops_a_month_left_empty(spark, scratch):
@@ -138,16 +187,17 @@ def test_refresh_drops_a_month_left_empty(spark, scratch):
         F.lit("late.csv").alias("file_name"), F.lit(dt.datetime(2023, 9, 2)).cast("timestamp_ntz")
         .alias("delivered_at"), F.lit(1).cast("bigint").alias("record_no"), *RAW_COLUMNS)
     take = spark.createDataFrame([], TAKEDOWN_SCHEMA)
-    RF.build_monthly_tables(CL.clean_postings(raw), f"{scratch}/tables")
-    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings", buckets=4)
-    before = rows_of(RF.monthly_table(spark, f"{scratch}/tables", "hiring_trend"))
+    RF.build_analysis_tables(CL.clean_postings(raw), f"{scratch}/tables")
+    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings", rows_per_bucket=100)
+    before = rows_of(RF.analysis_table(spark, f"{scratch}/tables", "hiring_trend"))
     assert sorted(r[:2] for r in before) == [(2023, 1), (2023, 8)]
-    log = {(t, m): n for t, m, n in RF.refresh_after_merge(
-        f"{scratch}/tables", f"{scratch}/postings", records, take, buckets=4).collect()}
+    M.merge_into_posting_table(records, f"{scratch}/postings")
+    log = {(t, m): n for t, m, n in RF.refresh_analysis_tables(
+        spark, f"{scratch}/tables", f"{scratch}/postings", take).collect()}
     assert log[("hiring_trend", "2023-01")] == 0 and log[("hiring_trend", "2023-09")] == 1
     full = A.cohort_from_clean(CL.clean_postings(M.merge_scrape_deliveries(raw, records).drop("source_file")))
     for name, fn in RF.MONTHLY_ANALYSES.items():
-        stored = RF.monthly_table(spark, f"{scratch}/tables", name).select(*fn(full).columns)
+        stored = RF.analysis_table(spark, f"{scratch}/tables", name).select(*fn(full).columns)
         assert sorted(rows_of(stored), key=repr) == sorted(rows_of(fn(full)), key=repr), name
 
 
@@ -158,20 +208,21 @@ def test_refresh_group_tables_match_full_rebuild(spark, sf001, scratch):
     from hirescope.plans import refresh as RF
     raw = read_raw_postings(spark, sf001)
     take = spark.read.parquet(f"{sf001}/takedowns.parquet")
-    RF.build_monthly_tables(IN.apply_takedowns(CL.clean_postings(raw), take), f"{scratch}/tables")
+    RF.build_analysis_tables(IN.apply_takedowns(CL.clean_postings(raw), take), f"{scratch}/tables")
     first = A.cohort_from_clean(IN.apply_takedowns(CL.clean_postings(raw), take))
     for key in RF.GROUP_KEYS:
-        got = RF.group_table(spark, f"{scratch}/tables", key)
+        got = RF.analysis_table(spark, f"{scratch}/tables", f"by_{key}").select(key, "postings", "median_sal")
         assert sorted(rows_of(got), key=repr) == sorted(rows_of(RF.group_summary(first, key)), key=repr), key
-    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings", buckets=8)
+    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings", rows_per_bucket=100)
     records = DV.delivered_records(read_scrape_files(spark, sf001))
-    log = RF.refresh_after_merge(f"{scratch}/tables", f"{scratch}/postings", records, take, buckets=8)
+    M.merge_into_posting_table(records, f"{scratch}/postings")
+    log = RF.refresh_analysis_tables(spark, f"{scratch}/tables", f"{scratch}/postings", take)
     assert log.where(F.col("table_name").startswith("by_")).count() > 0
     merged = jobs.merge_scrape_deliveries(spark, sf001).drop("source_file")
     full = A.cohort_from_clean(IN.apply_takedowns(CL.clean_postings(merged), take))
     for key in RF.GROUP_KEYS:
-        got = RF.group_table(spark, f"{scratch}/tables", key)
+        got = RF.analysis_table(spark, f"{scratch}/tables", f"by_{key}").select(key, "postings", "median_sal")
         assert sorted(rows_of(got), key=repr) == sorted(rows_of(RF.group_summary(full, key)), key=repr), key
     companies = {r[0]: r[1] for r in rows_of(A.salary_by_company(full))}
-    stored = {r[0]: r[2] for r in rows_of(RF.group_table(spark, f"{scratch}/tables", "company_name"))}
+    stored = {r[0]: r[2] for r in rows_of(RF.analysis_table(spark, f"{scratch}/tables", "by_company_name").select("company_name", "postings", "median_sal"))}
     assert stored == companies

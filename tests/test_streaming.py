@@ -55,8 +55,7 @@ def test_ingest_stream_restart(spark, sf001, scratch):
 
 def test_merge_stream_equals_batch(spark, sf001, scratch):
     raw = read_raw_postings(spark, sf001)
-    out = SJ.stream_merge_deliveries(spark, raw, f"{sf001}/scrape_files*.parquet", f"{scratch}/t", f"{scratch}/ck",
-                                     buckets=4)
+    out = SJ.stream_merge_deliveries(spark, raw, f"{sf001}/scrape_files*.parquet", f"{scratch}/t", f"{scratch}/ck")
     cols = ["posting_id", "date_time", "salary", "salary_standardized", "company_name", "title", "source_file"]
     batch = jobs.merge_scrape_deliveries(spark, sf001).select(*cols)
     assert sorted(rows_of(out.select(*cols)), key=repr) == sorted(rows_of(batch), key=repr)
