@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import columns as C
-from ..session import reliable, run_concurrently
+from ..session import as_table, reliable, run_concurrently
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
@@ -190,11 +190,11 @@ class Star:
 def build_star(clean: DataFrame) -> Star:
     """Build all seven tables from the clean postings.
 
-    The clean frame is stored once in the shared checkpoint folder, so the
+    The clean frame is stored once as Parquet in the shared checkpoint folder, so the
     seven tables do not re-read and re-clean the raw input. The four
     dimensions that grow with the data are numbered together in one pass.
     """
-    clean = reliable(clean)
+    clean = as_table(clean, "clean")
     job = dim_job(clean)
     ids = number_many({
         "company": clean.select("company_name").distinct(),

@@ -1,4 +1,4 @@
-"""Publishing the analysis tables and refreshing them after a delivery merge."""
+"""Publishing the analysis tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..operators import analysis as A
 from ..operators.star import Star
-from ..session import reliable, run_concurrently
+from ..session import as_table, run_concurrently
 
 
 def _read_current(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +41,8 @@ def publish_analysis_tables(star: Star, root: str, family: str = rules.DEFAULT_F
     base = root.rstrip("/")
     # The star-to-cohort joins run once; every analysis reads the stored result.
     cohort = A.cohort_from_star(star, family, years)
-    cohort = A.Cohort(reliable(cohort.postings), reliable(cohort.mentions))
-    family_rows = reliable(A.cohort_from_star(star, family, None).postings)
+    cohort = A.Cohort(as_table(cohort.postings, "cohort"), as_table(cohort.mentions, "mentions"))
+    family_rows = as_table(A.cohort_from_star(star, family, None).postings, "family")
     results = {name: fn(family_rows) for name, fn in A.FAMILY_ANALYSES.items()}
     results.update({name: fn(cohort) for name, fn in A.COHORT_ANALYSES.items()})
     written = [(name, f"{base}/{name}/run={run_id}") for name in results]
