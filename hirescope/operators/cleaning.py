@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import columns as C
 from ..functions import rules
 from ..schemas import CLEAN_COLUMNS, RAW_COLUMNS
+from ..session import as_table
 
 
 def fill_work_from_home(df: DataFrame) -> DataFrame:
@@ -135,23 +136,35 @@ def write_clean_tables(raw: DataFrame, clean_path: str, quarantine_path: str) ->
     return spark.read.parquet(clean_path + "/postings")
 
 
+#: Leading characters by which column profiling tells equally frequent values apart at first.
+PROFILE_PREFIX = 40
+
+
 def profile_missing(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     """Per column: null count, most frequent non-null value (ties to the smallest) and its count.
 
-    One pass unpivots the columns into (column, value) pairs; the value counts
-    are partially aggregated before the shuffle, so a dominant value costs no
-    more than a rare one.
+    Values are counted by a 128-bit hash and their first characters, so long
+    texts are not shuffled. A second scan fetches the whole text of the few
+    values that can still be the mode.
     """
     cols = list(columns)
+    value = F.col("value")
     long = raw.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
-        for c in cols])).alias("kv")).select("kv.column_name", "kv.value")
-    counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+        for c in cols])).alias("kv")).select("kv.*") \
+        .withColumn("a", F.when(value.isNotNull(), F.xxhash64("value"))) \
+        .withColumn("b", F.when(value.isNotNull(), F.xxhash64(F.lit(1), "value")))
+    counts = as_table(long.groupBy("column_name", "a", "b", F.left("value", F.lit(PROFILE_PREFIX)).alias("start"))
+                      .agg(F.count(F.lit(1)).alias("n")), "value-counts")
     per_column = counts.groupBy("column_name").agg(
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("null_count"))
-    nonnull = counts.where(F.col("value").isNotNull()).groupBy("column_name").agg(
-        F.min_by(F.col("value"), F.struct(-F.col("n"), F.col("value"))).alias("mode"),
-        F.max("n").alias("mode_count"))
+        F.sum(F.when(F.col("a").isNull(), F.col("n")).otherwise(0)).alias("null_count"))
+    best = counts.where("a is not null").groupBy("column_name").agg(
+        F.min(F.struct((-F.col("n")).alias("less"), "start")).alias("best"))
+    # One row per column in ``best``. Once written, the candidates have a known size, so they are broadcast if small.
+    candidates = as_table(counts.where("a is not null").join(F.broadcast(best), "column_name")
+                          .where("n = -best.less and start = best.start").select("column_name", "a", "b", "n"), "mode-candidates")
+    nonnull = long.join(candidates, ["column_name", "a", "b"]).groupBy("column_name").agg(
+        F.min("value").alias("mode"), F.max("n").alias("mode_count"))
     names = raw.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return (names
             .join(per_column.select("column_name", "null_count"), "column_name", "left")

@@ -6,7 +6,8 @@ most a few dozen pairs, independent of the data size); summing them per
 feature pair gives X'X and X'y in one aggregation. Only that small matrix,
 one per model, is solved in Python (``applyInPandas`` per model group), with
 the minimum-norm least-squares solution when the features are collinear.
-Predictions join the coefficients back to the postings' features.
+Features and predictions are computed in the posting's own row, so postings
+are never shuffled.
 """
 
 from __future__ import annotations
@@ -26,35 +27,41 @@ RIDGE = 10.0
 
 
 def posting_features(postings: DataFrame, top_skills: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """posting_id, group columns, feature: the active 0/1 features of each posting.
+    """``postings`` with ``features``, the active 0/1 features of each posting.
 
-    ``postings`` has posting_id, job_level, location, skill_required and the
-    group columns; ``top_skills`` has the group columns and skill_name.
+    ``postings`` has job_level, location, skill_required and the group
+    columns; ``top_skills`` has the group columns and skill_name. Groups are
+    few, such as role families, and so are their top skills.
     """
     g = list(group_cols)
-    base = postings.select("posting_id", *g, F.array(
+    if g:
+        # A few names per group, however many postings there are.
+        named = top_skills.groupBy(*g).agg(F.collect_set("skill_name").alias("_top"))
+        rows = postings.join(F.broadcast(named), g, "left")
+    else:
+        rows = postings.withColumn("_top", top_skills.select(F.collect_set("skill_name")).scalar())
+    general = F.array(
         F.lit("intercept"),
         F.when(F.col("job_level").isNotNull(), F.concat(F.lit("level:"), F.col("job_level"))),
-        F.when(C.is_remote(F.col("location")), F.lit("remote")),
-    ).alias("_f"), "skill_required")
-    fixed = base.select("posting_id", *g, F.explode("_f").alias("feature")).where(F.col("feature").isNotNull())
-    skills = (base.select("posting_id", *g, F.explode(F.array_distinct("skill_required")).alias("skill_name"))
-              .join(top_skills.select(*g, "skill_name"), [*g, "skill_name"], "left_semi")
-              .select("posting_id", *g, F.concat(F.lit("skill:"), F.col("skill_name")).alias("feature")))
-    return fixed.unionByName(skills)
+        F.when(C.is_remote(F.col("location")), F.lit("remote")))
+    skills = F.transform(F.array_intersect("skill_required", "_top"), lambda s: F.concat(F.lit("skill:"), s))
+    features = F.array_compact(F.concat(general, F.coalesce(skills, F.array().cast("array<string>"))))
+    return rows.withColumn("features", features).drop("_top")
+
+
+def with_target(postings: DataFrame) -> DataFrame:
+    """``postings`` with their salary as ``y``."""
+    return postings.withColumn("y", F.col("salary_standardized").cast("double"))
 
 
-def normal_equations(features: DataFrame, target: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def normal_equations(rows: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Group columns, fi, fj, xx (sum of x_i x_j) and xy (sum of x_i y, on the diagonal rows).
 
-    ``target`` has posting_id and y.
+    ``rows`` has the group columns, features and y.
     """
     g = list(group_cols)
-    per_posting = (features.join(target, "posting_id")
-                   .groupBy("posting_id", *g, "y").agg(F.collect_set("feature").alias("_fs")))
-    pairs = per_posting.select(
-        *g, "y", F.explode("_fs").alias("fi"), "_fs").select(
-        *g, "y", "fi", F.explode("_fs").alias("fj"))
+    pairs = rows.select(*g, "y", F.explode("features").alias("fi"), "features").select(
+        *g, "y", "fi", F.explode("features").alias("fj"))
     return pairs.groupBy(*g, "fi", "fj").agg(
         F.count(F.lit(1)).cast("double").alias("xx"),
         F.sum(F.when(F.col("fi") == F.col("fj"), F.col("y"))).alias("xy"))
@@ -88,15 +95,14 @@ def _solver(group_cols: Sequence[str], ridge: float = 0.0):
     return solve
 
 
-def fit_linear_model(features: DataFrame, target: DataFrame, group_cols: Sequence[str] = (),
-                     ridge: float = 0.0) -> DataFrame:
+def fit_linear_model(rows: DataFrame, group_cols: Sequence[str] = (), ridge: float = 0.0) -> DataFrame:
     """Group columns, feature, coefficient, n: least-squares coefficients per model group.
 
-    With ``ridge`` > 0 every coefficient but the intercept is shrunk by an L2
+    ``rows`` has the group columns, features and y. With ``ridge`` > 0 every coefficient but the intercept is shrunk by an L2
     penalty of that weight; 0 gives ordinary least squares.
     """
     g = list(group_cols)
-    ne = normal_equations(features, target, g)
+    ne = normal_equations(rows, g)
     schema = ", ".join([f"`{c}` string" for c in g] + ["feature string", "coefficient double", "n bigint"])
     if g:
         return ne.groupBy(*g).applyInPandas(_solver(g, ridge), schema)
@@ -104,11 +110,20 @@ def fit_linear_model(features: DataFrame, target: DataFrame, group_cols: Sequenc
         lambda pdf: _solver([], ridge)(pdf.drop(columns=["_model"])), schema)
 
 
-def predict(features: DataFrame, coefficients: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-    """posting_id, group columns, prediction: the sum of the coefficients of active features."""
+def predict(rows: DataFrame, coefficients: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with ``prediction``, the sum of the coefficients of active features.
+
+    Rows of a group without a model are left out.
+    """
     g = list(group_cols)
-    return (features.join(coefficients.select(*g, "feature", "coefficient"), [*g, "feature"])
-            .groupBy("posting_id", *g).agg(F.sum("coefficient").alias("prediction")))
+    model = F.map_from_entries(F.collect_list(F.struct("feature", "coefficient")))
+    if g:
+        # One small map per group.
+        rows = rows.join(F.broadcast(coefficients.groupBy(*g).agg(model.alias("_model"))), g)
+    else:
+        rows = rows.withColumn("_model", coefficients.select(model).scalar())
+    effect = lambda total, f: total + F.coalesce(F.try_element_at("_model", f), F.lit(0.0))
+    return rows.withColumn("prediction", F.aggregate("features", F.lit(0.0), effect)).drop("_model")
 
 
 def top_skills_by_group(postings: DataFrame, group_cols: Sequence[str] = (), n: int = 10) -> DataFrame:
@@ -132,9 +147,7 @@ def salary_regression(cohort_postings: DataFrame, n_skills: int = 10) -> DataFra
     """
     rows = cohort_postings.where(F.col("salary_standardized").isNotNull())
     top = top_skills_by_group(cohort_postings, (), n_skills)
-    feats = posting_features(rows, top)
-    target = rows.select("posting_id", F.col("salary_standardized").cast("double").alias("y"))
-    fitted = fit_linear_model(feats, target)
+    fitted = fit_linear_model(with_target(posting_features(rows, top)))
     # A top skill or remote status that no salaried posting has is listed too, without effect.
     remote = rows.agg(F.count(F.lit(1))).select(F.lit("remote").alias("feature"))
     listed = remote.unionByName(top.select(F.concat(F.lit("skill:"), F.col("skill_name")).alias("feature")))
@@ -143,11 +156,10 @@ def salary_regression(cohort_postings: DataFrame, n_skills: int = 10) -> DataFra
     return fitted.unionByName(unused)
 
 
-def fit_quality(features: DataFrame, target: DataFrame, coefficients: DataFrame,
-                group_cols: Sequence[str] = ()) -> DataFrame:
+def fit_quality(rows: DataFrame, coefficients: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Group columns, n, r2 and rmse of a fitted model on its training rows."""
     g = list(group_cols)
-    pred = predict(features, coefficients, g).join(target, "posting_id")
+    pred = predict(rows, coefficients, g)
     resid = F.col("y") - F.col("prediction")
     stats = pred.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"), F.sum(resid * resid).alias("sse"),
@@ -167,9 +179,7 @@ def salary_prediction(candidates: DataFrame, n_skills: int = 10, ridge: float =
     g = ["job_main"]
     train = candidates.where(F.col("salary_standardized").isNotNull())
     top = top_skills_by_group(train, g, n_skills)
-    coef = fit_linear_model(posting_features(train, top, g),
-                            train.select("posting_id", F.col("salary_standardized").cast("double").alias("y")), g,
-                            ridge)
+    coef = fit_linear_model(with_target(posting_features(train, top, g)), g, ridge)
     todo = candidates.where(F.col("salary_standardized").isNull())
     pred = predict(posting_features(todo, top, g), coef, g)
     return pred.select("posting_id", "job_main", F.col("prediction").alias("predicted_salary"))

@@ -518,10 +518,8 @@ def salary_regression_fit(spark, data_dir):
     rows = A.data_analyst_cohort(clean(spark, data_dir))
     train = rows.where(F.col("salary_standardized").isNotNull())
     top = MD.top_skills_by_group(rows, (), 10)
-    feats = MD.posting_features(train, top)
-    target = train.select("posting_id", F.col("salary_standardized").cast("double").alias("y"))
-    coef = MD.fit_linear_model(feats, target)
-    return MD.fit_quality(feats, target, coef)
+    train = MD.with_target(MD.posting_features(train, top))
+    return MD.fit_quality(train, MD.fit_linear_model(train))
 
 
 def incremental_analysis_refresh(spark, data_dir):

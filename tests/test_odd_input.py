@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hirescope.functions import columns as C
 from hirescope.functions import distributions as D
-from hirescope.operators import dedup, integrity, merge, models
+from hirescope.operators import cleaning, dedup, integrity, merge, models
 from hirescope.schemas import RAW_COLUMNS, SCRAPE_FILE_SCHEMA
 from hirescope.sources import delivered
 
@@ -72,7 +72,25 @@ def test_regression_lists_features_that_no_salary_shows(spark):
     got = {r.feature: (round(r.coefficient, 6), r.n) for r in models.salary_regression(rows).collect()}
     assert set(got) == {"intercept", "level:Senior", "remote", "skill:sql", "skill:r"}
     assert got["remote"] == (0, 2) and got["skill:r"] == (0, 2)
-    features = spark.createDataFrame([("1", "intercept"), ("2", "intercept")], "posting_id string, feature string")
-    target = spark.createDataFrame([("1", 5.0), ("2", 5.0)], "posting_id string, y double")
-    fit = models.fit_quality(features, target, models.fit_linear_model(features, target)).first()
+    equal = spark.createDataFrame([(["intercept"], 5.0), (["intercept"], 5.0)], "features array<string>, y double")
+    fit = models.fit_quality(equal, models.fit_linear_model(equal)).first()
     assert fit.r2 is None and abs(fit.rmse) < 1e-9
+
+
+def test_features_need_no_shuffle_of_postings(spark):
+    rows = spark.createDataFrame([("1", None, "Anywhere", ["sql", "r", None, "sql"], 1), ("2", "Senior", None, None, 2)],
+                                 "posting_id string, job_level string, location string, skill_required array<string>, salary_standardized int")
+    top = spark.createDataFrame([("sql",)], "skill_name string")
+    found = models.posting_features(rows, top)
+    assert [r.features for r in found.orderBy("posting_id").collect()] == [["intercept", "remote", "skill:sql"], ["intercept", "level:Senior"]]
+    pairs = models.normal_equations(models.with_target(found))
+    assert "hashpartitioning(posting_id" not in pairs._jdf.queryExecution().toString()
+
+
+def test_profile_tells_long_equal_starts_apart(spark):
+    start = "x" * 100
+    rows = spark.createDataFrame([(start + "b", None), (start + "a", None), (start + "b", None), (start + "a", None), ("", None), (None, None)],
+                                 "text string, empty string")
+    got = {r.column_name: tuple(r)[1:] for r in cleaning.profile_missing(rows, ["text", "empty"]).collect()}
+    assert got == {"text": (1, start + "a", 2), "empty": (6, None, 0)}
+    assert {tuple(r)[1:] for r in cleaning.profile_missing(rows.limit(0), ["text"]).collect()} == {(0, None, 0)}
