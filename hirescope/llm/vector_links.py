@@ -5,8 +5,9 @@ graph in which every vector points to some near and diverse neighbours. All
 vectors of the label are then looked up in every shard: a beam of candidates
 moves from the sparse upper layers to the nearest vectors, and links are
 followed from there as long as vectors are near enough. A part of the queries
-is also compared with the whole shard. While these audits miss too much, the
-beam is widened; at the width of the shard it is a full comparison.
+is also compared with the whole shard, more of them where links are rare. While
+the search misses too many links of these audited queries, the beam is widened;
+at the width of the shard it is a full comparison.
 
 Searches run in numpy for many queries at a time. Equal vectors count as one
 until the end. Every link is confirmed with double precision.
@@ -27,6 +28,8 @@ SHARD_VECTORS = 8192
 NEIGHBOURS = 16
 BEAM = 32
 LEAST_RECALL = 0.98
+#: Audited queries that must have links before an audit of part of the queries is trusted.
+LINKED_AUDITS = 100
 QUERIES = 256
 STEP = 4
 
@@ -165,18 +168,45 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def _audit(unit: np.ndarray, queries: np.ndarray, least: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Random queries, and a flag for each of them and every row: whether a full comparison links them.
+
+    An eighth of the queries, and more until LINKED_AUDITS of them have links.
+    With ``same``, queries are the rows themselves, and no row is linked with itself.
+    """
+    order = np.random.default_rng(1).permutation(len(queries))
+    parts, linked = [], 0
+    for at in range(0, len(order), QUERIES):
+        if at >= len(order) // 8 and linked >= LINKED_AUDITS:
+            break
+        own = order[at:at + QUERIES]
+        true = queries[own] @ unit.T >= least
+        if same:
+            true[np.arange(len(own)), own] = False
+        linked += np.count_nonzero(true.any(1))
+        parts.append(true)
+    true = np.concatenate(parts)
+    return order[:len(true)], true
+
+
 def shard_links(graph: SmallWorldGraph, vectors: np.ndarray, queries: np.ndarray, least: float = LEAST_COSINE,
                 least_recall: float = LEAST_RECALL) -> np.ndarray:
-    """A flag for every query and row of the shard: whether they are linked. Vectors have length 1 in double precision."""
+    """A flag for every query and row of the shard: whether they are linked. Vectors have length 1 in double precision.
+
+    The beam is wide enough when audited queries with links find ``least_recall`` of
+    their own on average, so large groups do not outvote small ones.
+    """
     small = queries.astype(np.float32)
-    audited = np.random.default_rng(1).permutation(len(queries))[:max(64, len(queries) // 8)]
     width, slack = BEAM, least - 1e-5
-    true = small[audited] @ graph.unit.T >= slack
+    audited, true = _audit(graph.unit, small, slack, queries is vectors)
+    links = np.count_nonzero(true, axis=1)
     while True:
         found = graph.near(small, slack, width)
-        if np.count_nonzero(found[audited] & true) >= least_recall * np.count_nonzero(true):
+        shares = np.count_nonzero(found[audited] & true, axis=1)[links > 0] / links[links > 0]
+        if width >= len(graph.unit) or not len(shares) or shares.mean() >= least_recall:
             break
         width *= 4
+    found[audited] |= true
     query, row = np.nonzero(found)
     found[query, row] = _cosines(queries, vectors, query, row) >= least
     return found

@@ -83,3 +83,24 @@ def test_graph_finds_close_copies():
     got = V.shard_links(graph, x, x)
     assert not (got & ~true).any() and got.sum() >= 0.97 * true.sum()
     assert graph.near(x[:500].astype(np.float32), 0.98, 64)[:, :].sum() >= 0.8 * true[:500].sum()
+
+
+class ShortSighted(V.SmallWorldGraph):
+    """Finds only the queries themselves and links of the large group until the beam is wide."""
+
+    def near(self, queries, least, width):
+        found = super().near(queries, least, len(self.unit))
+        if width < 500:
+            found &= np.eye(len(found), dtype=bool) | (found.sum(1) > 100)[:, None]
+        return found
+
+
+def test_missed_pairs_widen_the_beam():
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(3000, 32))
+    pairs = base[:40] + 0.02 * rng.normal(size=(40, 32))
+    group = base[50] + 0.02 * rng.normal(size=(1500, 32))
+    for parts in ((base, pairs), (base, pairs, group)):
+        x = np.vstack(parts)
+        x = V._unit(x[rng.permutation(len(x))])
+        assert (V.shard_links(ShortSighted(x.astype(np.float32)), x, x) == (x @ x.T >= 0.98)).all()
