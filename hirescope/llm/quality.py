@@ -3,7 +3,8 @@
 The classifier is a logistic regression on the relative frequencies of hashed
 words, word pairs and three-byte sequences. It is trained on a bounded sample
 of labelled documents; its scores are turned into probabilities on rows kept
-out of training (Platt scaling). Scoring reads every whole text in Arrow
+out of training (Platt scaling), weighted to the class mix of all labelled
+documents, so a probability means the same for any sample size. Scoring reads every whole text in Arrow
 batches inside the tasks that scan the table, without a shuffle.
 """
 
@@ -64,21 +65,25 @@ def _sigmoid(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit_line(score: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and shift of a one-variable logistic regression, by Newton steps with a small ridge."""
+def _fit_line(score: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of a weighted one-variable logistic regression, by Newton steps with a small ridge."""
+    weight = weight / weight.mean()
     x = np.stack((score, np.ones(len(score))), 1)
     # Smoothed targets keep the slope finite when the classes are fully apart.
     target = np.where(y > 0, (y.sum() + 1) / (y.sum() + 2), 1 / ((1 - y).sum() + 2))
     w = np.array([1.0, 0.0])
     for _ in range(50):
         p = _sigmoid(x @ w)
-        grad = x.T @ (p - target) + 1e-3 * (w - [1.0, 0.0])
-        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), grad)
+        grad = x.T @ (weight * (p - target)) + 1e-3 * (w - [1.0, 0.0])
+        w = w - np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2), grad)
     return (float(w[0]), float(w[1])) if np.isfinite(w).all() and w[0] > 0 else (1.0, 0.0)
 
 
-def fit(x: np.ndarray, y: np.ndarray, held_out: np.ndarray, steps: int = 300) -> QualityModel | None:
-    """Logistic regression by accelerated gradient steps; None unless both classes occur."""
+def fit(x: np.ndarray, y: np.ndarray, held_out: np.ndarray, weight: np.ndarray, steps: int = 300) -> QualityModel | None:
+    """Logistic regression by accelerated gradient steps; None unless both classes occur.
+
+    weight: how many labelled documents each row stands for when scores are turned into probabilities.
+    """
     train = ~held_out
     if len(set(y[train])) < 2:
         return None
@@ -96,7 +101,7 @@ def fit(x: np.ndarray, y: np.ndarray, held_out: np.ndarray, steps: int = 300) ->
     weights = w[:-1] * scale
     model = QualityModel(weights.astype(np.float32), float(w[-1] - centre @ weights), 1.0, 0.0)
     rest = held_out if len(set(y[held_out])) == 2 else train
-    model.slope, model.shift = _fit_line(x[rest] @ model.weights + model.bias, y[rest].astype(float))
+    model.slope, model.shift = _fit_line(x[rest] @ model.weights + model.bias, y[rest].astype(float), weight[rest])
     return model
 
 
@@ -108,23 +113,23 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = TRA
     """
     # Bounded by per_class, so the texts need no shuffle.
     drawn = balanced_sample(labels.select("doc_id", "quality").where("quality in (0, 1)"),
-                            "doc_id", "quality", per_class)
+                            "doc_id", "quality", per_class, weight="weight")
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text")) \
         .join(F.broadcast(drawn), "doc_id")
-    rows = rows.select("text", "quality", (unit_hash("doc_id", seed=7) < 0.2).alias("held_out"))
+    rows = rows.select("text", "quality", "weight", (unit_hash("doc_id", seed=7) < 0.2).alias("held_out"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, y, out in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            for text, y, weight, out in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 x = features(text, word_hashes(text)).astype(np.float16).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([x]), pa.array([y], pa.int32()), pa.array([out])],
-                                                 names=["x", "y", "held_out"])
+                yield pa.RecordBatch.from_arrays([pa.array([x]), pa.array([y], pa.int32()), pa.array([weight]), pa.array([out])],
+                                                 names=["x", "y", "weight", "held_out"])
 
-    got = rows.mapInArrow(extract, "x binary, y int, held_out boolean").toPandas()
+    got = rows.mapInArrow(extract, "x binary, y int, weight double, held_out boolean").toPandas()
     if not len(got):
         return None
     x = np.stack([np.frombuffer(v, dtype=np.float16) for v in got.x]).astype(np.float32)
-    return fit(x, got.y.to_numpy(), got.held_out.to_numpy(dtype=bool))
+    return fit(x, got.y.to_numpy(), got.held_out.to_numpy(dtype=bool), got.weight.to_numpy())
 
 
 def measure(data: bytes) -> tuple[tuple[int, ...], np.ndarray]:

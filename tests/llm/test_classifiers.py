@@ -49,6 +49,18 @@ def test_quality_model_on_held_out_documents(spark, sf001):
     assert len(right) > 50 and np.mean(right) > 0.9
 
 
+def test_quality_probability_is_the_same_for_small_and_large_samples(spark):
+    # Made-up texts, six good ones for each bad one, whose words tell the class only roughly.
+    rng = np.random.default_rng(5)
+    good = np.arange(4200) % 7 > 0
+    texts = [" ".join(np.where(rng.random(8) < (0.6 if g else 0.4), "clear", "murky")) for g in good]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(g)) for i, g in enumerate(good)], "doc_id long, quality int")
+    for per_class in (300, 5000):
+        judged = quality.judge_quality(docs, quality.train_quality_model(docs, labels, per_class))
+        assert abs(np.mean([r.quality_score for r in judged.collect()]) - 6 / 7) < 0.06
+
+
 def test_language_of_held_out_documents(spark, sf001):
     lang = {r.doc_id: r.lang for r in table(spark, sf001, "documents").collect()}
     rows = jobs.document_languages(spark, sf001).collect()
