@@ -27,8 +27,6 @@ CANDIDATE = r"(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,}"
 ALPHABET = 65
 #: Least mean log-likelihood ratio for each pair of neighbouring characters.
 MARGIN = 1.0
-#: Documents that samples for the character models are drawn from.
-SAMPLE_DOCUMENTS = 20_000
 
 SPAN = "struct<start:int,kind_no:int,end:int,kind:string>"
 
@@ -62,16 +60,14 @@ def train_secret_model(samples: DataFrame, smoothing: float = 0.5) -> list[float
     return [math.log(chance(True, p) / chance(False, p)) for p in range(128 * 128)]
 
 
-def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
-    """token, secret: long strings of about ``documents`` documents, labelled by the fixed patterns.
+def labelled_samples(docs: DataFrame) -> DataFrame:
+    """token, secret: long strings of all documents, labelled by the fixed patterns.
 
     Secrets are values that a pattern names; ordinary are words of letters alone.
     """
-    share = documents / max(1, docs.count())
-    drawn = docs.where(F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(1 << 20)) < F.lit(share * (1 << 20))) if share < 1 else docs
     found = [F.regexp_extract_all("text", F.lit(p), F.lit(0 if least is None else 1)) for _, p, least in PATTERNS]
-    secrets = drawn.select(F.explode(F.flatten(F.array(*found))).alias("token"), F.lit(True).alias("secret")).where("length(token) >= 12")
-    words = drawn.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b([A-Za-z_]{8,})\b"), F.lit(1))).alias("token"),
+    secrets = docs.select(F.explode(F.flatten(F.array(*found))).alias("token"), F.lit(True).alias("secret")).where("length(token) >= 12")
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b([A-Za-z_]{8,})\b"), F.lit(1))).alias("token"),
                          F.lit(False).alias("secret"))
     return secrets.unionByName(words)
 

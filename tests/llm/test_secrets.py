@@ -46,6 +46,12 @@ def test_random_strings_are_found_and_words_are_not(spark, sf001):
     assert got == {i: [(4, 4 + len(w))] if i < 3 else [] for i, w in enumerate(words)}
 
 
+def test_rare_secrets_of_a_large_table_are_samples(spark):
+    # Made-up passwords in one of 2000 documents.
+    docs = spark.range(60_000).selectExpr("id as doc_id", "if(id % 2000 = 0, concat('password=aX3kQ9zLm2T', id), 'nothing') as text")
+    assert secrets.labelled_samples(docs).where("secret").count() == 30
+
+
 def test_redaction(spark):
     docs = clashing(odd_documents(spark))
     clean = secrets.redact_secrets(docs)
