@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import as_table, checkpoint_root
 from ..sources.tables import table_path
-from . import jaccard_join, language, masked_lm, mixing, packing, quality, secrets, url_rules, vector_links, warc
+from . import (bpe_tree, centroids, jaccard_join, language, masked_lm, mixing, packing, periodic_runs, quality, secrets,
+               url_rules, vector_links, warc)
 
 #: Written URL rules: verdict, host (with its subdomains), start of the path.
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -104,3 +106,39 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a weighted mix of all sources takes from each document."""
     taken = mixing.taken_words(mixing.mix_sources(read_table(spark, data_dir, "documents")))
     return taken.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, with the squared distances and the final centroids' checksums."""
+    first = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")), 256)
+    assigned, centres = centroids.cluster_vectors(read_table(spark, data_dir, "embeddings"), clusters=16, rounds=3, first=first)
+    assigned = as_table(assigned, "clusters")
+    # One row per cluster.
+    sums = {r.cluster: r.total for r in assigned.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    sums = [sums.get(c, 0) for c in range(len(centres))]
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centres.tolist()]
+    of_cluster = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("cluster"))
+    return assigned.select("vec_id", "cluster", "distance", of_cluster(sums, "long").alias("cluster_inertia"),
+                           F.lit(sum(sums)).cast("long").alias("inertia"), of_cluster(digests, "string").alias("centroid_sha256"))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of every document's token ids and of the text decoded from them."""
+    tokenizer = default_tokenizer()
+    encoded = bpe_tree.encode_texts(read_table(spark, data_dir, "documents"), tokenizer)
+    return bpe_tree.decode_ids(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def periodic_documents(docs: DataFrame) -> DataFrame:
+    """For every text the number of periodic runs, the one that lasts most periods, and checksums of all runs and of the
+    text without their repeats."""
+    found = periodic_runs.collapse_runs(docs).withColumn("most", F.get("runs", F.col("longest")))
+    line = lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
