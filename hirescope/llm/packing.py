@@ -47,12 +47,13 @@ def text_encoder(definition: str) -> Callable[[str | None], bytes]:
     """From a text to its token ids, as little-endian unsigned 32-bit numbers.
 
     definition: the JSON text of a byte-level vocabulary file whose ids follow
-    the order of its merges. The names of special tokens are ordinary text.
+    the order of its merges. Special tokens in a text become their own ids.
     """
     import tiktoken
 
-    encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=byte_ranks(definition), special_tokens={})
-    return lambda text: np.array(encoding.encode_ordinary(text or ""), dtype="<u4").tobytes()
+    special = {t["content"]: t["id"] for t in json.loads(definition).get("added_tokens", ())}
+    encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=byte_ranks(definition), special_tokens=special)
+    return lambda text: np.array(encoding.encode(text or "", allowed_special="all"), dtype="<u4").tobytes()
 
 
 def first_fit_decreasing(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

@@ -29,6 +29,7 @@ MAX_REPEATED_PERCENT = 50
 MIN_PROBABILITY = 0.5
 #: Labelled documents drawn for each class to train the classifier.
 TRAIN_PER_CLASS = 1500
+FEATURES_AT_ONCE = 1024
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 
@@ -84,24 +85,38 @@ def fit(x: np.ndarray, y: np.ndarray, held_out: np.ndarray, weight: np.ndarray,
 
     weight: how many labelled documents each row stands for when scores are turned into probabilities.
     """
-    train = ~held_out
+    train, width = np.flatnonzero(~held_out), x.shape[1]
     if len(set(y[train])) < 2:
         return None
-    scale = 1 / (x[train].std(0) + 1e-4)
-    centre = x[train].mean(0)
-    z, t = (x[train] - centre) * scale, y[train].astype(np.float32)
+    t = y[train].astype(np.float32)
+    centre, scale = np.zeros(width, dtype=np.float32), np.zeros(width, dtype=np.float32)
+    # Weights are sums over training rows, so the steps only need the products of each two rows. These are added
+    # up over a few features at a time, which keeps the features themselves in half precision.
+    products = np.zeros((len(train), len(train)), dtype=np.float32)
+    for at in range(0, width, FEATURES_AT_ONCE):
+        some = slice(at, at + FEATURES_AT_ONCE)
+        z = x[train, some].astype(np.float32)
+        centre[some], scale[some] = z.mean(0), 1 / (z.std(0) + 1e-4)
+        z -= centre[some]
+        z *= scale[some]
+        products += z @ z.T
     share = np.where(t > 0, 0.5 / t.mean(), 0.5 / (1 - t.mean())).astype(np.float32) / len(t)
-    w = np.zeros(z.shape[1] + 1, dtype=np.float32)
+    w = np.zeros(len(train) + 1, dtype=np.float32)  # one factor per row, and the bias
     ahead, before = w.copy(), w.copy()
-    rate = 4 / (1 + float(np.square(z).sum(1).mean()))
+    rate = 4 / (1 + float(np.trace(products)) / len(t))
     for i in range(steps):
-        slope = share * (_sigmoid(z @ ahead[:-1] + ahead[-1]) - t)
-        w = ahead - rate * (np.append(slope @ z, slope.sum()) + 1e-3 * ahead)
+        slope = share * (_sigmoid(products @ ahead[:-1] + ahead[-1]) - t)
+        w = ahead - rate * (np.append(slope, slope.sum()) + 1e-3 * ahead)
         ahead, before = w + i / (i + 3) * (w - before), w
-    weights = w[:-1] * scale
-    model = QualityModel(weights.astype(np.float32), float(w[-1] - centre @ weights), 1.0, 0.0)
-    rest = held_out if len(set(y[held_out])) == 2 else train
-    model.slope, model.shift = _fit_line(x[rest] @ model.weights + model.bias, y[rest].astype(float), weight[rest])
+    weights = np.zeros(width, dtype=np.float32)
+    for at in range(0, width, FEATURES_AT_ONCE):
+        some = slice(at, at + FEATURES_AT_ONCE)
+        z = x[train, some].astype(np.float32)
+        weights[some] = (w[:-1] @ z - w[:-1].sum() * centre[some]) * scale[some] ** 2
+    model = QualityModel(weights, float(w[-1] - centre @ weights), 1.0, 0.0)
+    rest = np.flatnonzero(held_out) if len(set(y[held_out])) == 2 else train
+    score = np.concatenate([x[rows].astype(np.float32) @ weights for rows in np.array_split(rest, 1 + len(rest) // 256)])
+    model.slope, model.shift = _fit_line(score + model.bias, y[rest].astype(float), weight[rest])
     return model
 
 
@@ -125,11 +140,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = TRA
                 yield pa.RecordBatch.from_arrays([pa.array([x]), pa.array([y], pa.int32()), pa.array([weight]), pa.array([out])],
                                                  names=["x", "y", "weight", "held_out"])
 
-    got = rows.mapInArrow(extract, "x binary, y int, weight double, held_out boolean").toPandas()
-    if not len(got):
+    got = rows.mapInArrow(extract, "x binary, y int, weight double, held_out boolean").toArrow()
+    if not got.num_rows:
         return None
-    x = np.stack([np.frombuffer(v, dtype=np.float16) for v in got.x]).astype(np.float32)
-    return fit(x, got.y.to_numpy(), got.held_out.to_numpy(dtype=bool), got.weight.to_numpy())
+    y, weight, held_out = (got.column(name).to_numpy() for name in ("y", "weight", "held_out"))
+    x = np.empty((len(y), 2 * WIDTH), dtype=np.float16)
+    for i, row in enumerate(got.column("x")):
+        x[i] = np.frombuffer(row.as_buffer(), dtype=np.float16)
+    del got
+    return fit(x, y, held_out.astype(bool), weight)
 
 
 def measure(data: bytes) -> tuple[tuple[int, ...], np.ndarray]:

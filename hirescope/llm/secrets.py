@@ -4,7 +4,8 @@ Fixed patterns catch assigned passwords and tokens, access keys and long hex
 strings. Other secrets are long strings without known form. Two Markov models
 of neighbouring characters, one of random strings and one of ordinary
 identifiers, are counted from labelled samples; a string that the first one
-explains better by a clear margin is reported as ``random``.
+explains better by a clear margin is reported as ``random``. Pairs with a sign
+such as ``/`` count for neither, so keys may hold signs and paths stay ordinary.
 
 Everything is made of DataFrame expressions, also the counting.
 """
@@ -12,6 +13,7 @@ Everything is made of DataFrame expressions, also the counting.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +25,11 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{24,}", None),
 )
 RANDOM = "random"
-CANDIDATE = r"(?<![A-Za-z0-9+_-])[A-Za-z0-9+_-]{20,}"
+#: Runs of 16 or more characters as in base64 text, in which a digit or a change from lower to upper case occurs.
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*(?:[0-9]|(?<=[a-z])[A-Z]))[A-Za-z0-9+/_-]{16,}={0,2}"
 ALPHABET = 65
-#: Least mean log-likelihood ratio for each pair of neighbouring characters.
-MARGIN = 1.0
+#: Least log-likelihood ratio of a whole string. Random keys of 20 characters reach about 50, words and paths stay below 0.
+MARGIN = 24.0
 
 SPAN = "struct<start:int,kind_no:int,end:int,kind:string>"
 
@@ -57,7 +60,8 @@ def train_secret_model(samples: DataFrame, smoothing: float = 0.5) -> list[float
     def chance(secret: bool, pair: int) -> float:
         return (pairs[secret].get(pair, 0) + smoothing) / (firsts[secret].get(pair // 128, 0) + smoothing * ALPHABET)
 
-    return [math.log(chance(True, p) / chance(False, p)) for p in range(128 * 128)]
+    plain = lambda p: chr(p // 128).isalnum() and chr(p % 128).isalnum()
+    return [math.log(chance(True, p) / chance(False, p)) if plain(p) else 0.0 for p in range(128 * 128)]
 
 
 def labelled_samples(docs: DataFrame) -> DataFrame:
@@ -72,21 +76,36 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     return secrets.unionByName(words)
 
 
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, in as many passes as the number of elements has binary digits."""
+    steps = F.slice(F.array(*(F.lit(1 << i) for i in range(30))), F.lit(1), F.length(F.bin(F.size(values))))
+    return F.aggregate(steps, values, lambda done, step: F.transform(
+        done, lambda x, i: F.when(i >= step, combine(x, F.get(done, i - step))).otherwise(x)))
+
+
 def _found(text: Column, number: int, kind: str, pattern: str, least: int | None) -> Column:
     """Spans of a pattern in code points. The texts between matches tell where each match starts."""
     words = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.transform(F.split(text, pattern, -1), F.length)
-    lengths = F.transform(words, F.length)
-    add = lambda a, b: a + b
-    before = lambda i: F.aggregate(F.slice(between, F.lit(1), i + 1), F.lit(0), add) + F.aggregate(F.slice(lengths, F.lit(1), i), F.lit(0), add)
-    spans = F.transform(words, lambda w, i: F.struct(
-        before(i).alias("start"), F.lit(number).alias("kind_no"), (before(i) + F.length(w)).alias("end"), F.lit(kind).alias("kind"),
-        w.alias("word")))
+    lengths = F.zip_with(words, F.slice(F.split(text, pattern, -1), F.lit(1), F.size(words)), lambda w, gap: F.length(w) + F.length(gap))
+    spans = F.zip_with(words, _running(lengths, lambda a, b: a + b), lambda w, end: F.struct(
+        (end - F.length(w)).alias("start"), F.lit(number).alias("kind_no"), end.alias("end"), F.lit(kind).alias("kind"), w.alias("word")))
     if least:
         spans = F.filter(spans, lambda s: F.length(F.regexp_extract(s.word, pattern, 1)) >= least)
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{SPAN[:-1]},word:string>>"))
 
 
+def _free_of_others(spans: Column) -> Column:
+    """Sorted spans without the random strings that overlap a span of a fixed pattern."""
+    most = F.lit(2**31 - 1)
+    edge = lambda name, none: F.transform(spans, lambda s: F.when(s.kind == RANDOM, none).otherwise(s[name]))
+    ended = _running(edge("end", F.lit(0)), F.greatest)
+    starts = F.reverse(_running(F.reverse(edge("start", most)), F.least))
+    # Joined before they are compared, as an expression inside a lambda is computed for every element.
+    ended = F.zip_with(spans, ended, lambda s, end: F.struct(s.alias("span"), ((s.kind != RANDOM) | (end <= s.start)).alias("free")))
+    free = F.zip_with(ended, starts, lambda e, start: F.when(e.free & ((e.span.kind != RANDOM) | (start >= e.span.end)), e.span))
+    return F.filter(free, lambda s: s.isNotNull())
+
+
 def find_secrets(docs: DataFrame, model: list[float] | None = None, margin: float = MARGIN) -> DataFrame:
     """Every input row as the struct ``row`` with ``spans``, an array of start, kind_no, end and kind.
 
@@ -96,18 +115,17 @@ def find_secrets(docs: DataFrame, model: list[float] | None = None, margin: floa
     their names inside ``row``, so they cannot clash with new ones.
     """
     rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("_text"))
-    base = F.concat(*(_found(F.col("_text"), i, *p) for i, p in enumerate(PATTERNS)))
-    rows = rows.withColumn("_base", base)
-    spans = F.col("_base")
+    rows = rows.withColumn("_base", F.concat(*(_found(F.col("_text"), i, *p) for i, p in enumerate(PATTERNS))))
+    spans = F.array_sort("_base")
     if model and any(model):
         ratios = F.split(F.lit(",".join(f"{x:.5g}" for x in model)), ",").cast("array<double>")
         total = lambda w: F.aggregate(_pairs(w), F.lit(0.0), lambda sum_, p: sum_ + F.element_at(ratios, p + 1))
-        strange = F.filter(_found(F.col("_text"), len(PATTERNS), RANDOM, CANDIDATE, None),
-                           lambda s: (total(s.word) >= margin * (F.length(s.word) - 1))
-                           & ~F.exists(F.col("_base"), lambda b: (b.start < s.end) & (s.start < b.end)))
-        spans = F.concat(spans, strange)
-    plain = F.transform(F.array_sort(spans), lambda s: F.struct(s.start.alias("start"), s.kind_no.alias("kind_no"),
-                                                               s.end.alias("end"), s.kind.alias("kind")))
+        rows = rows.withColumn("_strange", F.filter(_found(F.col("_text"), len(PATTERNS), RANDOM, CANDIDATE, None),
+                                                    lambda s: s.word.rlike("[A-Za-z]") & (total(s.word) >= margin))) \
+            .withColumn("_all", F.array_sort(F.concat("_base", "_strange")))
+        spans = F.when(F.size("_strange") > 0, _free_of_others(F.col("_all"))).otherwise(F.col("_all"))
+    plain = F.transform(spans, lambda s: F.struct(s.start.alias("start"), s.kind_no.alias("kind_no"),
+                                                  s.end.alias("end"), s.kind.alias("kind")))
     return rows.select("row", plain.alias("spans"))
 
 
@@ -115,11 +133,10 @@ def redact_secrets(docs: DataFrame, model: list[float] | None = None, mark: str
     """The rows of ``docs`` with every secret in ``text`` replaced; ``n_chars`` is renewed if it is there."""
     found = find_secrets(docs, model)
     text = F.col("row.text")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    replaced = F.aggregate("spans", start, lambda a, s: F.when(s.end <= a.at, a).otherwise(F.struct(
-        s.end.alias("at"),
-        F.concat(a.done, F.when(s.start >= a.at, F.concat(F.substring(text, a.at + 1, s.start - a.at), F.lit(mark))).otherwise(""))
-        .alias("done"))), lambda a: F.concat(a.done, F.substring(text, a.at + 1, F.length(text))))
+    ended = F.concat(F.array(F.lit(0)), _running(F.transform("spans", lambda s: s.end), F.greatest))
+    parts = F.zip_with("spans", F.slice(ended, F.lit(1), F.size("spans")), lambda s, at: F.when(
+        s.start >= at, F.concat(F.substring(text, at + 1, s.start - at), F.lit(mark))).otherwise(""))
+    replaced = F.concat(F.array_join(parts, ""), F.substring(text, F.element_at(ended, -1) + 1, F.length(text)))
     clean = F.when(F.size("spans") > 0, replaced).otherwise(text)
     rows = found.select("row", clean.alias("_text"))
     fresh = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}

@@ -13,9 +13,7 @@ from .texts import SCHEMA, clashing, odd_documents, table
 @pytest.fixture(scope="module")
 def encoder():
     from tokenizers import Tokenizer
-    t = Tokenizer.from_str(jobs.default_tokenizer())
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_str(jobs.default_tokenizer())
 
 
 def check_packing(docs, rows, encoder, length=1024):
@@ -48,6 +46,13 @@ def test_odd_documents(spark, encoder):
     assert packing.pack_documents(spark.createDataFrame([], SCHEMA), jobs.default_tokenizer()).count() == 0
 
 
+def test_special_tokens_have_their_own_ids(spark, encoder):
+    docs = spark.createDataFrame([(1, "one<|endoftext|>two"), (2, "<|endoftext|>")], "doc_id long, text string")
+    rows = packing.pack_documents(docs, jobs.default_tokenizer()).collect()
+    check_packing([(r.doc_id, r.text) for r in docs.collect()], rows, encoder)
+    assert {r.doc_id: r.doc_tokens for r in rows} == {1: 4, 2: 2}
+
+
 def test_table(spark, sf001, encoder):
     docs = table(spark, sf001, "documents")
     padded = check_packing([(r.doc_id, r.text) for r in docs.collect()],

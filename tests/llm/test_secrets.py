@@ -1,4 +1,7 @@
+import base64
+import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -46,6 +49,35 @@ def test_random_strings_are_found_and_words_are_not(spark, sf001):
     assert got == {i: [(4, 4 + len(w))] if i < 3 else [] for i, w in enumerate(words)}
 
 
+def test_random_keys_are_found_whole_and_paths_are_not(spark, sf001):
+    model = secrets.train_secret_model(secrets.labelled_samples(table(spark, sf001, "documents")))
+    rng = random.Random(6)
+    # Made-up keys, as base64 text of random bytes.
+    keys = [base64.b64encode(rng.randbytes(rng.choice((15, 16, 30, 32)))).decode() for _ in range(1000)]
+    paths = ["/usr/local/share/applications/default", "en/2024/some-longer-headline-about-things", "src/main/java/org/example/Parser2Test",
+             "4000 1234 5678 9010", "40001234567890104000", "InternationalStandardsOrganisation"]
+    docs = spark.createDataFrame([(i, f"see {w} here") for i, w in enumerate(keys + paths)], "doc_id long, text string")
+    got = {r.row.doc_id: [(s.start, s.end) for s in r.spans] for r in secrets.find_secrets(docs, model).collect()}
+    assert sum(got[i] == [(4, 4 + len(k))] for i, k in enumerate(keys)) >= 950
+    assert not any(got[len(keys) + i] for i in range(len(paths)))
+
+
+def test_a_text_with_very_many_matches(spark):
+    # Made-up credentials.
+    model = [1.0 if chr(p // 128).isalnum() and chr(p % 128).isalnum() else 0.0 for p in range(128 * 128)]
+    lines = [f"password=aX3kQ9zLm2T{i} aB3dE5gH7jK9mN1pQ3sT5vW7x{i}" for i in range(50_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    began = time.monotonic()
+    spans = secrets.find_secrets(docs, model).first().spans
+    assert time.monotonic() - began < 30
+    at, expected = 0, []
+    for line in lines:
+        gap = line.index(" ")
+        expected += [(at, at + gap, "assign"), (at + gap + 1, at + len(line), "random")]
+        at += len(line) + 1
+    assert [(s.start, s.end, s.kind) for s in spans] == expected
+
+
 def test_rare_secrets_of_a_large_table_are_samples(spark):
     # Made-up passwords in one of 2000 documents.
     docs = spark.range(60_000).selectExpr("id as doc_id", "if(id % 2000 = 0, concat('password=aX3kQ9zLm2T', id), 'nothing') as text")
