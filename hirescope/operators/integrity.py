@@ -111,6 +111,14 @@ def apply_takedowns(clean: DataFrame, takedowns: DataFrame) -> DataFrame:
         .select(*clean.columns)
 
 
+def taken_down(postings: DataFrame, takedowns: DataFrame) -> DataFrame:
+    """posting_id of the postings that takedown requests name, by posting_id or company_name."""
+    by_post = takedowns.where(F.col("posting_id").isNotNull()).select("posting_id")
+    by_company = takedowns.where(F.col("company_name").isNotNull()).select("company_name")
+    return postings.join(by_post, "posting_id", "left_semi").select("posting_id") \
+        .union(postings.join(by_company, "company_name", "left_semi").select("posting_id")).distinct()
+
+
 def takedown_log(clean: DataFrame, takedowns: DataFrame) -> DataFrame:
     """Each request with the number of clean postings it names."""
     requests = takedowns.select("takedown_id", "posting_id", "company_name").distinct()

@@ -25,7 +25,7 @@ def reference_sql(name: str) -> str:
 # a relative tolerance, so they are compared approximately.
 TOLERANCE_ONLY = frozenset({
     "salary_moments", "variance_f_test", "welch_t_test", "skill_count_trendline",
-    "state_dispersion", "state_volume_vs_pay", "wfh_share",
+    "state_dispersion", "state_volume_vs_pay", "wfh_share", "career_moves", "explain_pay_change",
 })
 
 

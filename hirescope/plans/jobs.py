@@ -17,9 +17,13 @@ from ..operators import cleaning as CL
 from ..operators import star as ST
 from ..operators import approx as AP
 from ..operators import dedup as DD
+from ..operators import employers as EM
+from ..operators import history as HI
 from ..operators import integrity as IN
+from ..operators import market as MK
 from ..operators import merge as MG
 from ..operators import models as MD
+from ..operators import pay as PY
 from ..operators import summaries as S
 from ..schemas import RAW_COLUMNS
 from ..session import scratch_path
@@ -29,6 +33,7 @@ from ..sources.tables import read_raw_postings, read_scrape_files, read_takedown
 from ..streaming import jobs as SJ
 from . import publish as PB
 from . import refresh as RF
+from . import star_store as SS
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,8 +388,39 @@ def merged_postings(spark, data_dir) -> DataFrame:
     return MG.merge_scrape_deliveries(raw, DV.delivered_records(read_scrape_files(spark, data_dir)))
 
 
+def stored_merge(spark, data_dir, path: str) -> DataFrame:
+    """Store the bulk scrape as a posting table at ``path`` and merge the delivered files into it."""
+    MG.write_posting_table(MG.as_posting_table(read_raw_postings(spark, data_dir)), path)
+    MG.merge_into_posting_table(DV.delivered_records(read_scrape_files(spark, data_dir)), path)
+    return MG.posting_table(spark, path)
+
+
 def merge_scrape_deliveries(spark, data_dir):
-    return merged_postings(spark, data_dir)
+    """The stored posting table after merging the delivered files, which rewrites only what they touch."""
+    return stored_merge(spark, data_dir, scratch_path(spark, "postings")).select(*RAW_COLUMNS, "source_file")
+
+
+def refresh_star_schema(spark, data_dir):
+    """Store the star of the bulk scrape, then bring it up to date with deliveries and takedowns.
+
+    Returns the refreshed fact table with the skills of each posting.
+    """
+    run = scratch_path(spark, "star")
+    MG.write_posting_table(MG.as_posting_table(read_raw_postings(spark, data_dir)), f"{run}/postings")
+    bulk = MG.posting_table(spark, f"{run}/postings").select(*RAW_COLUMNS)
+    SS.store_star(CL.clean_postings(bulk), f"{run}/star", upto=1)
+    MG.merge_into_posting_table(DV.delivered_records(read_scrape_files(spark, data_dir)), f"{run}/postings")
+    star = SS.refresh_star(spark, f"{run}/star", f"{run}/postings", read_takedowns(spark, data_dir))
+    return SS.postings_with_skills(star)
+
+
+def posting_history(spark, data_dir):
+    return HI.posting_history(read_raw_postings(spark, data_dir), DV.delivered_records(read_scrape_files(spark, data_dir)))
+
+
+def delivery_report(spark, data_dir):
+    files = read_scrape_files(spark, data_dir)
+    return HI.delivery_report(read_raw_postings(spark, data_dir), files, DV.parse_delivered_files(files))
 
 
 def apply_takedowns(spark, data_dir):
@@ -429,6 +465,49 @@ def publish_analysis_tables(spark, data_dir):
     return PB.publish_analysis_tables(star, scratch_path(spark, "published"))
 
 
+def publish_analysis_tables_versions(spark, data_dir):
+    """Publish all analyses of the bulk scrape, then of the merged postings, then of those that takedowns leave.
+
+    Returns the row counts of every table in each of the three versions.
+    """
+    root = scratch_path(spark, "versions")
+    merged = CL.clean_postings(merged_postings(spark, data_dir))
+    for postings in (clean(spark, data_dir), merged, IN.apply_takedowns(merged, read_takedowns(spark, data_dir))):
+        PB.publish_version(postings, root)
+    return PB.version_report(spark, root)
+
+
+# --- the whole market ----------------------------------------------------------------------
+
+def market_cube(spark, data_dir):
+    return MK.market_cube(clean(spark, data_dir))
+
+
+def compare_job_families(spark, data_dir):
+    return MK.compare_job_families(clean(spark, data_dir))
+
+
+def career_moves(spark, data_dir):
+    return MK.career_moves(clean(spark, data_dir))
+
+
+def employer_profiles(spark, data_dir):
+    """Profiles of all employers of clean postings; copies are recognised among all raw postings."""
+    return EM.employer_profiles(clean(spark, data_dir), DD.cross_board_duplicates(read_raw_postings(spark, data_dir)))
+
+
+def recover_salaries(spark, data_dir):
+    return PY.recover_salaries(read_raw_postings(spark, data_dir))
+
+
+def explain_pay_change(spark, data_dir):
+    return PY.explain_pay_change(A.data_analyst_cohort(clean(spark, data_dir)))
+
+
+def skill_bundles(spark, data_dir):
+    return MK.skill_bundles(A.data_analyst_cohort(clean(spark, data_dir)))
+
+
 # --- duplicates ----------------------------------------------------------------------------
 
 def latest_job_versions(spark, data_dir):

@@ -8,8 +8,8 @@ from them:
   buckets of groups, with the row counts per (group, salary) behind them;
 - every other analysis as one small table.
 
-A refresh asks the posting table which postings changed since the last one.
-It rebuilds the months that hold their old or new rows from the stored clean
+A refresh asks the posting table which postings changed since the last one,
+and takedown requests which stored postings they name. It rebuilds the months that hold their old or new rows from the stored clean
 rows, turns the changes into count changes (-1 for an old row, +1 for a new
 one) for the groups they touch, and computes the small tables anew from the
 stored clean rows. One commit then shows all of it and notes how far the
@@ -136,10 +136,12 @@ def refresh_analysis_tables(spark: SparkSession, root: str, posting_path: str, t
     """
     postings, tables = VersionedTables(spark, posting_path), VersionedTables(spark, root)
     nothing = spark.createDataFrame([], "table_name string, part string, rows bigint")
-    if postings.commit_no == tables.upto:
+    # Requests that came since the last refresh name stored postings.
+    taken = reliable(IN.taken_down(tables.read("clean"), takedowns))
+    if postings.commit_no == tables.upto and taken.isEmpty():
         return nothing
     changed = postings.read("postings").where(F.col("changed_in") > tables.upto)
-    ids = changed.select("posting_id")
+    ids = changed.select("posting_id").union(taken).distinct()
     new = reliable(_by_month(IN.apply_takedowns(CL.clean_postings(changed.select(*RAW_COLUMNS)), takedowns)))
     old = reliable(tables.read("clean").join(ids, "posting_id", "left_semi"))
     # One value per calendar month.

@@ -15,10 +15,11 @@ import itertools
 import re
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import RAW_COLUMNS
+from .versions import VersionedTables
 
 PARSED_SCHEMA = (
     "file_name string, delivered_at timestamp_ntz, record_no bigint, well_formed boolean, "
@@ -107,32 +108,31 @@ def malformed_records(files: DataFrame) -> DataFrame:
 def land_scrape_files(files: DataFrame, landing_root: str) -> DataFrame:
     """Parse files not landed before into ``landing_root``; return the landed records.
 
-    Layout: ``records/`` holds well-formed records, ``quarantine/`` malformed
-    ones, both partitioned by ``batch``; ``processed/`` lists landed files.
-    A batch id is derived from the names of the files it lands, and each batch
-    partition is written in overwrite mode, so a run that stops part-way and
-    is started again rewrites the same batch instead of doubling it. Files
-    already listed in ``processed/`` are skipped.
+    Records, held-back records and the names of the files they came from
+    become visible in one commit. A run that stops before it leaves nothing
+    behind for readers, so the next run loads the same files, and any that
+    arrived since, once.
     """
-    spark = files.sparkSession
-    root = landing_root.rstrip("/")
-    try:
-        done = spark.read.parquet(f"{root}/processed").select("file_name")
-        new = files.join(done, "file_name", "left_anti")
-    except Exception:
-        new = files
-    # An order-free digest of the new file names, combined map-side.
-    digest = new.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("file_name")).alias("x")).first()
-    if not digest["n"]:
-        return spark.read.parquet(f"{root}/records").drop("batch")
-    batch = f"{digest['n']:x}-{digest['x'] & 0xFFFFFFFFFFFFFFFF:016x}"
-    parsed = parse_delivered_files(new).withColumn("batch", F.lit(batch))
-    parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/_parsed")
-    stored = spark.read.parquet(f"{root}/_parsed").where(F.col("batch") == batch)
-    stored.where("well_formed").select("file_name", "delivered_at", "record_no", *RAW_COLUMNS, "batch") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/records")
-    stored.where("NOT well_formed").select("file_name", "record_no", "field_count", "record_text", "batch") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/quarantine")
-    new.select("file_name", "delivered_at", F.lit(batch).alias("batch")) \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{root}/processed")
-    return spark.read.parquet(f"{root}/records").drop("batch")
+    tables = VersionedTables(files.sparkSession, landing_root)
+    known = bool(tables.parts("files"))
+    new = files.join(tables.read("files").select("file_name"), "file_name", "left_anti") if known else files
+    if not known or not new.isEmpty():
+        run = tables.commit_no + 1
+        good, bad = f"{_GOOD}{run}", f"{_BAD}{run}"
+        parsed = parse_delivered_files(new).withColumn("part", F.when(F.col("well_formed"), good).otherwise(bad))
+        tables.write("records", parsed, [good, bad], even=False)
+        tables.write("files", new.select("file_name", "delivered_at").withColumn("part", F.lit(str(run))), [str(run)])
+        tables.commit()
+    return _landed(tables, _GOOD).select("file_name", "delivered_at", "record_no", *RAW_COLUMNS)
+
+
+def landed_malformed_records(spark: SparkSession, landing_root: str) -> DataFrame:
+    """The records held back by all landings: file name, record number, field count and the record's text."""
+    return _landed(VersionedTables(spark, landing_root), _BAD).select("file_name", "record_no", "field_count", "record_text")
+
+
+_GOOD, _BAD = "good-", "malformed-"
+
+
+def _landed(tables: VersionedTables, kind: str) -> DataFrame:
+    return tables.read("records", [p for p in tables.parts("records") if p.startswith(kind)])

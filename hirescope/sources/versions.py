@@ -7,7 +7,7 @@ new parts at once. A run that stops before its commit leaves the tables as
 they were, and running it again starts from there.
 
 A store takes one writer at a time. Folders of earlier commits stay on disk,
-as readers may still use them.
+so a reader can go on with the commit it began with, or ask for an older one.
 """
 
 from __future__ import annotations
@@ -25,13 +25,13 @@ _COMMITS = "commit_no bigint, upto bigint, table_name string, part string, versi
 
 
 class VersionedTables:
-    """The tables under ``root`` as of the last commit; a folder without commits has none.
+    """The tables under ``root`` as of the last commit, or of commit ``at``; a folder without commits has none.
 
     ``commit_no`` counts the commits. ``upto`` is a number that the writer
     keeps with them, such as the last commit of another store it has followed.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, at: int | None = None):
         self._spark, self._root = spark, root.rstrip("/")
         self.commit_no, self.upto = 0, 0
         self._parts: dict[str, dict[str, str]] = {}
@@ -42,12 +42,16 @@ class VersionedTables:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return
+        shown = log.agg(F.max("commit_no")).scalar() if at is None else F.lit(at)
         # One row per table and part.
-        for row in log.where(F.col("commit_no") == log.agg(F.max("commit_no")).scalar()).collect():
+        for row in log.where(F.col("commit_no") == shown).collect():
             self.commit_no, self.upto = row.commit_no, row.upto
             self._parts.setdefault(row.table_name, {})[row.part] = row.version
             self._schemas[row.table_name] = row.schema
 
+    def tables(self) -> list[str]:
+        return sorted(self._parts)
+
     def parts(self, table: str) -> list[str]:
         return sorted(self._parts.get(table, {}))
 
@@ -63,15 +67,16 @@ class VersionedTables:
         # Both are partition columns, so other parts are not read.
         return rows.where(F.concat("version", F.lit("/"), "part").isin([f"{v}/{p}" for p, v in live.items()])).drop("version")
 
-    def write(self, table: str, rows: DataFrame, parts: Sequence[str] | None = None) -> DataFrame:
+    def write(self, table: str, rows: DataFrame, parts: Sequence[str] | None = None, even: bool = True) -> DataFrame:
         """Write new parts, named by the column ``part``, and return them read back.
 
         With ``parts``, these are replaced, also those without rows, and others
         stay. Without it the whole table is replaced. Other readers see nothing
-        of this before ``commit``.
+        of this before ``commit``. Rows are dealt out again for even files,
+        unless ``even`` is false.
         """
         version = uuid.uuid4().hex
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._root}/{table}/version={version}")
+        (rows.hint("rebalance", "part") if even else rows).write.partitionBy("part").parquet(f"{self._root}/{table}/version={version}")
         self._schemas[table] = rows.drop("part").schema.json()
         if parts is None:
             written = self._spark.read.schema("part string").parquet(f"{self._root}/{table}/version={version}")

@@ -60,6 +60,36 @@ def test_landing_is_idempotent(spark, sf001, scratch):
     assert first == again == DV.ingest_scrape_files(files).count()
 
 
+def test_stopped_landings_load_each_file_once(spark, scratch, monkeypatch):
+    from hirescope.schemas import SCRAPE_FILE_SCHEMA
+    from hirescope.sources.versions import VersionedTables
+    # Made-up files of two records and a malformed one.
+    header = ",".join(RAW_COLUMNS) + "\n"
+    line = lambda i: f"{i}" + "," * (len(RAW_COLUMNS) - 1) + "\n"
+    rows = [(f"f{i}", dt.datetime(2024, 1, 1), header + line(2 * i) + "short\n" + line(2 * i + 1)) for i in range(5)]
+    files = lambda n: spark.createDataFrame(rows[:n], SCRAPE_FILE_SCHEMA)
+    for step, (owner, name, after) in enumerate([(VersionedTables, "write", 1), (VersionedTables, "write", 2), (VersionedTables, "commit", 0)]):
+        real, left = getattr(owner, name), iter(range(after))
+
+        def stopping(self, *args, real=real, left=left, **options):
+            if next(left, None) is None:
+                raise InterruptedError
+            done = real(self, *args, **options)
+            return done
+
+        with monkeypatch.context() as patch:
+            patch.setattr(owner, name, stopping)
+            if (name, after) == ("write", 2):  # stops right after the second write
+                patch.setattr(owner, "commit", stopping)
+            with pytest.raises(InterruptedError):
+                DV.land_scrape_files(files(2 + step), scratch)
+    for n in (4, 5, 5):
+        landed = DV.land_scrape_files(files(n), scratch)
+        assert sorted(int(r.posting_id) for r in landed.collect()) == list(range(2 * n))
+        assert DV.landed_malformed_records(spark, scratch).count() == n
+    assert DV.land_scrape_files(files(0), f"{scratch}/none").count() == 0
+
+
 def test_merge_rules(spark):
     bulk = raw_frame(spark, [
         dict(posting_id="1", date_time="2024-01-01 00:00:00", salary="a"),
