@@ -73,7 +73,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     ruled = url_rules.judge_urls(pages.select("url"), URL_RULES, [])
     labelled = ruled.where("rule is not null").select("row.url", (F.col("verdict") == url_rules.BLOCK).alias("blocked"))
-    judged = url_rules.judge_urls(pages, URL_RULES, url_rules.mine_blocked_tokens(labelled))
+    judged = url_rules.judge_urls(pages, URL_RULES, url_rules.mine_blocked_tokens(labelled, naming=url_rules.HOST_TOKENS))
     return judged.select("row.page_id", "host", "path", "rule", "verdict")
 
 

@@ -4,7 +4,8 @@ Written rules name a host and the start of a path; they decide for the pages
 that they cover. For all others, frequent combinations of URL tokens are mined
 with Spark's FP-growth from labelled URLs. Combinations that imply blocking
 with enough confidence and support are kept, without those that contain a
-shorter one. Each is indexed by its rarest token, so a URL is compared only
+shorter one. Where labels stem from written rules, a combination must name the
+host as these do: else one bad host could condemn a folder name everywhere. Each is indexed by its rarest token, so a URL is compared only
 with combinations that share that token.
 """
 
@@ -15,8 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLOCK, ALLOW = "block", "allow"
+#: Kinds of tokens that name the end of a host, as written rules do.
+HOST_TOKENS = ("top:", "site:")
 LABEL = "=block"
 MIN_SUPPORT = 0.005
+#: Labelled URLs that a combination must occur in, as a few may agree by chance.
+LEAST_URLS = 30
 MIN_CONFIDENCE = 0.95
 #: Labelled URLs that combinations are mined from.
 TRAIN_URLS = 200_000
@@ -46,25 +51,28 @@ def written_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
 
 
 def url_tokens(url: Column) -> Column:
-    """The distinct tokens of a URL: scheme, host endings, first host label, first folder, file type, argument names."""
+    """The distinct tokens of a URL: scheme, host endings, other host labels, folders, file type, argument names."""
     host, path = url_host(url), url_path(url)
     labels = F.split(host, r"\.")
     named = lambda name, value: F.when(value != "", F.concat(F.lit(name), value))
     arguments = F.transform(F.regexp_extract_all(url, F.lit(r"[?&]([^=&#]+)="), F.lit(1)), lambda a: F.concat(F.lit("argument:"), a))
+    parts = lambda name, values: F.transform(values, lambda v: F.when(v != "", F.concat(F.lit(name), v)))
+    inner = F.slice(labels, F.lit(1), F.greatest(F.size(labels) - 2, F.lit(0)))
+    folders = F.regexp_extract_all(path, F.lit(r"/([^/]+)(?=/)"), F.lit(1))
     tokens = F.array(
         named("scheme:", F.regexp_extract(url, r"^([A-Za-z]+)://", 1)),
         named("top:", F.element_at(labels, -1)),
         named("site:", F.regexp_extract(host, r"([^.]+\.[^.]+)$", 1)),
-        named("first:", F.when(F.size(labels) > 2, F.element_at(labels, 1))),
-        named("folder:", F.regexp_extract(path, r"^/([^/]+)/", 1)),
         named("type:", F.regexp_extract(path, r"\.([A-Za-z0-9]{1,5})$", 1)))
-    return F.array_distinct(F.array_compact(F.concat(tokens, F.coalesce(arguments, F.array().cast("array<string>")))))
+    return F.array_distinct(F.array_compact(F.concat(tokens, parts("label:", inner), parts("folder:", folders), F.coalesce(arguments, F.array().cast("array<string>")))))
 
 
 def mine_blocked_tokens(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE,
-                        urls: int = TRAIN_URLS) -> list[tuple[str, ...]]:
+                        urls: int = TRAIN_URLS, naming: tuple[str, ...] = ()) -> list[tuple[str, ...]]:
     """Token combinations that imply blocking, each with its rarest token first.
 
+    With ``naming``, only combinations that hold a token of one of these kinds count.
+
     labelled: url, blocked (boolean); rows with nulls are left out. About
     ``urls`` of them are used, drawn by a hash of the URL. The support bounds
     how many combinations can exist, however many rows there are.
@@ -73,8 +81,9 @@ def mine_blocked_tokens(labelled: DataFrame, min_support: float = MIN_SUPPORT, m
     count = rows.count()
     if count > urls:
         rows = rows.where(F.pmod(F.xxhash64(F.lit(17), "url"), F.lit(1 << 30)) < F.lit(urls / count * (1 << 30)))
-    if not count:
+    if count < LEAST_URLS:
         return []
+    min_support = max(min_support, LEAST_URLS / min(count, urls))
     label = F.when(F.col("blocked"), F.array(F.lit(LABEL))).otherwise(F.array().cast("array<string>"))
     baskets = rows.select(F.concat(url_tokens(F.col("url")), label).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
@@ -82,6 +91,8 @@ def mine_blocked_tokens(labelled: DataFrame, min_support: float = MIN_SUPPORT, m
     found = model.associationRules.where(F.col("consequent") == F.array(F.lit(LABEL))).select("antecedent").collect()
     kept: list[frozenset] = []
     for tokens in sorted({frozenset(r[0]) for r in found}, key=lambda t: (len(t), sorted(t))):
+        if naming and not any(t.startswith(naming) for t in tokens):
+            continue
         if not any(k <= tokens for k in kept):
             kept.append(tokens)
     return [tuple(sorted(k, key=lambda t: (singles[t], t))) for k in kept]

@@ -28,7 +28,9 @@ from ..session import reliable
 MAGIC = b"\x1f\x8b\x08"
 ARCHIVE_BYTES = 1 << 30
 RANGE_BYTES = 8 << 20
-CHUNK = 1 << 18
+MOST_RANGES = 50_000
+#: Bytes read from a store at once, and bytes unpacked at once, which may reach into the next record.
+CHUNK, STEP = 1 << 18, 1 << 13
 PAGE = "urn:page:"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
@@ -104,12 +106,25 @@ def _headers(data: bytes) -> dict[str, str]:
     return {k.lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
 
 
-def _member(file, at: int) -> tuple[dict[str, str], bytes, int] | None:
+class _Forward:
+    """Reads a file in large pieces, each once as long as places are asked for in order."""
+
+    def __init__(self, file):
+        self._file, self._at, self._data = file, 0, b""
+
+    def read(self, at: int, most: int) -> bytes:
+        """Some bytes from ``at`` on, as many as in MAGIC or more; fewer only at the end of the file."""
+        if not self._at <= at <= self._at + len(self._data) - len(MAGIC):
+            self._file.seek(at)
+            self._at, self._data = at, self._file.read(CHUNK)
+        return self._data[at - self._at:at - self._at + most]
+
+
+def _member(file: _Forward, at: int) -> tuple[dict[str, str], bytes, int] | None:
     """Headers, block and end of the record whose member starts at ``at``; None if none starts there."""
     unpack, parts, head, where = zlib.decompressobj(wbits=31), [], None, at
-    file.seek(at)
     while not unpack.eof:
-        chunk = file.read(CHUNK)
+        chunk = file.read(where, STEP)
         if not chunk:
             return None
         where += len(chunk)
@@ -132,7 +147,7 @@ def _member(file, at: int) -> tuple[dict[str, str], bytes, int] | None:
 
 def records_in_range(file, size: int, start: int, end: int) -> Iterator[tuple[dict[str, str], bytes]]:
     """Headers and block of every record whose first byte lies in [start, end)."""
-    at = start
+    at, file = start, _Forward(file)
     while at < end:
         record = _member(file, at)
         if record:
@@ -142,8 +157,7 @@ def records_in_range(file, size: int, start: int, end: int) -> Iterator[tuple[di
         # Search for the next place that may start a member; windows overlap by the length of the magic.
         found, look = -1, at + 1
         while found < 0 and look < min(end, size):
-            file.seek(look)
-            window = file.read(CHUNK)
+            window = file.read(look, CHUNK)
             place = window.find(MAGIC)
             found = look + place if place >= 0 else -1
             look += max(1, len(window) - len(MAGIC) + 1)
@@ -166,6 +180,9 @@ def read_archives(archives: DataFrame, root: str, range_bytes: int = RANGE_BYTES
     ``with_payload``). Sizes and digests of responses are taken from the
     payload itself, those of revisits from their headers.
     """
+    # Ranges grow with the archives, so that the number of tasks stays in bounds.
+    range_bytes = max(range_bytes, -(-(archives.agg(F.sum("size")).first()[0] or 0) // MOST_RANGES))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(root)
         types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]

@@ -4,6 +4,8 @@ import hashlib
 import io
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from hirescope.llm import jobs, url_rules, warc
 
 from .texts import table
@@ -96,3 +98,32 @@ def test_mined_combinations(spark):
     got = url_rules.judge_urls(spark.createDataFrame(urls, "url string, label boolean"), [], found).collect()
     assert all((r.verdict == "block") == r.row.label for r in got)
     assert url_rules.mine_blocked_tokens(spark.createDataFrame([], "url string, blocked boolean")) == []
+
+
+def test_a_blocked_folder_of_one_host_stays_open_elsewhere(spark, sf001):
+    rows = jobs.url_verdicts(spark, sf001).where("rule is null").collect()
+    assert rows and all(r.verdict == "allow" for r in rows if r.path.startswith("/es/"))
+
+
+def test_all_parts_of_a_url_are_tokens(spark):
+    url = "https://www.cheap-pills.example.com/en/news/a.html?id=1"
+    got = spark.createDataFrame([(url,)], "url string").select(url_rules.url_tokens(F.col("url"))).first()[0]
+    assert set(got) == {"scheme:https", "top:com", "site:example.com", "label:www", "label:cheap-pills", "folder:en", "folder:news",
+                        "type:html", "argument:id"}
+
+
+class CountingFile(io.BytesIO):
+    bytes_read = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.bytes_read += len(data)
+        return data
+
+
+def test_small_records_are_read_about_once():
+    one = gzip.compress(warc._record(1, "http://a.org", b"x" * 900, None, "2020-01-01T00:00:00Z"))
+    file = CountingFile(one * 20_000)
+    size = len(one) * 20_000
+    assert sum(1 for _ in warc.records_in_range(file, size, 0, size)) == 20_000
+    assert file.bytes_read < 1.1 * size
