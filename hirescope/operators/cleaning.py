@@ -8,6 +8,8 @@ and ``quarantined_postings`` returns them for inspection.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -143,36 +145,38 @@ PROFILE_PREFIX = 40
 def profile_missing(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     """Per column: null count, most frequent non-null value (ties to the smallest) and its count.
 
-    Values are counted by a 128-bit hash and their first characters, so long
-    texts are not shuffled. A second scan fetches the whole text of the few
-    values that can still be the mode.
+    Each column is read and counted on its own, by a 128-bit hash and the first
+    characters, so no row is copied and long texts are not shuffled. Only
+    columns whose most frequent value is longer than that are read again.
     """
-    cols = list(columns)
-    value = F.col("value")
-    long = raw.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
-        for c in cols])).alias("kv")).select("kv.*") \
-        .withColumn("a", F.when(value.isNotNull(), F.xxhash64("value"))) \
-        .withColumn("b", F.when(value.isNotNull(), F.xxhash64(F.lit(1), "value")))
-    counts = as_table(long.groupBy("column_name", "a", "b", F.left("value", F.lit(PROFILE_PREFIX)).alias("start"))
-                      .agg(F.count(F.lit(1)).alias("n")), "value-counts")
-    per_column = counts.groupBy("column_name").agg(
-        F.sum(F.when(F.col("a").isNull(), F.col("n")).otherwise(0)).alias("null_count"))
-    best = counts.where("a is not null").groupBy("column_name").agg(
-        F.min(F.struct((-F.col("n")).alias("less"), "start")).alias("best"))
-    # One row per column in ``best``. Once written, the candidates have a known size, so they are broadcast if small.
-    candidates = as_table(counts.where("a is not null").join(F.broadcast(best), "column_name")
-                          .where("n = -best.less and start = best.start").select("column_name", "a", "b", "n"), "mode-candidates")
-    nonnull = long.join(candidates, ["column_name", "a", "b"]).groupBy("column_name").agg(
-        F.min("value").alias("mode"), F.max("n").alias("mode_count"))
-    names = raw.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return (names
-            .join(per_column.select("column_name", "null_count"), "column_name", "left")
-            .join(nonnull, "column_name", "left")
-            .select("column_name",
-                    F.coalesce("null_count", F.lit(0)).cast("bigint").alias("null_count"),
-                    "mode",
-                    F.coalesce("mode_count", F.lit(0)).cast("bigint").alias("mode_count")))
+    def value_counts(name: str) -> DataFrame:
+        value = F.col("value")
+        return raw.select(F.col(f"`{name}`").cast("string").alias("value")).select(
+            F.when(value.isNotNull(), F.xxhash64("value")).alias("a"), F.when(value.isNotNull(), F.xxhash64(F.lit(1), "value")).alias("b"),
+            F.left("value", F.lit(PROFILE_PREFIX)).alias("start"), (F.length("value") > PROFILE_PREFIX).alias("cut")) \
+            .groupBy("a", "b", "start", "cut").agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("column_name"), "*")
+
+    counts = as_table(reduce(DataFrame.unionByName, map(value_counts, columns)), "value-counts")
+    some = F.col("a").isNotNull()
+    # One row per column.
+    found = {r.column_name: r for r in counts.groupBy("column_name").agg(
+        F.sum(F.when(~some, F.col("n")).otherwise(0)).alias("nulls"),
+        F.min(F.when(some, F.struct((-F.col("n")).alias("less"), "start", "cut"))).alias("best")).collect()}
+    best = {name: r.best for name, r in found.items() if r.best is not None}
+    modes = {name: top.start for name, top in best.items() if not top.cut}
+    again = [name for name in best if name not in modes]
+    if again:
+        whole = []
+        for name in again:
+            # The values that share count and first characters; they come in as many rows as such values exist.
+            same = counts.where((F.col("column_name") == name) & (F.col("n") == -best[name].less) & (F.col("start") == best[name].start))
+            value = F.col(f"`{name}`").cast("string")
+            whole.append(raw.select(value.alias("value"), F.xxhash64(value).alias("a"), F.xxhash64(F.lit(1), value).alias("b"))
+                         .join(same.select("a", "b"), ["a", "b"], "left_semi").agg(F.lit(name), F.min("value")))
+        modes |= dict(map(tuple, reduce(DataFrame.union, whole).collect()))
+    return raw.sparkSession.createDataFrame(
+        [(c, found[c].nulls if c in found else 0, modes.get(c), -best[c].less if c in best else 0) for c in columns],
+        "column_name string, null_count bigint, mode string, mode_count bigint")
 
 
 def clean_quality_report(raw: DataFrame) -> DataFrame:

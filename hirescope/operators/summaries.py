@@ -175,7 +175,8 @@ def salary_histogram(cohort: Cohort, bins: int = 7) -> DataFrame:
     vals = salary_samples(cohort)
     rng = vals.groupBy("sample").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     w = (F.col("hi") - F.col("lo")) / bins
-    binned = vals.join(rng, "sample").withColumn("_w", w)
+    # One row per sample, so salaries are not shuffled by three names.
+    binned = vals.join(F.broadcast(rng), "sample").withColumn("_w", w)
     raw_bin = F.floor(F.try_divide(F.col("value") - F.col("lo"), F.col("_w"))).cast("int") + 1
     clamped = F.coalesce(F.least(F.greatest(raw_bin, F.lit(1)), F.lit(bins)), F.lit(1))
     lower_of = lambda b: F.col("lo") + (b - 1) * F.col("_w")
