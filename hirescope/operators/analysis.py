@@ -110,7 +110,8 @@ def cohort_from_star(star: Star, family: str = rules.DEFAULT_FAMILY,
     return Cohort(postings, _mention_rows(postings, skills))
 
 
-def _top(df: DataFrame, count_col: str, name_col: str, n: int) -> DataFrame:
+def top_counts(df: DataFrame, count_col: str, name_col: str, n: int = 10) -> DataFrame:
+    """The n rows with the highest count, ties by name."""
     return df.orderBy(F.col(count_col).desc(), F.col(name_col).asc()).limit(n)
 
 
@@ -127,14 +128,19 @@ def band_label(lo: int, hi: int) -> str:
     return f"${lo:,} - ${hi:,}"
 
 
-def salary_distribution(family_postings: DataFrame, bands=rules.SALARY_BANDS) -> DataFrame:
-    """Postings per inclusive salary band; salaries in no band share a null band."""
+def salary_band(bands=rules.SALARY_BANDS):
+    """Label of the inclusive band that holds the salary, or null."""
     s = F.col("salary_standardized")
     label = None
     for lo, hi in bands:
         cond = s.between(F.lit(lo), F.lit(hi))
         label = F.when(cond, F.lit(band_label(lo, hi))) if label is None else label.when(cond, F.lit(band_label(lo, hi)))
-    return family_postings.groupBy(label.alias("range")).agg(F.count(F.lit(1)).alias("count"))
+    return label.alias("range")
+
+
+def salary_distribution(family_postings: DataFrame, bands=rules.SALARY_BANDS) -> DataFrame:
+    """Postings per inclusive salary band; salaries in no band share a null band."""
+    return family_postings.groupBy(salary_band(bands)).agg(F.count(F.lit(1)).alias("count"))
 
 
 # --- monthly trends ------------------------------------------------------------------------
@@ -182,12 +188,12 @@ def skill_counts(mentions: DataFrame) -> DataFrame:
 
 def top_skills(cohort: Cohort, n: int = 10) -> DataFrame:
     """The n most mentioned skills, ties by name."""
-    return _top(skill_counts(cohort.mentions), "count", "skill_name", n)
+    return top_counts(skill_counts(cohort.mentions), "count", "skill_name", n)
 
 
 def entry_level_skills(cohort: Cohort, levels: Sequence[str] = rules.JUNIOR_LEVELS, n: int = 10) -> DataFrame:
     """The n most mentioned skills in postings of junior levels."""
-    return _top(skill_counts(cohort.mentions.where(F.col("job_level").isin(list(levels)))),
+    return top_counts(skill_counts(cohort.mentions.where(F.col("job_level").isin(list(levels)))),
                 "count", "skill_name", n)
 
 
@@ -245,20 +251,20 @@ def salary_by_level(cohort: Cohort) -> DataFrame:
 
 # --- remote and on-site --------------------------------------------------------------------
 
-def _salary_sample(cohort: Cohort, remote: bool) -> DataFrame:
+def _salary_sample(cohort: Cohort, remote: bool, also: Sequence[str]) -> DataFrame:
     cond = F.col("remote") if remote else ~F.col("remote")
     return cohort.postings.where(cond).select(
-        "posting_id", F.round(F.col("salary_standardized"), 2).cast("double").alias("salary"))
+        "posting_id", F.round(F.col("salary_standardized"), 2).cast("double").alias("salary"), *also)
 
 
-def remote_salaries(cohort: Cohort) -> DataFrame:
-    """posting_id and salary (to cents) of every remote posting."""
-    return _salary_sample(cohort, True)
+def remote_salaries(cohort: Cohort, also: Sequence[str] = ()) -> DataFrame:
+    """posting_id and salary (to cents) of every remote posting; ``also`` names more columns to keep."""
+    return _salary_sample(cohort, True, also)
 
 
-def onsite_salaries(cohort: Cohort) -> DataFrame:
-    """posting_id and salary (to cents) of every on-site posting."""
-    return _salary_sample(cohort, False)
+def onsite_salaries(cohort: Cohort, also: Sequence[str] = ()) -> DataFrame:
+    """posting_id and salary (to cents) of every on-site posting; ``also`` names more columns to keep."""
+    return _salary_sample(cohort, False, also)
 
 
 # --- companies -----------------------------------------------------------------------------
@@ -270,7 +276,7 @@ def _named(cohort: Cohort, col: str) -> DataFrame:
 def top_companies(cohort: Cohort, n: int = 10) -> DataFrame:
     """The n companies with the most postings."""
     counts = _named(cohort, "company_name").groupBy("company_name").agg(F.count(F.lit(1)).alias("count"))
-    return _top(counts, "count", "company_name", n)
+    return top_counts(counts, "count", "company_name", n)
 
 
 def salary_by_company(cohort: Cohort) -> DataFrame:
@@ -279,6 +285,12 @@ def salary_by_company(cohort: Cohort) -> DataFrame:
         C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
 
 
+def most_used_platforms(counts: DataFrame, k: int = 2) -> DataFrame:
+    """The k boards with the highest ``count`` of each company, ties by board name."""
+    w = Window.partitionBy("company_name").orderBy(F.col("count").desc(), F.col("platform_name").asc())
+    return counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
+
+
 def company_top_platforms(cohort: Cohort, companies: Sequence[str] = rules.FOCUS_COMPANIES,
                           k: int = 2) -> DataFrame:
     """The k most used boards of each named company, ties by board name."""
@@ -286,8 +298,7 @@ def company_top_platforms(cohort: Cohort, companies: Sequence[str] = rules.FOCUS
               .where(F.col("company_name").isin(list(companies)) & F.col("platform").isNotNull())
               .groupBy("company_name", F.col("platform").alias("platform_name"))
               .agg(F.count(F.lit(1)).alias("count")))
-    w = Window.partitionBy("company_name").orderBy(F.col("count").desc(), F.col("platform_name").asc())
-    return counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
+    return most_used_platforms(counts, k)
 
 
 def _remote_counts(cohort: Cohort, col: str, remote_name: str, onsite_name: str) -> DataFrame:
@@ -298,7 +309,7 @@ def _remote_counts(cohort: Cohort, col: str, remote_name: str, onsite_name: str)
 def remote_friendly_companies(cohort: Cohort, n: int = 10) -> DataFrame:
     """The n companies with the most remote postings, with their on-site counts."""
     counts = _remote_counts(cohort, "company_name", "remote_job", "onsite_job")
-    return _top(counts, "remote_job", "company_name", n)
+    return top_counts(counts, "remote_job", "company_name", n)
 
 
 # --- boards --------------------------------------------------------------------------------
@@ -311,14 +322,14 @@ def platform_counts(cohort: Cohort) -> DataFrame:
 
 def top_platforms(cohort: Cohort, n: int = 10) -> DataFrame:
     """The n boards carrying the most postings."""
-    return _top(platform_counts(cohort), "count", "platform_name", n)
+    return top_counts(platform_counts(cohort), "count", "platform_name", n)
 
 
-def platform_salaries(cohort: Cohort, platforms: Sequence[str] = rules.FOCUS_PLATFORMS) -> DataFrame:
-    """Every salary on the named boards, unrounded, for box plots."""
+def platform_salaries(cohort: Cohort, platforms: Sequence[str] = rules.FOCUS_PLATFORMS, also: Sequence[str] = ()) -> DataFrame:
+    """Every salary on the named boards, unrounded, for box plots; ``also`` names more columns to keep."""
     return cohort.postings.where(F.col("platform").isin(list(platforms))).select(
         F.col("platform").alias("platform_name"),
-        F.col("salary_standardized").cast("double").alias("salary_standardized"))
+        F.col("salary_standardized").cast("double").alias("salary_standardized"), *also)
 
 
 def remote_platforms(cohort: Cohort, n: int = 10) -> DataFrame:

@@ -120,8 +120,9 @@ def test_incremental_merge_equals_batch(spark, sf001, scratch):
     changed = M.merge_into_posting_table(records, table).count()
     assert changed > 0
     stored = M.posting_table(spark, table).select(*RAW_COLUMNS, "source_file")
-    batch = jobs.merge_scrape_deliveries(spark, sf001)
+    batch = jobs.merged_postings(spark, sf001)
     assert sorted(rows_of(stored), key=repr) == sorted(rows_of(batch), key=repr)
+    assert sorted(rows_of(jobs.merge_scrape_deliveries(spark, sf001)), key=repr) == sorted(rows_of(batch), key=repr)
     assert M.merge_into_posting_table(records, table).count() == 0
 
 
@@ -231,6 +232,24 @@ def test_refresh_drops_a_month_left_empty(spark, scratch):
         assert sorted(rows_of(stored), key=repr) == sorted(rows_of(fn(full)), key=repr), name
 
 
+def test_new_takedowns_reach_refreshed_analyses(spark, scratch):
+    from hirescope.operators import cleaning as CL
+    from hirescope.plans import refresh as RF
+    from hirescope.schemas import TAKEDOWN_SCHEMA
+    from .helpers import sample_rows
+    raw = raw_frame(spark, sample_rows())
+    M.write_posting_table(M.as_posting_table(raw), f"{scratch}/postings")
+    RF.build_analysis_tables(CL.clean_postings(raw), f"{scratch}/tables")
+    none = spark.createDataFrame([], TAKEDOWN_SCHEMA)
+    take = spark.createDataFrame([(1, "1", None, None, None), (2, None, "Walmart", None, None)], TAKEDOWN_SCHEMA)
+    companies = lambda: {r.company_name for r in RF.analysis_table(spark, f"{scratch}/tables", "salary_by_company").collect()}
+    RF.refresh_analysis_tables(spark, f"{scratch}/tables", f"{scratch}/postings", none)
+    before = companies()
+    assert RF.refresh_analysis_tables(spark, f"{scratch}/tables", f"{scratch}/postings", take).count() > 0
+    assert before - companies() == {"State of Missouri", "Walmart"} & before != set()
+    assert RF.refresh_analysis_tables(spark, f"{scratch}/tables", f"{scratch}/postings", take).count() == 0
+
+
 def test_refresh_group_tables_match_full_rebuild(spark, sf001, scratch):
     from hirescope.operators import analysis as A
     from hirescope.operators import cleaning as CL
