@@ -12,10 +12,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions import columns as C
 from ..functions import rules
-from ..schemas import CLEAN_COLUMNS, RAW_COLUMNS
+from ..schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, RAW_COLUMNS
 from ..session import as_table
 
 
@@ -122,20 +123,18 @@ def quarantined_postings(raw: DataFrame) -> DataFrame:
         F.col("salary_standardized_text").alias("salary_standardized"))
 
 
-def write_clean_tables(raw: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
-    """Write the clean table and the quarantine from one pass over the raw rows.
+def write_clean_tables(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write clean and held-back rows from one pass over the raw rows; returns both tables.
 
-    The typed rows are written once, with a flag saying whether they parsed,
-    and the two tables are split from that single write.
+    Rows are written once, partitioned by whether all typed fields parsed.
+    Held-back rows have posting_id and the columns that failed.
     """
     typed = typed_postings(raw).withColumn("valid", F.size("errors") == 0)
-    typed.write.mode("overwrite").parquet(clean_path + "/_typed")
-    spark = raw.sparkSession
-    stored = spark.read.parquet(clean_path + "/_typed")
-    stored.where("valid").select(*CLEAN_COLUMNS).write.mode("overwrite").parquet(clean_path + "/postings")
-    stored.where("NOT valid").select("posting_id", F.array_join("errors", ",").alias("failing_columns")) \
-        .write.mode("overwrite").parquet(quarantine_path)
-    return spark.read.parquet(clean_path + "/postings")
+    typed.select(*CLEAN_COLUMNS, F.when(~F.col("valid"), F.array_join("errors", ",")).alias("failing_columns"), "valid") \
+        .write.partitionBy("valid").parquet(path)
+    schema = T.StructType([*CLEAN_SCHEMA, T.StructField("failing_columns", T.StringType()), T.StructField("valid", T.BooleanType())])
+    stored = raw.sparkSession.read.schema(schema).parquet(path)
+    return stored.where("valid").select(*CLEAN_COLUMNS), stored.where("not valid").select("posting_id", "failing_columns")
 
 
 #: Leading characters by which column profiling tells equally frequent values apart at first.

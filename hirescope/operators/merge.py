@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..schemas import RAW_COLUMNS
+from ..session import as_table
 from ..sources.versions import VersionedTables
 from .star import number_values
 
@@ -94,7 +95,8 @@ def merge_into_posting_table(records: DataFrame, path: str) -> DataFrame:
     tables = VersionedTables(records.sparkSession, path)
     change = tables.commit_no + 1
     buckets = len(tables.parts("postings"))
-    fresh = _delivered_rows(records, change)
+    # Stored once, as delivered files are costly to parse.
+    fresh = as_table(_delivered_rows(records, change), "delivered")
     # At most one value per bucket.
     touched = [r.part for r in fresh.select(_bucket(buckets).alias("part")).distinct().collect()]
     current = tables.read("postings", touched).drop("part")

@@ -1,8 +1,8 @@
 """Linear salary models fitted with distributed normal equations.
 
 Features are sparse 0/1 indicators (level, remote, top skills) plus an
-intercept. Each posting emits the products of its own active features (at
-most a few dozen pairs, independent of the data size); summing them per
+intercept. Each distinct set of active features emits the products of its own
+features (at most a few dozen pairs); summing them per
 feature pair gives X'X and X'y in one aggregation. Only that small matrix,
 one per model, is solved in Python (``applyInPandas`` per model group), with
 the minimum-norm least-squares solution when the features are collinear.
@@ -60,10 +60,12 @@ def normal_equations(rows: DataFrame, group_cols: Sequence[str] = ()) -> DataFra
     ``rows`` has the group columns, features and y.
     """
     g = list(group_cols)
-    pairs = rows.select(*g, "y", F.explode("features").alias("fi"), "features").select(
-        *g, "y", "fi", F.explode("features").alias("fj"))
+    # Postings with the same features are one row before they are spread over pairs.
+    alike = rows.groupBy(*g, F.array_sort("features").alias("features")).agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("y"))
+    pairs = alike.select(*g, "n", "y", F.explode("features").alias("fi"), "features").select(
+        *g, "n", "y", "fi", F.explode("features").alias("fj"))
     return pairs.groupBy(*g, "fi", "fj").agg(
-        F.count(F.lit(1)).cast("double").alias("xx"),
+        F.sum("n").cast("double").alias("xx"),
         F.sum(F.when(F.col("fi") == F.col("fj"), F.col("y"))).alias("xy"))
 
 

@@ -26,7 +26,7 @@ from ..operators import models as MD
 from ..operators import pay as PY
 from ..operators import summaries as S
 from ..schemas import RAW_COLUMNS
-from ..session import scratch_path
+from ..session import run_concurrently, scratch_path
 from ..sources import delivered as DV
 from ..sources import snapshot as SN
 from ..sources.tables import read_raw_postings, read_scrape_files, read_takedowns, table_path
@@ -102,8 +102,7 @@ def cast_posting_types(spark, data_dir):
 
 def clean_postings(spark, data_dir):
     """Store the clean table and the quarantine; returns the clean table."""
-    run = scratch_path(spark, "clean")
-    return CL.write_clean_tables(read_raw_postings(spark, data_dir), f"{run}/clean", f"{run}/quarantine")
+    return CL.write_clean_tables(read_raw_postings(spark, data_dir), scratch_path(spark, "clean"))[0]
 
 
 def clean_quality_report(spark, data_dir):
@@ -426,10 +425,10 @@ def delivery_report(spark, data_dir):
 def apply_takedowns(spark, data_dir):
     """Postings left after takedowns; the request log and the remaining skill links are stored beside them."""
     run, requests = scratch_path(spark, "takedowns"), read_takedowns(spark, data_dir)
-    before = clean(spark, data_dir)
-    stored(IN.takedown_log(before, requests), f"{run}/log")
+    before = stored(clean(spark, data_dir), f"{run}/before")
     left = IN.apply_takedowns(before, requests)
-    stored(ST.bridge_posting_skill(left, ST.dim_skill(before)), f"{run}/posting_skill")
+    run_concurrently({"log": lambda: stored(IN.takedown_log(before, requests), f"{run}/log"),
+                      "links": lambda: stored(ST.bridge_posting_skill(left, ST.dim_skill(before)), f"{run}/posting_skill")})
     return left
 
 
@@ -535,9 +534,19 @@ def approx_top_skills(spark, data_dir):
 # --- models --------------------------------------------------------------------------------
 
 def salary_regression(spark, data_dir):
-    """Fit the model and store its coefficients."""
-    fitted = MD.salary_regression(A.data_analyst_cohort(clean(spark, data_dir)))
-    return stored(fitted, scratch_path(spark, "salary-model"))
+    """Fit the model and store its coefficients, and beside them how well it fits its training rows."""
+    run = scratch_path(spark, "salary-model")
+    rows = stored(A.data_analyst_cohort(clean(spark, data_dir)), f"{run}/postings")
+    fitted = stored(MD.salary_regression(rows), f"{run}/coefficients")
+    stored(regression_fit(rows, fitted), f"{run}/fit")
+    return fitted
+
+
+def regression_fit(rows, coefficients=None):
+    """n, r2 and rmse of the salary model on the salaried postings of a cohort."""
+    train = rows.where(F.col("salary_standardized").isNotNull())
+    train = MD.with_target(MD.posting_features(train, MD.top_skills_by_group(rows, (), 10)))
+    return MD.fit_quality(train, MD.fit_linear_model(train) if coefficients is None else coefficients)
 
 
 def salary_prediction(spark, data_dir):
@@ -594,11 +603,7 @@ def takedown_log(spark, data_dir):
 
 
 def salary_regression_fit(spark, data_dir):
-    rows = A.data_analyst_cohort(clean(spark, data_dir))
-    train = rows.where(F.col("salary_standardized").isNotNull())
-    top = MD.top_skills_by_group(rows, (), 10)
-    train = MD.with_target(MD.posting_features(train, top))
-    return MD.fit_quality(train, MD.fit_linear_model(train))
+    return regression_fit(A.data_analyst_cohort(clean(spark, data_dir)))
 
 
 def incremental_analysis_refresh(spark, data_dir):
