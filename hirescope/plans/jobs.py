@@ -17,6 +17,7 @@ from ..operators import cleaning as CL
 from ..operators import star as ST
 from ..operators import approx as AP
 from ..operators import dedup as DD
+from ..operators import described_skills as DS
 from ..operators import employers as EM
 from ..operators import history as HI
 from ..operators import integrity as IN
@@ -499,6 +500,10 @@ def recover_salaries(spark, data_dir):
     return PY.recover_salaries(read_raw_postings(spark, data_dir))
 
 
+def extract_description_skills(spark, data_dir):
+    return DS.extract_description_skills(read_raw_postings(spark, data_dir))
+
+
 def explain_pay_change(spark, data_dir):
     return PY.explain_pay_change(A.data_analyst_cohort(clean(spark, data_dir)))
 
