@@ -6,10 +6,11 @@ the group, so a prediction costs two small softmaxes. The sum of the log
 probabilities of all words, each hidden in turn, is the pseudo-likelihood of a
 document: fluent text scores higher per word than noise.
 
-Training covers all documents. Each task trains a copy of the network on its
-own documents, with a random seventh of the words hidden, and the copies are
-averaged by their number of words. Documents are divided over a few such
-rounds, so each is trained on once.
+Training covers every word of all documents, each hidden once. Documents are
+dealt into groups by a hash of their id. A copy of the network is trained on
+each group, and the copies are averaged by their number of words. Groups are
+divided over a few such rounds. They don't depend on how the input is
+partitioned, so neither does the model.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,8 +30,10 @@ CODES = GROUPS * GROUPS
 SIDE = 3
 EMBEDDING, HIDDEN = 16, 32
 ROUNDS = 3
-MASKED = 1 / 7
-BATCH = 512
+BATCH = 4096
+#: Documents in one group on average, and words that are shuffled together before they are trained on.
+GROUP_DOCUMENTS = 2500
+WORDS_AT_ONCE = 8 * BATCH
 RATE = 0.1
 FAN_IN = 32
 
@@ -82,8 +84,8 @@ class WindowNetwork:
     def log_probability(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each word at ``places``, given the words around it."""
         out = np.empty(len(places), dtype=np.float32)
-        for at in range(0, len(places), 16 * BATCH):
-            own = places[at:at + 16 * BATCH]
+        for at in range(0, len(places), 2 * BATCH):
+            own = places[at:at + 2 * BATCH]
             target = line[own]
             order = np.argsort(target, kind="stable")
             target = target[order]
@@ -122,8 +124,10 @@ class WindowNetwork:
             back = back[:, :-1] * (1 - h[:, :-1] ** 2)
             part["mixing"][:] = x.T @ back
             deep = (back @ self.part["mixing"][:-1].T).reshape(-1, EMBEDDING)
-            order = np.argsort(around, axis=None, kind="stable")
-            words, first = np.unique(around.ravel()[order], return_index=True)
+            order = np.argsort(around.astype(np.uint16), axis=None, kind="stable")  # short numbers are sorted by their digits
+            ordered = around.ravel()[order]
+            first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+            words = ordered[first]
             part["embedding"][words] = np.add.reduceat(deep[order], first)
             for name, rows in (("group", slice(None)), ("mixing", slice(None)), ("member", used), ("embedding", words)):
                 slope = part[name][rows] / len(own)
@@ -159,30 +163,42 @@ def _model_row(task: int, words: int, weights: np.ndarray) -> pa.RecordBatch:
 
 def train_window_network(docs: DataFrame, rounds: int = ROUNDS) -> WindowNetwork:
     """Train on every text of ``docs`` (doc_id, text). Texts that are null or have no word teach nothing."""
-    network, texts = WindowNetwork(), _texts(docs)
-    tasks = texts.rdd.getNumPartitions()
+    network = WindowNetwork()
+    groups = max(1, -(-docs.count() // GROUP_DOCUMENTS))
+    texts = _texts(docs).withColumn("task", F.pmod(F.xxhash64(F.lit(29), "doc_id"), F.lit(groups)))
     for turn in range(rounds):
         start = network.weights
 
-        def fit(batches: Iterator[pa.RecordBatch], start=start, turn=turn) -> Iterator[pa.RecordBatch]:
-            own, words = WindowNetwork(start), 0
-            squares, task = np.full(_SIZE, 1e-4, dtype=np.float32), TaskContext.get().partitionId()
-            chance = np.random.default_rng((turn, task))
+        def fit(batches: Iterator[pa.RecordBatch], start=start) -> Iterator[pa.RecordBatch]:
+            task, own, squares, chance, words = None, None, None, None, 0
+            held: list[np.ndarray] = []
+
+            def learn() -> None:
+                line, places = joined(held)
+                own.train(line, chance.permutation(places), squares)
+                held.clear()
+
             for batch in batches:
-                held: list[np.ndarray] = []
-                for i, text in enumerate(batch.column("text")):
+                for group, text in zip(batch.column("task").to_pylist(), batch.column("text")):
+                    if group != task:
+                        if words:
+                            learn()
+                            yield _model_row(task, words, own.weights * np.float32(words))
+                        task, words, own = group, 0, WindowNetwork(start)
+                        squares, chance = np.full(_SIZE, 1e-4, dtype=np.float32), np.random.default_rng(group)
+                        held.clear()
                     held.append(codes(text.as_py()))
-                    if i == batch.num_rows - 1 or sum(map(len, held)) >= BATCH / MASKED:
-                        line, places = joined(held)
-                        own.train(line, chance.permutation(places[chance.random(len(places)) < MASKED]), squares)
-                        words += len(places)
-                        held = []
+                    words += len(held[-1])
+                    if sum(map(len, held)) >= WORDS_AT_ONCE:
+                        learn()
             if words:
+                learn()
                 yield _model_row(task, words, own.weights * np.float32(words))
 
-        part = texts.where(F.pmod(F.xxhash64(F.lit(29), "doc_id"), F.lit(rounds)) == turn)
-        models = part.mapInArrow(fit, "task long, words long, weights binary")
-        got = _added(models, tasks).collect()
+        # The order makes a repeated task train the same copies.
+        part = texts.where(F.col("task") % rounds == turn).select("task", "doc_id", "text") \
+            .repartition("task").sortWithinPartitions("task", "doc_id", F.xxhash64("text"))
+        got = _added(part.mapInArrow(fit, "task long, words long, weights binary"), groups).collect()
         if got:
             total = sum(np.frombuffer(r.weights, dtype=np.float32).astype(np.float64) for r in sorted(got, key=lambda r: r.task))
             network = WindowNetwork((total / sum(r.words for r in got)).astype(np.float32))

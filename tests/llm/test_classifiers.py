@@ -100,6 +100,12 @@ def test_masked_model_on_odd_documents(spark):
     assert masked_lm.score_documents(spark.createDataFrame([], SCHEMA), network).count() == 0
 
 
+def test_masked_model_does_not_depend_on_partitions(spark, sf001):
+    docs = table(spark, sf001, "documents")
+    a, b = (masked_lm.train_window_network(docs.repartition(n)).weights for n in (1, 7))
+    assert np.array_equal(a, b)
+
+
 def test_masked_probabilities_sum_to_one():
     network = masked_lm.WindowNetwork()
     line, places = masked_lm.joined([np.arange(7, dtype=np.int32)])
