@@ -36,9 +36,12 @@ GROUP_DOCUMENTS = 2500
 WORDS_AT_ONCE = 8 * BATCH
 RATE = 0.1
 FAN_IN = 32
+#: Bound of a score before it becomes a probability, so that none overflows.
+MOST = 60.0
 
 _SHAPES = {"embedding": (CODES + 1, EMBEDDING), "mixing": (2 * SIDE * EMBEDDING + 1, HIDDEN),
            "group": (HIDDEN + 1, GROUPS), "member": (GROUPS, HIDDEN + 1, GROUPS)}
+_ONES = np.ones(GROUPS, dtype=np.float32)
 _AROUND = np.array([i for i in range(-SIDE, SIDE + 1) if i])
 _SIZE = sum(int(np.prod(s)) for s in _SHAPES.values())
 
@@ -76,11 +79,18 @@ class WindowNetwork:
         return x, np.hstack((np.tanh(x @ self.part["mixing"]), one))
 
     @staticmethod
-    def _log_softmax(z: np.ndarray) -> np.ndarray:
-        z -= z.max(1, keepdims=True)
-        z -= np.log(np.exp(z).sum(1, keepdims=True))
+    def _softmax(z: np.ndarray) -> np.ndarray:
+        np.exp(np.clip(z, -MOST, MOST, out=z), out=z)
+        z /= (z @ _ONES)[:, None]
         return z
 
+    @staticmethod
+    def _log_chance(z: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """Log of the softmax of each row at its chosen column."""
+        np.clip(z, -MOST, MOST, out=z)
+        own = z[np.arange(len(z)), chosen]
+        return own - np.log(np.exp(z, out=z) @ _ONES)
+
     def log_probability(self, line: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each word at ``places``, given the words around it."""
         out = np.empty(len(places), dtype=np.float32)
@@ -91,11 +101,11 @@ class WindowNetwork:
             target = target[order]
             _, h = self._hidden(line[own[order, None] + _AROUND])
             group, member = target >> GROUP_BITS, target & (GROUPS - 1)
-            got = self._log_softmax(h @ self.part["group"])[np.arange(len(own)), group]
+            got = self._log_chance(h @ self.part["group"], group)
             ends = np.searchsorted(group, np.arange(GROUPS + 1))
             for g in np.flatnonzero(np.diff(ends)):
                 a, b = ends[g], ends[g + 1]
-                got[a:b] += self._log_softmax(h[a:b] @ self.part["member"][g])[np.arange(b - a), member[a:b]]
+                got[a:b] += self._log_chance(h[a:b] @ self.part["member"][g], member[a:b])
             out[at + order] = got
         return out
 
@@ -109,7 +119,7 @@ class WindowNetwork:
             target, around = line[own], line[own[:, None] + _AROUND]
             x, h = self._hidden(around)
             group, member, rows = target >> GROUP_BITS, target & (GROUPS - 1), np.arange(len(own))
-            p = np.exp(self._log_softmax(h @ self.part["group"]))
+            p = self._softmax(h @ self.part["group"])
             p[rows, group] -= 1
             part["group"][:] = h.T @ p
             back = p @ self.part["group"].T
@@ -117,7 +127,7 @@ class WindowNetwork:
             used = np.flatnonzero(np.diff(ends))
             for g in used:
                 a, b = ends[g], ends[g + 1]
-                p = np.exp(self._log_softmax(h[a:b] @ self.part["member"][g]))
+                p = self._softmax(h[a:b] @ self.part["member"][g])
                 p[np.arange(b - a), member[a:b]] -= 1
                 part["member"][g] = h[a:b].T @ p
                 back[a:b] += p @ self.part["member"][g].T
