@@ -1,4 +1,3 @@
-import os
 import zlib
 from collections import defaultdict
 
