@@ -30,7 +30,7 @@ from ..schemas import RAW_COLUMNS
 from ..session import run_concurrently, scratch_path
 from ..sources import delivered as DV
 from ..sources import snapshot as SN
-from ..sources.tables import read_raw_postings, read_scrape_files, read_takedowns, table_path
+from ..sources.tables import read_raw_postings, read_scrape_files, read_takedowns
 from ..streaming import jobs as SJ
 from . import publish as PB
 from . import refresh as RF

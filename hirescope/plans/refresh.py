@@ -32,7 +32,6 @@ from ..functions import rules
 from ..operators import analysis as A
 from ..operators import cleaning as CL
 from ..operators import integrity as IN
-from ..operators import merge as M
 from ..schemas import RAW_COLUMNS
 from ..session import reliable, run_concurrently
 from ..sources.versions import VersionedTables
