@@ -33,7 +33,7 @@ def default_tokenizer() -> str:
 def masked_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a masked language model trained on all documents explains each of them."""
     docs = read_table(spark, data_dir, "documents")
-    return masked_lm.score_documents(docs, masked_lm.train_window_network(docs))
+    return masked_lm.score_documents(docs, masked_lm.train_window_network(docs), masked_lm.count_words(docs))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Every word is predicted from the three words on either side. Words are hashed
 into 4096 codes; a code is predicted in two steps, its group and its place in
-the group, so a prediction costs two small softmaxes. The sum of the log
+the group, so a prediction costs two small softmaxes. A third step gives the
+word's share of its code, from counts of every word of the corpus, so a rare
+word doesn't pass for a frequent one with the same code. The sum of the log
 probabilities of all words, each hidden in turn, is the pseudo-likelihood of a
 document: fluent text scores higher per word than noise.
 
@@ -16,12 +18,14 @@ partitioned, so neither does the model.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import as_table
 from .hashing import word_hashes
 
 GROUP_BITS = 6
@@ -34,6 +38,10 @@ BATCH = 4096
 #: Documents in one group on average, and words that are shuffled together before they are trained on.
 GROUP_DOCUMENTS = 2500
 WORDS_AT_ONCE = 8 * BATCH
+#: Words counted together in a task before they are shuffled.
+COUNTED_AT_ONCE = 1 << 21
+#: The most frequent words go to every task (4 MB); the counts of all others are joined in.
+FREQUENT_WORDS = 1 << 18
 RATE = 0.1
 FAN_IN = 32
 #: Bound of a score before it becomes a probability, so that none overflows.
@@ -46,9 +54,9 @@ _AROUND = np.array([i for i in range(-SIDE, SIDE + 1) if i])
 _SIZE = sum(int(np.prod(s)) for s in _SHAPES.values())
 
 
-def codes(data: bytes) -> np.ndarray:
-    """The code of every word of a text."""
-    return (word_hashes(data) >> np.uint64(64 - 2 * GROUP_BITS)).astype(np.int32)
+def code_of(words: np.ndarray) -> np.ndarray:
+    """The codes of hashed words."""
+    return (words >> np.uint64(64 - 2 * GROUP_BITS)).astype(np.int32)
 
 
 def joined(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -197,7 +205,7 @@ def train_window_network(docs: DataFrame, rounds: int = ROUNDS) -> WindowNetwork
                         task, words, own = group, 0, WindowNetwork(start)
                         squares, chance = np.full(_SIZE, 1e-4, dtype=np.float32), np.random.default_rng(group)
                         held.clear()
-                    held.append(codes(text.as_py()))
+                    held.append(code_of(word_hashes(text.as_py())))
                     words += len(held[-1])
                     if sum(map(len, held)) >= WORDS_AT_ONCE:
                         learn()
@@ -215,29 +223,95 @@ def train_window_network(docs: DataFrame, rounds: int = ROUNDS) -> WindowNetwork
     return network
 
 
-def score_documents(docs: DataFrame, network: WindowNetwork) -> DataFrame:
+@dataclass
+class WordCounts:
+    """How often each word occurs in a corpus: word (its hash) and n."""
+
+    table: DataFrame
+    frequent: np.ndarray
+    frequent_n: np.ndarray
+    #: Log of the occurrences of each code, with one more for each of its words and one for all unseen words.
+    code_sizes: np.ndarray
+
+
+def count_words(docs: DataFrame) -> WordCounts:
+    """Count every word of all texts of ``docs`` (doc_id, text). The counts are stored in the shared folder."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def counted() -> pa.RecordBatch:
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+        for batch in batches:
+            for text in batch.column("text"):
+                held.append(word_hashes(text.as_py()))
+                size += len(held[-1])
+                if size >= COUNTED_AT_ONCE:
+                    yield counted()
+                    held, size = [], 0
+        if size:
+            yield counted()
+
+    table = as_table(_texts(docs).select("text").mapInArrow(count, "word long, n long")
+                     .groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    frequent = table.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toArrow().sort_by("word")
+    sizes = np.ones(CODES)
+    for code, size in table.groupBy(F.shiftrightunsigned("word", 64 - 2 * GROUP_BITS)).agg(F.sum(F.col("n") + 1)).collect():
+        sizes[code] += size
+    return WordCounts(table, frequent["word"].to_numpy(), frequent["n"].to_numpy(), np.log(sizes))
+
+
+def score_documents(docs: DataFrame, network: WindowNetwork, counts: WordCounts) -> DataFrame:
     """doc_id, n_words, log_likelihood and mean_log_likelihood for every row of ``docs``, from its whole text.
 
     log_likelihood sums the log probability of every word given its
-    neighbours. A text that is null or has no word has n_words 0,
-    log_likelihood 0 and no mean. Repeated rows are scored again; columns
-    other than doc_id and text are ignored.
+    neighbours; a word that ``counts`` doesn't hold counts as one seen less
+    than once. A text that is null or has no word has n_words 0,
+    log_likelihood 0 and no mean. Repeated rows are returned as often as they
+    occur; columns other than doc_id and text are ignored.
     """
-    weights = network.weights
+    weights, frequent, sizes = network.weights, counts.frequent, counts.code_sizes
+    gains = np.log(counts.frequent_n + 1.0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = WindowNetwork(weights)
         for batch in batches:
             for at in range(0, batch.num_rows, 64):
                 part = batch.slice(at, 64)
-                texts = [codes(t.as_py()) for t in part.column("text")]
-                counts = np.array([len(t) for t in texts])
-                line, places = joined(texts)
-                owner = np.repeat(np.arange(len(texts)), counts)
-                total = np.bincount(owner, model.log_probability(line, places), len(texts)) if len(places) else np.zeros(len(texts))
+                texts = [word_hashes(t.as_py()) for t in part.column("text")]
+                n = np.array([len(t) for t in texts])
+                words = np.concatenate(texts)
+                code = code_of(words)
+                line, places = joined(np.split(code, np.cumsum(n)[:-1]))
+                owner, words = np.repeat(np.arange(len(n)), n), words.view(np.int64)
+                chance, rare = np.zeros(len(words)), np.ones(len(words), dtype=bool)
+                if len(words):
+                    chance = model.log_probability(line, places) - sizes[code]
+                if len(frequent):
+                    found = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+                    rare = frequent[found] != words
+                    chance += np.where(rare, 0, gains[found])
+                # Each list starts with the key of its document, so none is empty, followed by the words to look up.
+                ends = np.concatenate(([0], np.cumsum(np.bincount(owner[rare], minlength=len(n)) + 1)))
+                look_up = np.empty(ends[-1], dtype=np.int64)
+                first = np.zeros(ends[-1], dtype=bool)
+                first[ends[:-1]] = True
+                look_up[first], look_up[~first] = part.column("key").to_numpy(), words[rare]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts), pa.array(total),
-                     pa.array(total / np.maximum(counts, 1), mask=counts == 0)],
-                    names=["doc_id", "n_words", "log_likelihood", "mean_log_likelihood"])
-
-    return _texts(docs).mapInArrow(score, "doc_id long, n_words long, log_likelihood double, mean_log_likelihood double")
+                    [part.column("doc_id"), part.column("key"), pa.array(n), pa.array(np.bincount(owner, chance, len(n))),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(look_up))],
+                    names=["doc_id", "key", "n_words", "known", "look_up"])
+
+    scored = _texts(docs).withColumn("key", F.xxhash64("doc_id", "text")) \
+        .mapInArrow(score, "doc_id long, key long, n_words long, known double, look_up array<long>")
+    first = F.col("place") == 0
+    rows = scored.select("doc_id", "key", "n_words", "known", F.posexplode("look_up").alias("place", "word")) \
+        .select("doc_id", "key", "word", first.alias("first"), *(F.when(first, F.col(c)).alias(c) for c in ("n_words", "known")))
+    gain = F.when(F.col("first"), 0.0).otherwise(F.log(F.coalesce("n", F.lit(0)) + 1))
+    total = F.col("known") + F.col("gain") / F.col("copies")
+    return rows.join(counts.table, "word", "left").groupBy("doc_id", "key").agg(
+        F.count_if("first").alias("copies"), F.max("n_words").alias("n_words"), F.max("known").alias("known"), F.sum(gain).alias("gain")) \
+        .select("doc_id", "n_words", total.alias("log_likelihood"),
+                F.when(F.col("n_words") > 0, total / F.col("n_words")).alias("mean_log_likelihood"),
+                F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))).alias("copy")).drop("copy")

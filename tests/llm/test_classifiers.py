@@ -84,20 +84,51 @@ def test_masked_model_prefers_known_contexts(spark):
     rng = np.random.default_rng(4)
     lines = ["red fox runs over green hills today", "old man walks with blue dogs home", "cold rain falls from grey clouds often"]
     texts = [" ".join(lines[k] for k in rng.integers(0, 3, 60)) for _ in range(600)]
-    network = masked_lm.train_window_network(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    network, counts = masked_lm.train_window_network(docs), masked_lm.count_words(docs)
     mixed = [" ".join(rng.permutation(t.split())) for t in texts[:10]]
-    rows = masked_lm.score_documents(spark.createDataFrame(list(enumerate(texts[:10] + mixed)), "doc_id long, text string"), network).collect()
+    rows = masked_lm.score_documents(spark.createDataFrame(list(enumerate(texts[:10] + mixed)), "doc_id long, text string"), network, counts).collect()
     scores = {r.doc_id: r.mean_log_likelihood for r in rows}
     assert min(scores[i] for i in range(10)) > max(scores[i] for i in range(10, 20)) + 0.5
 
 
 def test_masked_model_on_odd_documents(spark):
     docs = clashing(odd_documents(spark))
-    network = masked_lm.train_window_network(docs)
-    rows = masked_lm.score_documents(docs, network).collect()
+    network, counts = masked_lm.train_window_network(docs), masked_lm.count_words(docs)
+    rows = masked_lm.score_documents(docs, network, counts).collect()
     assert len(rows) == docs.count()
     assert all((r.mean_log_likelihood is None) == (r.n_words == 0) and r.log_likelihood <= 0 for r in rows)
-    assert masked_lm.score_documents(spark.createDataFrame([], SCHEMA), network).count() == 0
+    empty = spark.createDataFrame([], SCHEMA)
+    assert masked_lm.score_documents(empty, network, counts).count() == 0
+    unseen = masked_lm.score_documents(docs, network, masked_lm.count_words(empty)).collect()
+    assert sorted(r.n_words for r in unseen) == sorted(r.n_words for r in rows)
+
+
+def test_masked_scores_equal_plain_sums(spark, monkeypatch):
+    # Made-up texts, one of them twice; only three words are sent to every task, so most counts are joined in.
+    monkeypatch.setattr(masked_lm, "FREQUENT_WORDS", 3)
+    texts = ["a b a c d", "a a b e", "", None, "f g h a b c", "c d"]
+    docs = spark.createDataFrame([*enumerate(texts), (0, texts[0])], "doc_id long, text string")
+    network = masked_lm.WindowNetwork()
+    known = Counter(w for t in [*texts, texts[0]] for w in (t or "").split())
+    hashed = {w: masked_lm.word_hashes(w.encode())[0] for w in [*known, "new"]}
+    code = {w: int(masked_lm.code_of(np.array([h]))[0]) for w, h in hashed.items()}
+
+    def expected(text):
+        words = (text or "").split()
+        if not words:
+            return 0.0
+        line, places = masked_lm.joined([np.array([code[w] for w in words], dtype=np.int32)])
+        sizes = [1 + sum(n + 1 for v, n in known.items() if code[v] == code[w]) for w in words]
+        return sum(network.log_probability(line, places)) + sum(np.log((known[w] + 1) / s) for w, s in zip(words, sizes))
+
+    asked = docs.union(spark.createDataFrame([(9, "a new d")], docs.schema))
+    rows = masked_lm.score_documents(asked, network, masked_lm.count_words(docs)).collect()
+    assert sorted(r.doc_id for r in rows) == [0, 0, 1, 2, 3, 4, 5, 9]
+    for r in rows:
+        text = "a new d" if r.doc_id == 9 else texts[r.doc_id]
+        assert r.n_words == len((text or "").split())
+        assert abs(r.log_likelihood - expected(text)) < 1e-3
 
 
 def test_masked_model_does_not_depend_on_partitions(spark, sf001):
