@@ -5,10 +5,9 @@ set of years, denormalised with company, location, state and platform, plus
 one row per skill mention. A cohort can be cut straight from the clean table
 (no joins at all) or assembled from the star schema; both give the same rows.
 
-Medians are exact and interpolated (``percentile``), never approximate. Its
-aggregation buffer holds one entry per distinct salary of a group, not one per
-row, and is combined map-side, so a company holding a third of all postings
-costs no more memory than its number of distinct salaries.
+Medians are exact, never approximate. They are found by running sums over
+salary counts, so no task holds the salaries of a company with a third of all
+postings.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions import columns as C
 from ..functions import rules
+from ..functions.medians import medians_and_sizes
 from .star import Star
 
 POSTING_COLUMNS = (
@@ -110,6 +110,11 @@ def cohort_from_star(star: Star, family: str = rules.DEFAULT_FAMILY,
     return Cohort(postings, _mention_rows(postings, skills))
 
 
+def _medians(df: DataFrame, *keys: str) -> DataFrame:
+    """keys, median salary and size (number of rows) of every group."""
+    return medians_and_sizes(C.salary_counts(df, *keys), keys)
+
+
 def top_counts(df: DataFrame, count_col: str, name_col: str, n: int = 10) -> DataFrame:
     """The n rows with the highest count, ties by name."""
     return df.orderBy(F.col(count_col).desc(), F.col(name_col).asc()).limit(n)
@@ -147,15 +152,14 @@ def salary_distribution(family_postings: DataFrame, bands=rules.SALARY_BANDS) ->
 
 def salary_trend(cohort: Cohort) -> DataFrame:
     """Monthly median salary, rounded to cents half away from zero."""
-    return C.salary_counts(cohort.postings, "year", "month").groupBy("year", "month").agg(
-        C.round_half_up(C.counted_quantile(0.5), 2).alias("median_sal"))
+    return _medians(cohort.postings, "year", "month").select(
+        "year", "month", C.round_half_up(F.col("median"), 2).alias("median_sal"))
 
 
 def hiring_trend(cohort: Cohort) -> DataFrame:
     """Monthly posting volume and median salary rounded half to even."""
-    return C.salary_counts(cohort.postings, "year", "month").groupBy("year", "month").agg(
-        F.sum("_n").alias("posting_count"),
-        C.round_half_even(C.counted_quantile(0.5), 0).alias("median_sal"))
+    return _medians(cohort.postings, "year", "month").select(
+        "year", "month", F.col("size").alias("posting_count"), C.round_half_even(F.col("median"), 0).alias("median_sal"))
 
 
 def wfh_trend(cohort: Cohort) -> DataFrame:
@@ -199,8 +203,7 @@ def entry_level_skills(cohort: Cohort, levels: Sequence[str] = rules.JUNIOR_LEVE
 
 def salary_by_skill(cohort: Cohort, n: int = 10) -> DataFrame:
     """The n skills with the highest median salary of their mentions, null medians first."""
-    med = C.salary_counts(cohort.mentions, "skill_name").groupBy("skill_name").agg(
-        C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
+    med = _medians(cohort.mentions, "skill_name").select("skill_name", C.as_double(F.col("median")).alias("median_sal"))
     return med.orderBy(F.col("median_sal").desc_nulls_first(), F.col("skill_name").asc()).limit(n)
 
 
@@ -245,8 +248,7 @@ def level_distribution(cohort: Cohort) -> DataFrame:
 def salary_by_level(cohort: Cohort) -> DataFrame:
     """Median salary per non-null level, rounded half to even."""
     leveled = cohort.postings.where(F.col("job_level").isNotNull())
-    return C.salary_counts(leveled, "job_level").groupBy("job_level").agg(
-        C.round_half_even(C.counted_quantile(0.5), 0).alias("median_sal"))
+    return _medians(leveled, "job_level").select("job_level", C.round_half_even(F.col("median"), 0).alias("median_sal"))
 
 
 # --- remote and on-site --------------------------------------------------------------------
@@ -281,8 +283,7 @@ def top_companies(cohort: Cohort, n: int = 10) -> DataFrame:
 
 def salary_by_company(cohort: Cohort) -> DataFrame:
     """Exact median salary of every company."""
-    return C.salary_counts(_named(cohort, "company_name"), "company_name").groupBy("company_name").agg(
-        C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
+    return _medians(_named(cohort, "company_name"), "company_name").select("company_name", C.as_double(F.col("median")).alias("median_sal"))
 
 
 def most_used_platforms(counts: DataFrame, k: int = 2) -> DataFrame:
@@ -349,8 +350,7 @@ def postings_by_state(cohort: Cohort) -> DataFrame:
 
 def salary_by_state(cohort: Cohort) -> DataFrame:
     """Exact median salary per non-null state."""
-    return C.salary_counts(_named(cohort, "state"), "state").groupBy("state").agg(
-        C.as_double(C.counted_quantile(0.5)).alias("median_sal"))
+    return _medians(_named(cohort, "state"), "state").select("state", C.as_double(F.col("median")).alias("median_sal"))
 
 
 def level_by_state(cohort: Cohort) -> DataFrame:
