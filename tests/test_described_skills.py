@@ -4,9 +4,11 @@ import re
 
 import pytest
 import regex
+from pyspark.sql import functions as F
 
 from hirescope.operators.described_skills import extract_description_skills
 from hirescope.plans import jobs
+from hirescope.schemas import RAW_COLUMNS
 from hirescope.sources.tables import read_raw_postings
 
 from .helpers import raw_frame
@@ -42,3 +44,16 @@ def test_table(spark, data_root, folder):
     path = f"{data_root}/{folder}"
     got = check(read_raw_postings(spark, path), {r.posting_id: r.skill_required for r in jobs.parse_skill_tokens(spark, path).collect()})
     assert any(unlisted for _, unlisted in got.values())
+
+
+def test_words_of_descriptions_are_not_broadcast(spark, scratch):
+    # Made-up postings of 300 words each, most of them in no other one.
+    text = F.expr("concat('sql ', array_join(transform(sequence(1, 300), i -> concat('w', id * 300 + i)), ' '))")
+    columns = {"posting_id": F.col("id").cast("string"), "description": text, "description_tokens": F.lit("['sql', 'pl/sql']")}
+    spark.range(4000).select(*[columns.get(c, F.lit(None).cast("string")).alias(c) for c in RAW_COLUMNS]).write.parquet(f"{scratch}/raw_postings.parquet")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "64m")
+    try:
+        found = jobs.extract_description_skills(spark, scratch).groupBy("found_skills", "unlisted_skills").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert [tuple(r) for r in found] == [(["sql"], [], 4000)]
