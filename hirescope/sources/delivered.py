@@ -5,14 +5,14 @@ fields may span lines, so a file cannot be split between tasks; files are
 the unit of parallelism, exactly as Spark's own multi-line CSV reader treats
 them. Parsing runs in ``mapInPandas`` with Python's ``csv`` module, whose
 ``QUOTE_NOTNULL`` mode keeps the difference between an unquoted empty field
-(null) and a quoted one (empty string).
+(null) and a quoted one (empty string). Python gets a file line by line, so
+its memory depends neither on the size of a file nor on the number of files.
 """
 
 from __future__ import annotations
 
 import csv
 import itertools
-import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +27,32 @@ PARSED_SCHEMA = (
     + ", ".join(f"`{c}` string" for c in RAW_COLUMNS)
 )
 ROWS_AT_ONCE = 2000
-_LINE = re.compile(r"[^\n]*\n|[^\n]+$")
+# A line with its line feed; longer ones come in several pieces, so that no batch of rows gets large.
+_PIECE = r"[^\n]{1,4096}+\n?|\n"
 
 
-def _records(content: str):
+def _lines(pieces):
+    """Whole lines from consecutive pieces of a text."""
+    line: list[str] = []
+    for piece in pieces:
+        line.append(piece)
+        if piece.endswith("\n"):
+            yield "".join(line)
+            line.clear()
+    if line:
+        yield "".join(line)
+
+
+def _records(lines):
     """Yield (fields, text) per CSV record; fields is None when the text cannot be parsed."""
     consumed: list[str] = []
 
-    def lines():
-        for m in _LINE.finditer(content):
-            consumed.append(m.group(0))
-            yield m.group(0)
+    def noted():
+        for line in lines:
+            consumed.append(line)
+            yield line
 
-    reader = csv.reader(lines(), quoting=csv.QUOTE_NOTNULL)
+    reader = csv.reader(noted(), quoting=csv.QUOTE_NOTNULL)
     while True:
         try:
             fields = next(reader)
@@ -54,14 +67,12 @@ def _records(content: str):
         consumed.clear()
 
 
-def _parse_file(name: str, delivered, content: str | None):
+def _parse_file(name: str, delivered, lines):
     """Yield one row per record; only malformed ones carry their text."""
-    if content is None:
-        return
     header = None
     order = None
     n = len(RAW_COLUMNS)
-    for i, (fields, text) in enumerate(_records(content)):
+    for i, (fields, text) in enumerate(_records(lines)):
         if header is None:
             header = fields or []
             if len(header) == n and set(header) == set(RAW_COLUMNS):
@@ -72,20 +83,30 @@ def _parse_file(name: str, delivered, content: str | None):
         yield (name, delivered, i, ok, -1 if fields is None else len(fields), None if ok else text, *values)
 
 
+def _pieces(batches):
+    """Yield ((number of the file, its name, its delivery time), piece) in the order of the text."""
+    file = (0, None, None)
+    for pdf in batches:
+        for name, delivered, piece_no, piece in zip(pdf["file_name"], pdf["delivered_at"], pdf["piece_no"], pdf["piece"]):
+            if piece_no == 0:
+                file = (file[0] + 1, name, delivered)
+            yield file, piece
+
+
 def _parse_batches(batches):
     cols = ["file_name", "delivered_at", "record_no", "well_formed", "field_count", "record_text",
             *RAW_COLUMNS]
     csv.field_size_limit(2**31 - 1)  # as long as a column value can be
-    for pdf in batches:
-        for name, delivered, content in zip(pdf["file_name"], pdf["delivered_at"], pdf["content"]):
-            records = _parse_file(name, delivered, content)
-            while rows := list(itertools.islice(records, ROWS_AT_ONCE)):
-                yield pd.DataFrame(rows, columns=cols)
+    for (_, name, delivered), pieces in itertools.groupby(_pieces(batches), key=lambda p: p[0]):
+        records = _parse_file(name, delivered, _lines(piece for _, piece in pieces))
+        while rows := list(itertools.islice(records, ROWS_AT_ONCE)):
+            yield pd.DataFrame(rows, columns=cols)
 
 
 def parse_delivered_files(files: DataFrame) -> DataFrame:
     """Every record of every file, flagged well-formed or not; malformed ones keep their raw text."""
-    return files.select("file_name", "delivered_at", "content").mapInPandas(_parse_batches, PARSED_SCHEMA)
+    pieces = F.posexplode(F.regexp_extract_all("content", F.lit(_PIECE), F.lit(0))).alias("piece_no", "piece")
+    return files.select("file_name", "delivered_at", pieces).mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
 def delivered_records(files: DataFrame) -> DataFrame:

@@ -45,6 +45,25 @@ def test_csv_rules(spark):
     assert len(bad) == 1 and bad[0]["field_count"] == 3 and bad[0]["record_text"] == short + "\n"
 
 
+def test_files_reach_python_in_short_pieces(spark, monkeypatch):
+    # Made-up files: long and short lines, line breaks in quotes, a repeated file, one without records, one without text.
+    texts = ["é😀" * 5000, '"a\r\n\n\n' + "b" * 4095 + "\n" + "c" * 4096 + '\n"', "d" * 9000]
+    lines = [_record(posting_id=str(i), description=text) for i, text in enumerate(texts)]
+    content = "\n".join([HEADER, *lines, "short", lines[0]])
+    at = dt.datetime(2024, 1, 3)
+    files = _files(spark, [("f", at, content), ("f", at, content), ("g", at, HEADER), ("h", at, ""), ("i", None, None), (None, None, content + "\n")]).coalesce(1)
+    given, real = [], type(files).mapInPandas
+    monkeypatch.setattr(type(files), "mapInPandas", lambda self, *args, **options: given.append(self) or real(self, *args, **options))
+    parsed = DV.parse_delivered_files(files)
+    strings = [name for name, kind in given[0].dtypes if kind == "string"]
+    assert max(len(r[c] or "") for r in given[0].collect() for c in strings) <= 4097
+    rows = [(r.file_name, r.record_no, r.posting_id, r.description, r.record_text) for r in parsed.collect()]
+    plain = [text.strip('"') for text in texts]
+    one = lambda name: [(name, i + 1, str(i), text, None) for i, text in enumerate(plain)] \
+        + [(name, 4, None, None, "short\n"), (name, 5, "0", plain[0], None)]
+    assert rows == one("f") + one("f") + one(None)
+
+
 def test_ingest_keeps_repeats_and_matches_counts(spark, sf001):
     files = read_scrape_files(spark, sf001)
     parsed = DV.parse_delivered_files(files)
